@@ -1,7 +1,8 @@
 """Random forests and boosted trees on Spark ML."""
 
+import math
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,17 +21,21 @@ from airshed.sources.files import Folder
 VECTOR = "features"
 TreeEstimator = GBTRegressor | RandomForestRegressor
 
-# Every tree level is a job whose tasks each send a full set of histograms, so tiny partitions only slow it down.
-_MIN_PARTITION_ROWS = 25_000
-_MAX_PARTITION_ROWS = 500_000
+# While all rows stay in memory, extra passes are cheap, and histograms that fit the processor's cache fill faster.
+_CACHED_HISTOGRAM_MB = 32
 
 
-def with_vector(rows: DataFrame, values: Sequence[str]) -> DataFrame:
-    """Add the input vector that Spark ML expects, made of the SQL expressions ``values``."""
-    return rows.withColumn(VECTOR, array_to_vector(F.expr(f"array({', '.join(values)})")))
+def with_vector(rows: DataFrame, values: str) -> DataFrame:
+    """Add the input vector that Spark ML expects, from the SQL array ``values``."""
+    return rows.withColumn(VECTOR, array_to_vector(F.expr(values)))
 
 
-def fit_together(train: DataFrame, values: Sequence[str], estimators: Sequence[TreeEstimator]) -> PipelineModel:
+def array_sql(inputs: Iterable[str], fill_means: Mapping[str, float] | None = None) -> str:
+    """SQL for the inputs as an array, their nulls taking ``fill_means``."""
+    return f"array({', '.join(imputed_sql(name, fill_means or {}) for name in inputs)})"
+
+
+def fit_together(train: DataFrame, values: str, estimators: Sequence[TreeEstimator]) -> PipelineModel:
     """Fit several estimators at once on one copy of the rows. The result adds each one's prediction column.
 
     Spark ML draws its samples per partition, so the rows are first laid out in a way that depends on their keys
@@ -40,13 +45,24 @@ def fit_together(train: DataFrame, values: Sequence[str], estimators: Sequence[T
     size = train.count()
     if not size:
         raise EmptyStoreError("No stored series is long enough to train on.")
-    partitions = max(min(size // _MIN_PARTITION_ROWS, spark.sparkContext.defaultParallelism), 2)
+    cores = spark.sparkContext.defaultParallelism
+    partitions = _partition_count(size, cores, len(estimators))
+    if partitions <= cores:
+        estimators = [estimator.copy({estimator.maxMemoryInMB: _CACHED_HISTOGRAM_MB}) for estimator in estimators]
     labels = sorted({estimator.getLabelCol() for estimator in estimators})
-    laid_out = train.repartition(max(partitions, size // _MAX_PARTITION_ROWS), *KEY).sortWithinPartitions(*KEY)
+    laid_out = train.repartition(partitions, *KEY).sortWithinPartitions(*KEY)
     examples = materialize(with_vector(laid_out, values).select(VECTOR, *labels))
     return PipelineModel(side_by_side(spark, *(partial(estimator.fit, examples) for estimator in estimators)))
 
 
+def _partition_count(size: int, cores: int, fits: int) -> int:
+    """Every task sends a full set of histograms for every tree level, so partitions should be few and large."""
+    keeps_cores_busy = min(cores // fits, size // 5_000)
+    keeps_tasks_short = min(math.ceil(size / 100_000), cores)
+    fits_in_memory = math.ceil(size / 1_000_000)
+    return max(keeps_cores_busy, keeps_tasks_short, fits_in_memory)
+
+
 @dataclass(frozen=True)
 class TreeForecaster:
     """One tree ensemble per horizon. ``fill_means`` lists the inputs in order, with the values that nulls take."""
@@ -71,13 +87,11 @@ class TreeForecaster:
             estimator(labelCol=target, predictionCol=prediction, **settings)
             for target, prediction in zip(TARGETS, PREDICTIONS)
         ]
-        values = [imputed_sql(name, means) for name in means]
-        return cls(fit_together(matrix.where(IS_TRAIN), values, per_horizon), means)
+        return cls(fit_together(matrix.where(IS_TRAIN), array_sql(means, means), per_horizon), means)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add one prediction column per horizon."""
-        values = [imputed_sql(name, self.fill_means) for name in self.inputs]
-        return self.ensembles.transform(with_vector(rows, values)).drop(VECTOR)
+        return self.ensembles.transform(with_vector(rows, array_sql(self.inputs, self.fill_means))).drop(VECTOR)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save the model with its fill means and input names into a new folder."""
