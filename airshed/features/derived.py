@@ -1,7 +1,6 @@
 """Columns derived from a city's series: calendar, lags, rolling statistics, interactions and targets."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -9,48 +8,25 @@ from airshed.columns import DERIVED, HORIZONS, LAG_OFFSETS, ROLLING_LENGTHS, STO
 from airshed.features.cleaning import CAPPED, GAP_REACH, cap_spikes, clean, hot_caps
 from airshed.functions.air_index import IndexScale
 from airshed.functions.utc import CALENDAR_FIELDS
-from airshed.operators.slices import Slices, over_series
+from airshed.operators.shifts import Formula, add_formulas, lag, lead, rolling_mean, rolling_std
+from airshed.operators.slices import Slices
 from airshed.session import materialize
 
-
-class Feature(NamedTuple):
-    """The SQL of a derived column, and how many rows before and after its own it looks at."""
-
-    sql: str
-    before: int = 0
-    after: int = 0
-
-
-def _lag(column: str, offset: int) -> Feature:
-    return Feature(f"lag({column}, {offset}) {over_series()}", before=offset)
-
-
-def _lead(column: str, offset: int) -> Feature:
-    return Feature(f"lead({column}, {offset}) {over_series()}", after=offset)
-
-
-def _rolling(statistic: str, column: str, length: int, skip: int = 0) -> Feature:
-    """A statistic of ``length`` rows that end ``skip`` rows back; null unless all of them have a value."""
-    reach = length - 1 + skip
-    frame = over_series(f"{reach} PRECEDING", f"{skip} PRECEDING")
-    return Feature(f"CASE WHEN count({column}) {frame} = {length} THEN {statistic}({column}) {frame} END", reach)
-
-
 FEATURES = {
-    **{name: Feature(sql) for name, sql in CALENDAR_FIELDS.items()},
-    **{f"pm2_5_lag_{offset}": _lag("pm2_5", offset) for offset in LAG_OFFSETS},
-    **{f"aqi_lag_{offset}": _lag("real_aqi", offset) for offset in LAG_OFFSETS},
-    **{f"pm2_5_roll_mean_{length}": _rolling("avg", "pm2_5", length) for length in ROLLING_LENGTHS},
-    **{f"pm2_5_roll_std_{length}": _rolling("stddev_samp", "pm2_5", length) for length in ROLLING_LENGTHS},
-    **{f"aqi_roll_mean_{length}": _rolling("avg", "real_aqi", length, skip=1) for length in ROLLING_LENGTHS},
-    "temp_x_pm25": Feature("temperature_2m * pm2_5"),
-    "wind_x_pm25": Feature("windspeed_10m * pm2_5"),
-    "humidity_x_pm25": Feature("relativehumidity_2m * pm2_5"),
-    **{f"aqi_t_plus_{horizon}": _lead("real_aqi", horizon) for horizon in HORIZONS},
-    **{f"ts_plus_{horizon}": _lead("ts", horizon) for horizon in HORIZONS},
-    "aqi_24h_avg": _rolling("avg", "real_aqi", 24),
-    "aqi_lag_1h": _lag("real_aqi", 1),
-    "aqi_lag_24h": _lag("real_aqi", 24),
+    **{name: Formula(sql) for name, sql in CALENDAR_FIELDS.items()},
+    **{f"pm2_5_lag_{offset}": lag("pm2_5", offset) for offset in LAG_OFFSETS},
+    **{f"aqi_lag_{offset}": lag("real_aqi", offset) for offset in LAG_OFFSETS},
+    **{f"pm2_5_roll_mean_{length}": rolling_mean("pm2_5", length) for length in ROLLING_LENGTHS},
+    **{f"pm2_5_roll_std_{length}": rolling_std("pm2_5", length) for length in ROLLING_LENGTHS},
+    **{f"aqi_roll_mean_{length}": rolling_mean("real_aqi", length, skip=1) for length in ROLLING_LENGTHS},
+    "temp_x_pm25": Formula("temperature_2m * pm2_5"),
+    "wind_x_pm25": Formula("windspeed_10m * pm2_5"),
+    "humidity_x_pm25": Formula("relativehumidity_2m * pm2_5"),
+    **{f"aqi_t_plus_{horizon}": lead("real_aqi", horizon) for horizon in HORIZONS},
+    **{f"ts_plus_{horizon}": lead("ts", horizon) for horizon in HORIZONS},
+    "aqi_24h_avg": rolling_mean("real_aqi", 24),
+    "aqi_lag_1h": lag("real_aqi", 1),
+    "aqi_lag_24h": lag("real_aqi", 24),
 }
 
 
@@ -60,11 +36,12 @@ def derive(rows: DataFrame, names: Sequence[str], slices: Slices | None = None)
     All of them share one shuffle and one sort. Stored columns of the same names are replaced, so that rows written
     before their future was known get their targets too.
     """
-    before, after = _reach(names)
+    formulas = _formulas(names)
+    before, after = _reach(formulas)
     if not before and not after:
-        return _add(rows, names)
+        return add_formulas(rows, formulas)
     slices = slices or Slices.plan(rows)
-    return slices.apply(rows, lambda sliced: _add(sliced, names), before, after)
+    return slices.apply(rows, lambda sliced: add_formulas(sliced, formulas), before, after)
 
 
 def build_feature_rows(series: DataFrame, scale: IndexScale, names: Sequence[str] = DERIVED) -> DataFrame:
@@ -74,25 +51,26 @@ def build_feature_rows(series: DataFrame, scale: IndexScale, names: Sequence[str
     """
     series = materialize(series)
     slices = Slices.plan(series)
+    formulas = _formulas(names)
 
     def indexed(sliced: DataFrame) -> DataFrame:
-        return clean(sliced).withColumn("real_aqi", scale.overall())
+        return scale.with_index(clean(sliced))
 
     caps = None
     if slices.hot:
         hot_rows = slices.apply(slices.hot.only(series), indexed, GAP_REACH, GAP_REACH)
         caps = hot_caps(materialize(hot_rows.select("city", *CAPPED)))
-    before, after = _reach(names)
-    return slices.apply(
-        series, lambda sliced: _add(cap_spikes(indexed(sliced), caps), names), before + GAP_REACH, after + GAP_REACH
-    ).selectExpr(*STORED, *names)
+
+    def featured(sliced: DataFrame) -> DataFrame:
+        return add_formulas(cap_spikes(indexed(sliced), caps), formulas)
+
+    before, after = _reach(formulas)
+    return slices.apply(series, featured, before + GAP_REACH, after + GAP_REACH).selectExpr(*STORED, *names)
 
 
-def _add(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    added = {name: f"{FEATURES[name].sql} AS {name}" for name in names if name in FEATURES}
-    return rows.selectExpr(*(name for name in rows.columns if name not in added), *added.values())
+def _formulas(names: Sequence[str]) -> dict[str, Formula]:
+    return {name: FEATURES[name] for name in names if name in FEATURES}
 
 
-def _reach(names: Sequence[str]) -> tuple[int, int]:
-    features = [FEATURES.get(name, Feature(name)) for name in names]
-    return max(feature.before for feature in features), max(feature.after for feature in features)
+def _reach(formulas: Mapping[str, Formula]) -> tuple[int, int]:
+    return max(each.before for each in formulas.values()), max(each.after for each in formulas.values())

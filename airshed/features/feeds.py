@@ -5,11 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.columns import KEY, POLLUTANTS, READING_VALUES, WEATHER
-from airshed.functions.air_index import IndexScale
+from airshed.columns import KEY, READING_VALUES, WEATHER
 from airshed.operators.dedupe import keep_highest
-from airshed.operators.hot_cities import HotCities
 from airshed.operators.nearest import nearest_join
+from airshed.operators.slices import Slices
 
 WEATHER_TOLERANCE = timedelta(minutes=30)
 
@@ -34,14 +33,18 @@ def first_deliveries(readings: DataFrame) -> DataFrame:
     )
 
 
-def with_nearest_weather(pollution: DataFrame, weather: DataFrame, hot: HotCities | None = None) -> DataFrame:
+def shared_slices(pollution: DataFrame, weather: DataFrame) -> Slices:
+    """Slices for the joint timeline of two feeds. They also serve for any rows picked from the two."""
+    return Slices.plan(pollution.select(*KEY).union(weather.select(*KEY)))
+
+
+def with_nearest_weather(pollution: DataFrame, weather: DataFrame, slices: Slices) -> DataFrame:
     """Each pollution row with ``weather_ts`` and the measures of the nearest weather row within 30 minutes.
 
     Both sides hold one row per city and time.
     """
-    return nearest_join(
-        pollution.select(*KEY, *READING_VALUES), weather.select(*KEY, *WEATHER), WEATHER_TOLERANCE, "weather_ts", hot
-    )
+    left, right = pollution.select(*KEY, *READING_VALUES), weather.select(*KEY, *WEATHER)
+    return nearest_join(left, right, slices, WEATHER_TOLERANCE, "weather_ts")
 
 
 def with_simultaneous_weather(pollution: DataFrame, weather: DataFrame) -> DataFrame:
@@ -51,20 +54,5 @@ def with_simultaneous_weather(pollution: DataFrame, weather: DataFrame) -> DataF
 
 def align_feeds(readings: DataFrame, observations: DataFrame) -> DataFrame:
     """From the raw feeds to the newest reading of each city and time with its nearest weather."""
-    hot = HotCities.find(readings.select(*KEY).union(observations.select(*KEY)))
-    return with_nearest_weather(newest_readings(readings), newest_observations(observations), hot)
-
-
-def with_sub_indices(rows: DataFrame, scale: IndexScale) -> DataFrame:
-    """Add each pollutant's sub-index as ``aqi_<pollutant>``."""
-    return rows.withColumns({f"aqi_{name}": scale.sub_index(name) for name in POLLUTANTS})
-
-
-def with_overall_index(rows: DataFrame, scale: IndexScale) -> DataFrame:
-    """Add ``real_aqi``, the worst sub-index, and ``n_sub_indices``, the number of pollutants that have one."""
-    names = [f"aqi_{name}" for name in POLLUTANTS]
-    return with_sub_indices(rows, scale).selectExpr(
-        *rows.columns,
-        f"greatest({', '.join(names)}) AS real_aqi",
-        f"{' + '.join(f'int({name} IS NOT NULL)' for name in names)} AS n_sub_indices",
-    )
+    slices = shared_slices(readings, observations)
+    return with_nearest_weather(newest_readings(readings), newest_observations(observations), slices)

@@ -3,8 +3,7 @@
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from airshed.columns import POLLUTANTS
 from airshed.errors import AirshedError
@@ -13,6 +12,7 @@ from airshed.functions.numeric import double_sql
 # Ozone is delivered in micrograms per cubic metre, but its segments are in parts per million.
 OZONE_UGM3_PER_PPM = 1960
 MAX_SEGMENTS = 1000
+SUB_INDICES = tuple(f"aqi_{name}" for name in POLLUTANTS)
 
 
 class Segment(NamedTuple):
@@ -24,20 +24,15 @@ class Segment(NamedTuple):
     i_low: float
     i_high: float
 
-    def branch(self, concentration: str) -> str:
-        """The segment as one branch of a SQL ``CASE``."""
-        width = self.bp_high - self.bp_low
-        slope = double_sql((self.i_high - self.i_low) / width if width else 0)
-        low, high, base = map(double_sql, (self.bp_low, self.bp_high, self.i_low))
-        return (
-            f"WHEN {concentration} >= {low} AND {concentration} <= {high} "
-            f"THEN {slope} * ({concentration} - {low}) + {base}"
-        )
+    @property
+    def slope(self) -> float:
+        """Index points per unit of concentration."""
+        return (self.i_high - self.i_low) / (self.bp_high - self.bp_low) if self.bp_high != self.bp_low else 0.0
 
 
 @dataclass(frozen=True)
 class IndexScale:
-    """The segments that define the index. They become ``CASE`` expressions, so applying them needs no join."""
+    """The segments that define the index. They become constants of the plan, so applying them needs no join."""
 
     segments: tuple[Segment, ...]
 
@@ -49,12 +44,29 @@ class IndexScale:
             raise AirshedError(f"The breakpoint table has more than {MAX_SEGMENTS} segments.")
         return cls(tuple(Segment(*row) for row in rows))
 
-    def sub_index(self, pollutant: str) -> Column:
-        """The pollutant's sub-index; null below, between and above its segments."""
-        concentration = f"(o3 / {OZONE_UGM3_PER_PPM})" if pollutant == "o3" else pollutant
-        branches = [each.branch(concentration) for each in self.segments if each.pollutant == pollutant]
-        return F.expr(f"CASE {' '.join(branches)} END" if branches else "double(NULL)")
+    def with_sub_indices(self, rows: DataFrame) -> DataFrame:
+        """Add the ``SUB_INDICES``. Each is null below, between and above its pollutant's segments."""
+        # NaN lies in no segment, like null, but spares every comparison a null check. With those checks the
+        # generated method grows past the size that the JVM compiles, and runs several times slower.
+        values = [f"o3 / {OZONE_UGM3_PER_PPM}" if name == "o3" else name for name in POLLUTANTS]
+        scaled = (f"coalesce({value}, double('NaN')) AS _{name}" for name, value in zip(POLLUTANTS, values))
+        sub_indices = (f"{self._lookup(name)} AS {column}" for name, column in zip(POLLUTANTS, SUB_INDICES))
+        return rows.selectExpr("*", *scaled).selectExpr(*rows.columns, *sub_indices)
+
+    def with_index(self, rows: DataFrame) -> DataFrame:
+        """Set ``real_aqi``, the greatest sub-index or null if there is none, and ``n_sub_indices``, their number."""
+        return self.with_sub_indices(rows).selectExpr(
+            *(name for name in rows.columns if name != "real_aqi"),
+            f"greatest({', '.join(SUB_INDICES)}) AS real_aqi",
+            f"{' + '.join(f'int({name} IS NOT NULL)' for name in SUB_INDICES)} AS n_sub_indices",
+        )
 
-    def overall(self) -> Column:
-        """The greatest sub-index of the six pollutants; null if none has one."""
-        return F.greatest(*map(self.sub_index, POLLUTANTS))
+    def _lookup(self, pollutant: str) -> str:
+        value = f"_{pollutant}"
+        branches = [
+            f"WHEN {value} >= {double_sql(each.bp_low)} AND {value} <= {double_sql(each.bp_high)} "
+            f"THEN {double_sql(each.slope)} * ({value} - {double_sql(each.bp_low)}) + {double_sql(each.i_low)}"
+            for each in self.segments
+            if each.pollutant == pollutant
+        ]
+        return f"CASE {' '.join(branches)} END" if branches else "double(NULL)"

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+MICROS_PER_HOUR = 3_600_000_000
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 _EPOCH_HOUR = "floor(unix_seconds(ts) / 3600)"
 _DATE = "date_from_unix_date(int(floor(unix_seconds(ts) / 86400)))"

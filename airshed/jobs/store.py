@@ -23,6 +23,13 @@ def preview_readings_upsert(store: DataFrame, readings: DataFrame) -> DataFrame:
     return merge(store, newest_readings(readings).drop("reading_id"), KEY).groupBy("city").agg(*change_counts())
 
 
+def run_export(lake: Lake, output: str | None = None) -> DataFrame:
+    """Export the store as one numbered series per city, replacing an earlier export, and return it as read back."""
+    export = SeriesExport(lake.spark, output or lake.path("city_series"))
+    export.write(lake.store.read())
+    return export.read()
+
+
 class SeriesExport:
     """The feature store as numbered series, laid out for loading one city at a time.
 

@@ -21,6 +21,12 @@ def keep_lowest(rows: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     return _keep(rows, key, version, "min_by")
 
 
+def keep_first(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """For each key the first row by a SQL ``order`` of several columns. This too is reduced before the shuffle."""
+    place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order}) AS _place"
+    return rows.selectExpr("*", place).where("_place = 1").drop("_place")
+
+
 def _keep(rows: DataFrame, key: Sequence[str], version: str, pick: str) -> DataFrame:
     values = [F.expr(f"{pick}({name}, {version}) AS {name}") for name in rows.columns if name not in key]
     return rows.groupBy(*key).agg(*values)

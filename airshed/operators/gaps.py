@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.operators.slices import OVER_WHOLE_SLICE, Slices, over_series, over_slices
 
-EARLIER, LATER = "_earlier", "_later"
+_EARLIER, _LATER = "_earlier", "_later"
 
 
 def fill_short_gaps(sliced: DataFrame, columns: Sequence[str], reach: int) -> DataFrame:
@@ -24,20 +24,20 @@ def fill_all_gaps(rows: DataFrame, slices: Slices, columns: Sequence[str]) -> Da
     # which Spark evaluates in quadratic time, is needed.
     filled = {
         name: F.expr(
-            f"coalesce(last({name}, true) {over_series('UNBOUNDED PRECEDING')}, {EARLIER}.{name}, "
-            f"first({name}, true) {OVER_WHOLE_SLICE}, {LATER}.{name}, 0)"
+            f"coalesce(last({name}, true) {over_series('UNBOUNDED PRECEDING')}, {_EARLIER}.{name}, "
+            f"first({name}, true) {OVER_WHOLE_SLICE}, {_LATER}.{name}, 0)"
         )
         for name in columns
     }
-    return with_values_beyond_slice(rows, slices, columns).withColumns(filled).drop(EARLIER, LATER)
+    return _with_values_beyond_slice(rows, slices, columns).withColumns(filled).drop(_EARLIER, _LATER)
 
 
-def with_values_beyond_slice(rows: DataFrame, slices: Slices, columns: Sequence[str]) -> DataFrame:
-    """Add the structs ``EARLIER`` and ``LATER``: each column's nearest value before and after the row's slice."""
+def _with_values_beyond_slice(rows: DataFrame, slices: Slices, columns: Sequence[str]) -> DataFrame:
+    """Add the structs ``_EARLIER`` and ``_LATER``: each column's nearest value before and after the row's slice."""
     rows = slices.assign(rows)
     if not slices.cuts:
         nothing = F.expr(f"CASE WHEN false THEN struct({', '.join(columns)}) END")
-        return rows.withColumns({EARLIER: nothing, LATER: nothing})
+        return rows.withColumns({_EARLIER: nothing, _LATER: nothing})
 
     def nearest(edge: str, descending: bool) -> str:
         frame = over_slices("UNBOUNDED PRECEDING", "1 PRECEDING", descending)
@@ -50,5 +50,5 @@ def with_values_beyond_slice(rows: DataFrame, slices: Slices, columns: Sequence[
             for name in columns
             for edge in ("min", "max")
         ],
-        across=[f"{nearest('max', False)} AS {EARLIER}", f"{nearest('min', True)} AS {LATER}"],
+        across=[f"{nearest('max', False)} AS {_EARLIER}", f"{nearest('min', True)} AS {_LATER}"],
     )

@@ -18,19 +18,19 @@ def merge(stored: DataFrame, batch: DataFrame, key: Sequence[str], keep_stored_i
     """
     stored = stored.unionByName(batch.limit(0), allowMissingColumns=True)
     supplied = [name for name in batch.columns if name not in key]
-    applies = f"_in_batch AND ({keep_stored_if}) IS NOT TRUE"
-    values = [
-        f"if({applies}, batch.{name}, stored.{name}) AS {name}" if name in supplied else name for name in stored.columns
-    ]
-    same = " AND ".join(f"batch.{name} <=> stored.{name}" for name in supplied) or "true"
-    change = f"""CASE WHEN _in_batch IS NULL THEN 'untouched'
-                      WHEN _is_stored IS NULL THEN 'inserted'
-                      WHEN {applies} AND NOT ({same}) THEN 'updated'
-                      ELSE 'unchanged' END AS {CHANGE}"""
+    others = [name for name in stored.columns if name not in supplied]
+    # Packed into structs, wide rows stay within the field limit of whole-stage code generation.
+    packed = f"struct({', '.join(supplied)})"
+    change = f"""CASE WHEN batch IS NULL THEN 'untouched'
+                      WHEN stored IS NULL THEN 'inserted'
+                      WHEN ({keep_stored_if}) OR stored = batch THEN 'unchanged'
+                      ELSE 'updated' END"""
     return (
-        stored.selectExpr("*", "true AS _is_stored").alias("stored")
-        .join(batch.selectExpr("*", "true AS _in_batch").alias("batch"), list(key), "full")
-        .selectExpr(*values, change)
+        stored.selectExpr(*others, f"{packed} AS stored")
+        .join(batch.selectExpr(*key, f"{packed} AS batch"), list(key), "full")
+        .selectExpr("*", f"{change} AS {CHANGE}")
+        .selectExpr("*", f"if({CHANGE} IN ('inserted', 'updated'), batch, stored) AS merged")
+        .selectExpr(*(f"merged.{name}" if name in supplied else name for name in stored.columns), CHANGE)
     )
 
 

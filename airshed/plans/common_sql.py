@@ -30,8 +30,9 @@ def listed(names: Iterable[str]) -> str:
 
 
 def without_nan(table: str, columns: Iterable[str]) -> str:
-    """A table with NaN read as null."""
-    return f"""(SELECT * REPLACE ({each("if(isnan({0}), NULL, {0}) AS {0}", columns)}) FROM {table})"""
+    """A table with NaN read as null. DuckDB may answer ``isnan`` from Parquet statistics, which leave NaN out."""
+    nulled = each("if({0}::VARCHAR LIKE '%nan', NULL, {0}) AS {0}", columns)
+    return f"(SELECT * REPLACE ({nulled}) FROM {table})"
 
 
 def first_per_key(rows: str, order: str) -> str:

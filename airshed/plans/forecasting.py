@@ -37,6 +37,12 @@ def future_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return future.future_rows(future.anchors(read_store(spark, data_dir)), outlooks, 24 * FORECAST_DAYS)
 
 
+def hourly_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Production model's index for each of a city's next 72 hours: the curve behind the daily forecasts."""
+    model = _production_model(spark, data_dir, future.FUTURE_COLUMNS)
+    return forecasting.hourly_forecasts(future_feature_rows(spark, data_dir), model)
+
+
 def forecast_three_days(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Every city's mean index for the next three days by the Production model, whatever is logged already."""
     model = _production_model(spark, data_dir, future.FUTURE_COLUMNS)

@@ -69,6 +69,8 @@ FUTURE_FEATURE_ROWS = f"""
     FROM (SELECT *, dow_sin AS day_of_week_sin, dow_cos AS day_of_week_cos FROM {with_calendar(_FUTURE_HOURS)})
     LEFT JOIN {first_per_key(without_nan("weather_forecasts", WEATHER), "outlook_id DESC")} USING (city, ts)"""
 
+HOURLY_FORECASTS = f"SELECT city, ts, predicted_aqi FROM {_scored(f'({FUTURE_FEATURE_ROWS})', FUTURE_COLUMNS)}"
+
 FORECAST_THREE_DAYS = f"""
     SELECT * FROM {_daily(f"({FUTURE_FEATURE_ROWS})")} WHERE forecast_date > {TODAY}
     QUALIFY row_number() OVER (PARTITION BY city ORDER BY forecast_date) <= 3"""

@@ -4,7 +4,8 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.columns import STORED
+from airshed.columns import KEY, READING_VALUES, STORED
+from airshed.functions.air_index import IndexScale
 from airshed.jobs import ingest, intake, store
 from airshed.settings import DEFAULT_CLOCK
 from airshed.sources import payloads
@@ -22,6 +23,13 @@ def parse_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return payloads.parse(read_landed(spark, data_dir, "weather_payloads"), payloads.WEATHER_PROVIDER)
 
 
+def pollution_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pollution provider's latest word on every city and time, with the index of the values as delivered."""
+    scale = IndexScale.load(read_landed(spark, data_dir, "breakpoints"))
+    newest = payloads.newest_entries(parse_pollution_payloads(spark, data_dir))
+    return scale.with_index(newest).select(*KEY, *READING_VALUES, "real_aqi")
+
+
 def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every provider answer; the failed ones are quarantined for fetching again."""
     return intake.run_validation(Lake(spark, data_dir))
@@ -62,7 +70,4 @@ def upsert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_city_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store as one numbered series per city, read back from an export that can be loaded city by city."""
-    lake = Lake(spark, data_dir)
-    export = store.SeriesExport(spark, lake.path("city_series"))
-    export.write(lake.store.read())
-    return export.read()
+    return store.run_export(Lake(spark, data_dir))

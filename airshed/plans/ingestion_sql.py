@@ -65,6 +65,8 @@ PARSE_WEATHER_PAYLOADS = f"""
 _PARSED_POLLUTION = first_per_key(f"({PARSE_POLLUTION_PAYLOADS})", "payload_id DESC, position")
 _PARSED_WEATHER = first_per_key(f"({PARSE_WEATHER_PAYLOADS})", "payload_id DESC, position")
 
+POLLUTION_HISTORY = f"SELECT city, ts, {listed(READING_VALUES)}, {INDEX} AS real_aqi FROM {_PARSED_POLLUTION}"
+
 
 def _feature_rows(series: str) -> str:
     return with_features(capped(f"(SELECT *, {INDEX} AS real_aqi FROM {cleaned(series)})"))

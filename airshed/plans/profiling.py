@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airshed.columns import DERIVED, FEATURE_ROW, TARGETS
+from airshed.features.derived import derive
 from airshed.jobs.exploration import run_exploration
 from airshed.operators.hot_cities import HotCities
 from airshed.operators.slices import Slices
@@ -91,6 +93,18 @@ def index_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.autocorrelation(store, Slices.plan(store))
 
 
+def lag_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's full correlation matrix of the index and its values one and 24 rows earlier."""
+    store = read_store(spark, data_dir)
+    return profiling.lag_correlations(store, Slices.plan(store))
+
+
+def feature_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type and completeness of every column of the full feature row, derived columns and targets included."""
+    features = derive(read_store(spark, data_dir), (*DERIVED, *TARGETS))
+    return profiling.column_inventory(features.selectExpr(*FEATURE_ROW, *TARGETS))
+
+
 def approx_outlier_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 99th-percentile caps from sketches, within a thousandth in rank, and the values above them."""
     return profiling.approximate_caps(*_store_and_hot_cities(spark, data_dir))

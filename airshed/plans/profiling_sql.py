@@ -2,7 +2,7 @@
 
 from itertools import product
 
-from airshed.columns import MEASURES, POLLUTANTS, WEATHER
+from airshed.columns import FEATURE_ROW, MEASURES, POLLUTANTS, TARGETS, WEATHER
 from airshed.plans.common_sql import DAY, FEATURES, STORE, UTC, each, label, rolling
 
 
@@ -107,6 +107,18 @@ INDEX_AUTOCORRELATION = f"""
     SELECT city, if(column_a = 'aqi_lag_1', 1, 24) AS lag_rows, n_pairs, correlation
     FROM {correlations(FEATURES, product(["aqi_lag_1", "aqi_lag_24"], ["real_aqi"]))}"""
 
+LAG_CORRELATIONS = f"SELECT * FROM {correlations(FEATURES, product(['real_aqi', 'aqi_lag_1', 'aqi_lag_24'], repeat=2))}"
+
+_COLUMNS = (*FEATURE_ROW, *TARGETS)
+FEATURE_INVENTORY = f"""
+    SELECT column_name,
+        CASE kind WHEN 'DOUBLE' THEN 'double' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+                  ELSE 'timestamp' END AS data_type,
+        kind IN ('DOUBLE', 'INTEGER') AS is_numeric, n_values, n_rows - n_values AS n_null
+    FROM (SELECT unnest([{each("'{0}'", _COLUMNS)}]) AS column_name, unnest([{each("count({0})", _COLUMNS)}]) AS n_values,
+              unnest([{each("typeof(first({0}))", _COLUMNS)}]) AS kind, count(*) AS n_rows
+          FROM {FEATURES})"""
+
 EXPLORATION_REPORT = f"""
     SELECT city, count(*) AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts,
         {each("count(*) - count({0})", MEASURES, " + ")} AS null_cells,

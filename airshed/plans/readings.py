@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.columns import KEY, POLLUTANTS
+from airshed.columns import KEY
 from airshed.features import cleaning, feeds
-from airshed.functions.air_index import IndexScale
+from airshed.functions.air_index import SUB_INDICES, IndexScale
 from airshed.sources.landing import read_landed
 from airshed.views import series
 
@@ -40,13 +40,12 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pollutant_sub_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pollutant of every reading as a sub-index."""
-    indexed = feeds.with_sub_indices(_newest_readings(spark, data_dir), _scale(spark, data_dir))
-    return indexed.select(*KEY, *(f"aqi_{name}" for name in POLLUTANTS))
+    return _scale(spark, data_dir).with_sub_indices(_newest_readings(spark, data_dir)).select(*KEY, *SUB_INDICES)
 
 
 def overall_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The air-quality index of every reading: its worst sub-index."""
-    indexed = feeds.with_overall_index(_newest_readings(spark, data_dir), _scale(spark, data_dir))
+    indexed = _scale(spark, data_dir).with_index(_newest_readings(spark, data_dir))
     return indexed.select(*KEY, "us_aqi", "real_aqi", "n_sub_indices")
 
 

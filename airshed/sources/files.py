@@ -67,6 +67,7 @@ class Journal:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._folder = Folder(spark, os.path.join(path, "_journal"))
         self._length = 0
 

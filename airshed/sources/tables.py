@@ -16,13 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.errors import AirshedError
-from airshed.functions.utc import epoch_micros, instant
+from airshed.functions.utc import MICROS_PER_DAY, epoch_micros, instant
 from airshed.operators.merge import CHANGE, change_counts, merge
 from airshed.session import materialize, small_frame
 from airshed.sources.files import Folder, Journal
 
 PARTITION = "part"
-_MICROS_PER_DAY = 86_400_000_000
 
 
 class Table:
@@ -206,33 +205,40 @@ class KeyedTable(Table):
     ) -> Write:
         """Merge a batch with one row per key (see ``merge``), recording ``notes`` in the same step.
 
-        An empty batch writes nothing, except that it gives a table that does not exist yet its columns.
+        An empty batch leaves an existing table unwritten.
         """
+        if not self.exists():
+            return self._create(batch, notes)
         batch = materialize(batch)
         extents = self.extents(batch)
-        if not extents and self.exists():
+        if not extents:
             return Write(batch, extents)
         touched = {extent.period for extent in extents}
         version, state = self._journal.latest()
-        stored = self._rows(state, touched) if self.exists() else batch.limit(0)
-        merged = merge(stored, batch, self.key, keep_stored_if)
-        if not state and self.seed is not None:
+        merged = merge(self._rows(state, touched), batch, self.key, keep_stored_if)
+        if not state:
             merged = merged.unionByName(self.seed.where(~self._within(touched)), allowMissingColumns=True)
         others = {number: at for number, at in state.get("partitions", {}).items() if int(number) not in touched}
         return Write(batch, extents, self._commit(merged, version, state | {"partitions": others}, self.key, notes))
 
     def insert_new(self, batch: DataFrame) -> Write:
         """Append those rows of a batch whose keys are not stored yet. No stored file is rewritten."""
+        if not self.exists():
+            return self._create(batch)
         batch = materialize(batch)
         extents = self.extents(batch)
-        if not self.exists():
-            self.append(batch)
-        elif extents:
+        if extents:
             self.append(batch.join(self.near(extents), self.key, "left_anti"))
         return Write(batch, extents)
 
+    def _create(self, batch: DataFrame, notes: Mapping[str, object] | None = None) -> Write:
+        """The first batch is the table, so it needs neither a checkpoint nor a merge."""
+        folder = self._commit(batch.withColumn(CHANGE, F.lit("inserted")), 0, {}, self.key, notes)
+        rows = self.read()
+        return Write(rows, self.extents(rows), folder)
+
     def _periods(self, first: int, last: int) -> range:
-        length = self.period_days * _MICROS_PER_DAY
+        length = self.period_days * MICROS_PER_DAY
         return range(first // length, last // length + 1)
 
     def _standing_notes(self) -> dict:

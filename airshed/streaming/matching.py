@@ -5,38 +5,52 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.columns import KEY
-from airshed.features.feeds import WEATHER_TOLERANCE, newest_observations, newest_readings, with_nearest_weather
-from airshed.operators.hot_cities import HotCities
-from airshed.session import side_by_side
+from airshed.features.feeds import (
+    WEATHER_TOLERANCE,
+    newest_observations,
+    newest_readings,
+    shared_slices,
+    with_nearest_weather,
+)
+from airshed.functions.utc import MICROS_PER_DAY
+from airshed.session import materialize, side_by_side
 from airshed.sources.tables import KeyedTable, Write
 from airshed.streaming.readings import STORED_READING_IS_NEWER
 from airshed.streaming.runner import StreamJob
 
-_HOUR = timedelta(hours=1)
-
 
 def rematch(pollution: KeyedTable, weather: KeyedTable, new_pollution: Write, new_weather: Write) -> DataFrame:
     """The stored pollution rows whose match two writes may have changed, each with its nearest stored weather.
 
-    Those are the rows of every hour that has new pollution or lies within the tolerance of new weather.
+    Those are, per city and day, the rows from the first to the last that is new or within reach of new weather.
     """
     extents = [*new_pollution.extents, *new_weather.extents]
-    candidates, observed = (table.near(extents, WEATHER_TOLERANCE + 2 * _HOUR) for table in (pollution, weather))
+    candidates, observed = pollution.near(extents, WEATHER_TOLERANCE), weather.near(extents, 2 * WEATHER_TOLERANCE)
+    new_rows, new_observations = (
+        write.rows.selectExpr("city", "unix_micros(ts) AS _from", "unix_micros(ts) AS _to")
+        for write in (new_pollution, new_weather)
+    )
+    changed = materialize(_per_day(new_rows.union(_widened(new_observations))))
+    return with_nearest_weather(
+        _inside(candidates, changed), _inside(observed, _per_day(_widened(changed))), shared_slices(candidates, observed)
+    )
+
+
+def _widened(ranges: DataFrame) -> DataFrame:
+    margin = WEATHER_TOLERANCE // timedelta(microseconds=1)
+    return ranges.selectExpr("city", f"_from - {margin} AS _from", f"_to + {margin} AS _to")
 
-    def around_changes(rows: DataFrame, margin: timedelta) -> DataFrame:
-        hours = _hours(new_pollution.rows, margin).union(_hours(new_weather.rows, margin + WEATHER_TOLERANCE))
-        by_hour = rows.withColumn("_hour", F.expr("floor(unix_seconds(ts) / 3600)"))
-        return by_hour.join(hours.distinct(), ["city", "_hour"], "left_semi")
 
-    hot = HotCities.find(candidates.select(*KEY).union(observed.select(*KEY)))
-    return with_nearest_weather(around_changes(candidates, timedelta()), around_changes(observed, _HOUR), hot)
+def _per_day(ranges: DataFrame) -> DataFrame:
+    """One range per city and day that covers all ranges overlapping that day."""
+    days = F.expr(f"explode(sequence(_from div {MICROS_PER_DAY}, _to div {MICROS_PER_DAY}))")
+    by_day = ranges.withColumn("_day", days).groupBy("city", "_day")
+    return by_day.agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"))
 
 
-def _hours(rows: DataFrame, margin: timedelta) -> DataFrame:
-    """The city and number of each hour that comes within ``margin`` of a row."""
-    first, last = (f"floor((unix_seconds(ts) + {sign * margin.seconds}) / 3600)" for sign in (-1, 1))
-    return rows.selectExpr("city", f"explode(sequence({first}, {last})) AS _hour")
+def _inside(rows: DataFrame, day_ranges: DataFrame) -> DataFrame:
+    matches = f"city = _city AND unix_micros(ts) div {MICROS_PER_DAY} = _day AND unix_micros(ts) BETWEEN _from AND _to"
+    return rows.join(day_ranges.withColumnRenamed("city", "_city"), F.expr(matches), "left_semi")
 
 
 class WeatherMatch(StreamJob):

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from airshed.jobs.ingest import continue_series
+from airshed.jobs.ingest import HISTORY, HOUR, continue_series
 from airshed.jobs.intake import Intake, quarantine
 from airshed.session import side_by_side
 from airshed.sources.payloads import POLLUTION_PROVIDER, parse
@@ -52,7 +52,8 @@ class ContinuousIngest(StreamJob):
             lambda: weather.upsert(intake.weather, _STORED_PAYLOAD_IS_NEWER),
             lambda: quarantine(self.lake, intake.failed),
         )
-        self.table.upsert(continue_series(self.lake, rematch(pollution, weather, *writes)))
+        # An hourly run counts its history from its clock, which is an hour after its first new row.
+        self.table.upsert(continue_series(self.lake, rematch(pollution, weather, *writes), HISTORY - HOUR))
 
     def result(self) -> DataFrame:
         """The stored rows that have features."""

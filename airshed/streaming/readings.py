@@ -77,7 +77,7 @@ class DailyIndex(StreamJob):
 
     def apply(self, readings: DataFrame) -> None:
         indices = self.state("indices")
-        indexed = newest_readings(readings).select(*KEY, "reading_id", self.lake.scale.overall().alias("real_aqi"))
+        indexed = self.lake.scale.with_index(newest_readings(readings)).select(*KEY, "reading_id", "real_aqi")
         write = indices.upsert(indexed, keep_stored_if=STORED_READING_IS_NEWER)
         self.table.upsert(rows_in_touched_buckets(indices, write, day_start()).groupBy(*KEY).agg(*mean_index()))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.columns import KEY, LAG_OFFSETS, LAGS, ROLLING, ROLLING_LENGTHS
+from airshed.features.cleaning import without_invalid
 from airshed.features.derived import derive
 from airshed.features.feeds import newest_readings
 from airshed.functions.utc import day_start
@@ -28,9 +29,8 @@ class WindowFeatures(StreamJob):
 
     def apply(self, readings: DataFrame) -> None:
         series, day_sizes = self.state("series"), self.state("day_sizes")
-        values = newest_readings(readings).select(
-            *KEY, "reading_id", F.expr("if(pm2_5 >= 0, pm2_5, NULL) AS pm2_5"), self.lake.scale.overall().alias("real_aqi")
-        )
+        indexed = without_invalid(self.lake.scale.with_index(newest_readings(readings)))
+        values = indexed.select(*KEY, "reading_id", "pm2_5", "real_aqi")
         write = series.upsert(values, keep_stored_if=STORED_READING_IS_NEWER)
         touched = day_sizes.upsert(rows_in_touched_buckets(series, write, day_start()).groupBy(*KEY).count()).rows
 

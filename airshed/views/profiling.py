@@ -8,6 +8,7 @@ from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from airshed.columns import KEY, MEASURES, POLLUTANTS, WEATHER
 from airshed.features.cleaning import CAP_QUANTILE, CAPPED
@@ -183,6 +184,24 @@ def autocorrelation(store: DataFrame, slices: Slices) -> DataFrame:
     return pairs.selectExpr("city", "int(substring_index(column_a, '_', -1)) AS lag_rows", "n_pairs", "correlation")
 
 
+def lag_correlations(store: DataFrame, slices: Slices) -> DataFrame:
+    """The index, its value one row earlier and its value 24 rows earlier, each against each."""
+    names = ["real_aqi", *(f"aqi_lag_{offset}" for offset in AUTOCORRELATION_LAGS)]
+    return correlation_matrix(derive(store, names, slices), names)
+
+
+def column_inventory(rows: DataFrame) -> DataFrame:
+    """One row per column of any frame: its type, whether a model could take it, and its values and nulls."""
+    counts = rows.selectExpr("count(*) AS _rows", *(f"count({name}) AS {name}" for name in rows.columns))
+    cells = ", ".join(
+        f"'{field.name}', '{field.dataType.simpleString()}', {isinstance(field.dataType, NumericType)}, {field.name}"
+        for field in rows.schema
+    )
+    return counts.selectExpr(
+        f"stack({len(rows.columns)}, {cells}) AS (column_name, data_type, is_numeric, n_values)", "_rows"
+    ).selectExpr("* EXCEPT (_rows)", "_rows - n_values AS n_null")
+
+
 def approximate_caps(store: DataFrame, hot: HotCities) -> DataFrame:
     """The spike caps from mergeable sketches of fixed size, with the exact number of values above each."""
     sketches = store.groupBy("city").agg(

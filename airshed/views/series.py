@@ -27,13 +27,13 @@ def daily_means(rows: DataFrame) -> DataFrame:
 
 def daily_index(readings: DataFrame, scale: IndexScale) -> DataFrame:
     """From the raw feed to each city's daily mean index and the ``label`` of its health level."""
-    indexed = clean_feed(readings).withColumn("real_aqi", scale.overall())
-    return daily_means(indexed).withColumn("label", level_text("avg_aqi", "label"))
+    return daily_means(scale.with_index(clean_feed(readings))).withColumn("label", level_text("avg_aqi", "label"))
 
 
-def recent_history(store: DataFrame, clock: datetime, hours: int = 72) -> DataFrame:
-    """The stored rows from ``hours`` before the clock onward."""
-    return store.where(F.col("ts") >= instant(clock - timedelta(hours=hours))).selectExpr(*STORED)
+def recent_history(store: DataFrame, clock: datetime, hours: int = 72, city: str | None = None) -> DataFrame:
+    """The stored rows from ``hours`` before the clock onward, of all cities or of one."""
+    recent = store.where(F.col("ts") >= instant(clock - timedelta(hours=hours))).selectExpr(*STORED)
+    return recent if city is None else recent.where(F.col("city") == city)
 
 
 def latest_rows(store: DataFrame, clock: datetime) -> DataFrame:

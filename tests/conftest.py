@@ -5,7 +5,9 @@ import pytest
 
 from airshed.operators.hot_cities import HOT_ROWS_SETTING
 from airshed.session import build_session
-from tests.support import setting
+from airshed.sources.lake import Lake
+from tests.builders import odd_tables
+from tests.support import land, land_copies, setting
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +42,31 @@ def medium_data(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def make_landing(tmp_path_factory, small_data):
+    """Makes a landing folder of the odd tables, with the given tables in their place."""
+
+    def make(**replaced) -> str:
+        folder = tmp_path_factory.mktemp("landing")
+        land_copies(folder, small_data, "breakpoints")
+        for table, rows in (odd_tables() | replaced).items():
+            land(folder, table, rows)
+        return str(folder)
+
+    return make
+
+
+@pytest.fixture(scope="session")
+def odd_data(make_landing) -> str:
+    return make_landing()
+
+
+@pytest.fixture
+def lake(spark, odd_data, tmp_path) -> Lake:
+    """The odd tables with a new warehouse."""
+    return Lake(spark, odd_data, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture
 def cut_cities(spark):
     """Treat every city of more than 100 rows as hot, so that small tables take the paths meant for huge ones."""

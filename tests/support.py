@@ -3,17 +3,21 @@
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from airshed.settings import DEFAULT_CLOCK
+from airshed.sources.files import Journal
 from airshed.sources.schemas import SCHEMAS
 
 CLOCK = DEFAULT_CLOCK
@@ -98,3 +102,28 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-8) -> None:
 def records(rows: DataFrame, *order: str) -> list[tuple]:
     """The rows as plain tuples, with times in UTC."""
     return [tuple(row.values()) for row in rows.orderBy(*(order or rows.columns)).toArrow().to_pylist()]
+
+
+def from_pandas(spark: SparkSession, rows: pd.DataFrame) -> DataFrame:
+    """A pandas frame in shuffled order, with NaN as null."""
+    return spark.createDataFrame(pa.Table.from_pandas(rows.sample(frac=1, random_state=0), preserve_index=False))
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at_commit(monkeypatch, table: str, after: int = 0):
+    """Inside the block, the table takes ``after`` commits; at the next, the data is written but the job stops."""
+    add, commits = Journal.add, count()
+
+    def add_or_stop(journal: Journal, *arguments, **named) -> None:
+        if Path(journal.path).name == table and next(commits) >= after:
+            raise Stopped
+        add(journal, *arguments, **named)
+
+    with monkeypatch.context() as patch, pytest.raises((Stopped, StreamingQueryException)) as caught:
+        patch.setattr(Journal, "add", add_or_stop)
+        yield
+    assert caught.type is Stopped or Stopped.__name__ in str(caught.value)

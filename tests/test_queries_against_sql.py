@@ -34,6 +34,11 @@ def test_query_matches_its_sql(spark, medium_data, name):
     assert_same_rows(QUERIES[name](spark, medium_data), expected)
 
 
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql_on_odd_rows(spark, odd_data, name):
+    assert_same_rows(QUERIES[name](spark, odd_data), run_sql(odd_data, STATEMENTS[name]))
+
+
 @pytest.mark.parametrize("name", CUTTING_QUERIES)
 def test_query_matches_its_sql_when_cities_are_cut(spark, medium_data, cut_cities, name):
     assert_same_rows(QUERIES[name](spark, medium_data), run_sql(medium_data, STATEMENTS[name]))
