@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from airshed.columns import POLLUTANTS
 from airshed.errors import AirshedError
-from airshed.functions.numeric import double_sql
+from airshed.functions.numeric import NAN_SQL, double_sql
 
 # Ozone is delivered in micrograms per cubic metre, but its segments are in parts per million.
 OZONE_UGM3_PER_PPM = 1960
@@ -49,7 +49,7 @@ class IndexScale:
         # NaN lies in no segment, like null, but spares every comparison a null check. With those checks the
         # generated method grows past the size that the JVM compiles, and runs several times slower.
         values = [f"o3 / {OZONE_UGM3_PER_PPM}" if name == "o3" else name for name in POLLUTANTS]
-        scaled = (f"coalesce({value}, double('NaN')) AS _{name}" for name, value in zip(POLLUTANTS, values))
+        scaled = (f"coalesce({value}, {NAN_SQL}) AS _{name}" for name, value in zip(POLLUTANTS, values))
         sub_indices = (f"{self._lookup(name)} AS {column}" for name, column in zip(POLLUTANTS, SUB_INDICES))
         return rows.selectExpr("*", *scaled).selectExpr(*rows.columns, *sub_indices)
 

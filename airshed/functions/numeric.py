@@ -5,9 +5,11 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+NAN_SQL = "double('NaN')"
+
 
 def double_sql(value: float) -> str:
-    """``value`` as an exact SQL double. A bare ``12.1`` would be a decimal and round differently."""
+    """``value`` as an exact SQL double. A bare ``12.1`` would be a decimal, with other arithmetic."""
     value = float(value)
     return f"({value!r}D)" if math.isfinite(value) else f"double('{value}')"
 

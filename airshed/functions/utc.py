@@ -54,6 +54,11 @@ def day_start() -> Column:
     return F.expr("timestamp_seconds(floor(unix_seconds(ts) / 86400) * 86400)")
 
 
+def hours_later_sql(hours: str) -> str:
+    """SQL for ``ts`` plus the number of hours in column ``hours``."""
+    return f"timestamp_micros(unix_micros(ts) + {hours} * {MICROS_PER_HOUR})"
+
+
 def as_utc(moment: datetime) -> datetime:
     """The same moment in UTC. A time without a zone is taken to be UTC already."""
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
@@ -69,9 +74,14 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time(), timezone.utc)
 
 
+def micros(duration: timedelta) -> int:
+    """A duration in microseconds."""
+    return duration // timedelta(microseconds=1)
+
+
 def epoch_micros(moment: datetime) -> int:
     """Microseconds since 1970."""
-    return (as_utc(moment) - EPOCH) // timedelta(microseconds=1)
+    return micros(as_utc(moment) - EPOCH)
 
 
 def epoch_millis(moment: datetime) -> int:

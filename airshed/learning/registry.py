@@ -100,7 +100,9 @@ def production_models(versions: DataFrame, runs: DataFrame) -> DataFrame:
     )
     return serving.join(runs.select("run_id", "run_name", "inputs"), "run_id", "left").selectExpr(
         "model_name",
-        "CASE WHEN version IS NULL THEN 'no_production' WHEN inputs IS NULL THEN 'no_signature' ELSE 'ok' END AS status",
+        """CASE WHEN version IS NULL THEN 'no_production'
+                WHEN inputs IS NULL THEN 'no_signature'
+                ELSE 'ok' END AS status""",
         "version",
         "run_id",
         "run_name",
@@ -110,12 +112,19 @@ def production_models(versions: DataFrame, runs: DataFrame) -> DataFrame:
 
 def run_log_entries(runs: DataFrame) -> DataFrame:
     """One row per parameter and per metric of every run."""
-    head = ["run_id", "key AS name", "model_name", "timestamp_millis(start_ms) AS started_at"]
-    params = runs.selectExpr("*", "explode(params)").selectExpr(
-        *head, "'param' AS kind", "value AS text_value", "double(NULL) AS number_value"
-    )
-    metrics = runs.selectExpr("*", "explode(metrics)").selectExpr(*head, "'metric'", "NULL", "nanvl(value, NULL)")
-    return params.union(metrics).select("run_id", "kind", "name", "model_name", "started_at", "text_value", "number_value")
+
+    def entries(kind: str, text: str, number: str) -> DataFrame:
+        return runs.selectExpr("*", f"explode({kind}s)").selectExpr(
+            "run_id",
+            f"'{kind}' AS kind",
+            "key AS name",
+            "model_name",
+            "timestamp_millis(start_ms) AS started_at",
+            f"string({text}) AS text_value",
+            f"double({number}) AS number_value",
+        )
+
+    return entries("param", "value", "NULL").union(entries("metric", "NULL", "nanvl(value, NULL)"))
 
 
 def production_run_id(versions: DataFrame, model_name: str = MODEL_NAME) -> int:

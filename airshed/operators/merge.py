@@ -47,4 +47,4 @@ def gather_per_city(first: DataFrame, *others: DataFrame) -> DataFrame:
     stacked = first
     for frame in others:
         stacked = stacked.unionByName(frame, allowMissingColumns=True)
-    return stacked.groupBy("city").agg(*(F.expr(f"max({name}) AS {name}") for name in stacked.columns if name != "city"))
+    return stacked.groupBy("city").agg(*(F.max(name).alias(name) for name in stacked.columns if name != "city"))

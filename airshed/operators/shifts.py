@@ -2,34 +2,38 @@
 
 Spark recomputes a sliding frame from scratch for every row, whereas a shift costs the same at any distance. Rolling
 statistics are therefore pooled from blocks: three rows make a short block, four short blocks a long one, and up to
-four blocks a window. A null or absent row makes its block null, so a statistic exists only for a complete window.
+four blocks a window. Within blocks a null or absent row is NaN. That spreads through the arithmetic without any null
+checks, so a statistic exists only for a complete window.
 """
 
-from collections.abc import Mapping
-from itertools import combinations
+from collections.abc import Mapping, Sequence
+from itertools import combinations, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from airshed.functions.numeric import NAN_SQL, double_sql
 from airshed.operators.slices import over_series
 
-_BLOCK_LENGTHS = (3, 12)
+_BLOCK_LENGTHS = (1, 3, 12)
 
 
 class Shift(NamedTuple):
-    """The ``statistic`` of the ``block`` rows of ``column`` that end ``back`` rows earlier, or later if negative."""
+    """``column`` as it was ``back`` rows earlier, or a ``statistic`` of the ``block`` rows that end there."""
 
     column: str
-    back: int
-    block: int = 1
+    back: int = 0
+    block: int = 0
     statistic: str = "mean"
 
     @property
     def source(self) -> str:
         """The column that is shifted."""
-        return self.column if self.block == 1 else f"_{self.column}_{self.statistic}_of_{self.block}"
+        return f"_{self.column}_{self.statistic}_of_{self.block}" if self.block else self.column
 
-    def __str__(self) -> str:
+    @property
+    def name(self) -> str:
+        """The column that holds the shifted values."""
         return f"_{self.source}_{'back' if self.back > 0 else 'ahead'}_{abs(self.back)}" if self.back else self.source
 
 
@@ -37,12 +41,12 @@ class Formula(NamedTuple):
     """SQL over a row's own columns and the ``shifts`` that it names."""
 
     sql: str
-    shifts: tuple[Shift, ...] = ()
+    shifts: Sequence[Shift] = ()
 
     @property
     def before(self) -> int:
         """How many earlier rows the formula depends on."""
-        return max([0, *(shift.back + shift.block - 1 for shift in self.shifts)])
+        return max([0, *(shift.back + max(shift.block - 1, 0) for shift in self.shifts)])
 
     @property
     def after(self) -> int:
@@ -53,7 +57,7 @@ class Formula(NamedTuple):
 def lag(column: str, offset: int) -> Formula:
     """The value ``offset`` rows earlier."""
     shift = Shift(column, offset)
-    return Formula(str(shift), (shift,))
+    return Formula(shift.name, [shift])
 
 
 def lead(column: str, offset: int) -> Formula:
@@ -63,47 +67,60 @@ def lead(column: str, offset: int) -> Formula:
 
 def rolling_mean(column: str, length: int, skip: int = 0) -> Formula:
     """The mean of the ``length`` rows that end ``skip`` rows back."""
-    means = _blocks(column, length, skip)
-    return Formula(f"({' + '.join(map(str, means))}) / {len(means)}", means)
+    mean = _mean(_blocks(column, length, _longest_block(length), skip))
+    return Formula(f"nanvl({mean.sql}, NULL)", mean.shifts)
 
 
 def rolling_std(column: str, length: int) -> Formula:
     """The sample standard deviation of the last ``length`` rows; exactly 0 if they are equal."""
-    scatter = _scatter(column, length)
-    return Formula(f"sqrt({scatter.sql} / {length - 1})", scatter.shifts)
+    scatter = _scatter(_blocks(column, length, _longest_block(length)))
+    return Formula(f"nanvl(sqrt({scatter.sql} * {double_sql(1 / (length - 1))}), NULL)", scatter.shifts)
 
 
 def add_formulas(sliced: DataFrame, formulas: Mapping[str, Formula]) -> DataFrame:
     """Add or replace one column per formula. Formulas without shifts work on unsliced rows too."""
+    pooled = sorted({shift.column for formula in formulas.values() for shift in formula.shifts if shift.block})
     kept = [name for name in sliced.columns if name not in formulas]
-    pooled = sorted({shift.column for formula in formulas.values() for shift in formula.shifts if shift.block > 1})
-    for length in _BLOCK_LENGTHS if pooled else ():
-        blocks = {
-            Shift(column, 0, length, statistic).source: formula(column, length)
-            for column in pooled
-            for statistic, formula in (("mean", rolling_mean), ("scatter", _scatter))
+    return _evaluate(_with_blocks(sliced, pooled) if pooled else sliced, kept, formulas)
+
+
+def _with_blocks(sliced: DataFrame, columns: Sequence[str]) -> DataFrame:
+    singles = (f"coalesce({column}, {NAN_SQL}) AS {Shift(column, block=1).name}" for column in columns)
+    sliced = sliced.selectExpr("*", *singles)
+    for shorter, length in pairwise(_BLOCK_LENGTHS):
+        statistics = {
+            Shift(column, 0, length, statistic).name: pool(_blocks(column, length, shorter))
+            for column in columns
+            for statistic, pool in (("mean", _mean), ("scatter", _scatter))
         }
-        sliced = _evaluate(sliced, sliced.columns, blocks)
-    return _evaluate(sliced, kept, formulas)
+        sliced = _evaluate(sliced, sliced.columns, statistics)
+    return sliced
+
+
+def _longest_block(length: int) -> int:
+    return max(block for block in _BLOCK_LENGTHS if length % block == 0)
+
+
+def _blocks(column: str, length: int, block: int, skip: int = 0) -> list[Shift]:
+    return [Shift(column, skip + start, block) for start in range(0, length, block)]
 
 
-def _blocks(column: str, length: int, skip: int = 0) -> tuple[Shift, ...]:
-    """The means of the fewest equal, shorter blocks that make up a window."""
-    block = max([1, *(size for size in _BLOCK_LENGTHS if size < length and length % size == 0)])
-    return tuple(Shift(column, skip + start, block) for start in range(0, length, block))
+def _mean(blocks: list[Shift]) -> Formula:
+    return Formula(f"({' + '.join(block.name for block in blocks)}) * {double_sql(1 / len(blocks))}", blocks)
 
 
-def _scatter(column: str, length: int) -> Formula:
-    """The sum of squared deviations from the window's mean: that within its blocks plus that between them."""
-    means = _blocks(column, length)
-    within = tuple(mean._replace(statistic="scatter") for mean in means if mean.block > 1)
-    gaps = " + ".join(f"pow({first} - {second}, 2)" for first, second in combinations(means, 2))
-    between = f"({gaps}) * {means[0].block / len(means)!r}D"
-    return Formula(f"({' + '.join([*map(str, within), between])})", means + within)
+def _scatter(blocks: list[Shift]) -> Formula:
+    """The sum of squared deviations from the pooled mean: that within the blocks plus that between them."""
+    within = [block._replace(statistic="scatter") for block in blocks if block.block > 1]
+    weight = double_sql(blocks[0].block / len(blocks))
+    between = [f"pow({first.name} - {second.name}, 2) * {weight}" for first, second in combinations(blocks, 2)]
+    return Formula(f"({' + '.join([*(block.name for block in within), *between])})", blocks + within)
 
 
-def _evaluate(sliced: DataFrame, kept: list[str], formulas: Mapping[str, Formula]) -> DataFrame:
-    shifts = sorted({shift for formula in formulas.values() for shift in formula.shifts if shift.back})
-    if shifts:
-        sliced = sliced.selectExpr("*", *(f"lag({each.source}, {each.back}) {over_series()} AS {each}" for each in shifts))
-    return sliced.selectExpr(*kept, *(f"{formula.sql} AS {name}" for name, formula in formulas.items()))
+def _evaluate(sliced: DataFrame, kept: Sequence[str], formulas: Mapping[str, Formula]) -> DataFrame:
+    shifted = [
+        f"lag({shift.source}, {shift.back}, {NAN_SQL if shift.block else 'NULL'}) {over_series()} AS {shift.name}"
+        for shift in sorted({shift for formula in formulas.values() for shift in formula.shifts if shift.back})
+    ]
+    computed = (f"{formula.sql} AS {name}" for name, formula in formulas.items())
+    return sliced.selectExpr("*", *shifted).selectExpr(*kept, *computed)

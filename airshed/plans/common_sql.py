@@ -140,7 +140,8 @@ SPLIT = f"if(row_number() OVER ({SERIES}) <= 4 * count(*) OVER (PARTITION BY cit
 def by_level(value: str, texts: Iterable[str], missing: str) -> str:
     """One of six SQL ``texts`` by the health level of ``value``."""
     *bounded, worst = texts
-    branches = " ".join(f"WHEN {value} <= {upper} THEN '{text}'" for upper, text in zip((50, 100, 150, 200, 300), bounded))
+    bands = zip((50, 100, 150, 200, 300), bounded)
+    branches = " ".join(f"WHEN {value} <= {upper} THEN '{text}'" for upper, text in bands)
     return f"CASE WHEN {value} IS NULL THEN '{missing}' {branches} ELSE '{worst}' END"
 
 

@@ -34,5 +34,6 @@ FEATURE_SELECTION = f"""
         array_to_string((list(feature ORDER BY rank) FILTER (average >= high))[:15], ', ') AS keep_list,
         array_to_string((list(feature ORDER BY rank) FILTER (average <= low))[:10], ', ') AS remove_list,
         100 * n_remove / nullif(n_features, 0) AS reduction_pct
-    FROM (SELECT *, quantile_cont(average, 0.7::DOUBLE) OVER () AS high, quantile_cont(average, 0.2::DOUBLE) OVER () AS low
+    FROM (SELECT *, quantile_cont(average, 0.7::DOUBLE) OVER () AS high,
+              quantile_cont(average, 0.2::DOUBLE) OVER () AS low
           FROM {_RANKED})"""

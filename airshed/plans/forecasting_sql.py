@@ -84,7 +84,8 @@ DAILY_INFERENCE = f"""
         avg_aqi, false AS is_new
     FROM {FORECASTS} WHERE forecast_date > {TODAY}
     UNION ALL
-    SELECT city, forecast_date, 1, avg_aqi, true FROM {_daily("needed")} SEMI JOIN missing USING (city, forecast_date)"""
+    SELECT city, forecast_date, 1, avg_aqi, true
+    FROM {_daily("needed")} SEMI JOIN missing USING (city, forecast_date)"""
 
 SCORE_STORED_ROWS = f"SELECT * FROM {_scored(FEATURES, FORECAST_INPUTS)}"
 

@@ -21,7 +21,7 @@ _MEASURED = listed(("city", "ts", *READING_VALUES, *WEATHER))
 _HAS_CORE_VALUES = each("{0} IS NOT NULL", (*POLLUTANTS, *WEATHER), " AND ")
 
 
-def _judged(source: str, arrays: list[str]) -> str:
+def _validated(source: str, arrays: list[str]) -> str:
     length = f"json_array_length(doc, '{arrays[0]}')"
     shaped = each(f"json_type(doc, '{{0}}') = 'ARRAY' AND json_array_length(doc, '{{0}}') = {length}", arrays, " AND ")
     return f"""(
@@ -40,8 +40,8 @@ def _typed(json: str, kind: str) -> str:
     return f"if(json_type({json}) IN ({allowed}), try_cast({json} AS {kind}), NULL)"
 
 
-_POLLUTION = _judged("pollution", ["$.list"])
-_WEATHER = _judged("weather", [f"$.hourly.{name}" for name in ("time", *WEATHER)])
+_POLLUTION = _validated("pollution", ["$.list"])
+_WEATHER = _validated("weather", [f"$.hourly.{name}" for name in ("time", *WEATHER)])
 
 VALIDATE_PAYLOADS = f"SELECT * EXCLUDE (doc) FROM (FROM {_POLLUTION} UNION ALL FROM {_WEATHER})"
 

@@ -23,7 +23,8 @@ def correlations(rows: str, pairs) -> str:
 _CELLS = each(f"SELECT city, '{{0}}' AS column_name, {{0}}::DOUBLE AS value FROM {STORE}", MEASURES, " UNION ALL ")
 _VALUES = f"(SELECT city, ts, real_aqi FROM {STORE} WHERE real_aqi IS NOT NULL)"
 _FENCED = f"""(
-    SELECT *, quantile_cont(real_aqi, 0.25::DOUBLE) OVER box AS q1, quantile_cont(real_aqi, 0.5::DOUBLE) OVER box AS median,
+    SELECT *, quantile_cont(real_aqi, 0.25::DOUBLE) OVER box AS q1,
+        quantile_cont(real_aqi, 0.5::DOUBLE) OVER box AS median,
         quantile_cont(real_aqi, 0.75::DOUBLE) OVER box AS q3,
         q1 - 1.5::DOUBLE * (q3 - q1) AS low, q3 + 1.5::DOUBLE * (q3 - q1) AS high
     FROM (SELECT *, unnest([0, month({UTC})])::INT AS month FROM {_VALUES})
@@ -65,7 +66,8 @@ INDEX_OUTLIERS = f"""
 MONTHLY_INDEX = f"""
     WITH dated AS (SELECT city, real_aqi, date_trunc('month', {DAY}) AS month FROM {STORE})
     SELECT city, last_day(month) AS month_end, avg(real_aqi) AS avg_aqi, count(real_aqi) AS n_values
-    FROM (SELECT city, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM dated GROUP BY city)
+    FROM (SELECT city, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month
+          FROM dated GROUP BY city)
     LEFT JOIN dated USING (city, month) GROUP BY ALL"""
 
 HOURLY_GRID = f"""
@@ -74,7 +76,8 @@ HOURLY_GRID = f"""
         SELECT city, hour, count(ts) AS n_rows, avg(pm2_5) AS pm2_5, avg(real_aqi) AS real_aqi
         FROM (SELECT city, unnest(generate_series(min(hour), max(hour))) AS hour FROM hourly GROUP BY city)
         LEFT JOIN hourly USING (city, hour) GROUP BY ALL)
-    SELECT g.city, to_timestamp(g.hour * 3600) AS hour_start, g.n_rows, g.pm2_5, g.real_aqi, y.real_aqi AS aqi_24h_before
+    SELECT g.city, to_timestamp(g.hour * 3600) AS hour_start, g.n_rows, g.pm2_5, g.real_aqi,
+        y.real_aqi AS aqi_24h_before
     FROM grid g LEFT JOIN grid y ON y.city = g.city AND y.hour = g.hour - 24"""
 
 HOURLY_PROFILE = f"""
@@ -91,7 +94,8 @@ INDEX_LEVEL_COUNTS = f"""
     FROM {STORE} GROUP BY 1, 2"""
 
 SERIES_PREVIEW = f"""
-    SELECT city, side, row_number() OVER (PARTITION BY city, side ORDER BY ts)::INT AS place, ts, {each("{0}", MEASURES)}
+    SELECT city, side, row_number() OVER (PARTITION BY city, side ORDER BY ts)::INT AS place,
+        ts, {each("{0}", MEASURES)}
     FROM (SELECT *, 'head' AS side FROM {STORE} QUALIFY row_number() OVER (PARTITION BY city ORDER BY ts) <= 5
           UNION ALL
           SELECT *, 'tail' FROM {STORE} QUALIFY row_number() OVER (PARTITION BY city ORDER BY ts DESC) <= 5)"""
@@ -115,7 +119,8 @@ FEATURE_INVENTORY = f"""
         CASE kind WHEN 'DOUBLE' THEN 'double' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
                   ELSE 'timestamp' END AS data_type,
         kind IN ('DOUBLE', 'INTEGER') AS is_numeric, n_values, n_rows - n_values AS n_null
-    FROM (SELECT unnest([{each("'{0}'", _COLUMNS)}]) AS column_name, unnest([{each("count({0})", _COLUMNS)}]) AS n_values,
+    FROM (SELECT unnest([{each("'{0}'", _COLUMNS)}]) AS column_name,
+              unnest([{each("count({0})", _COLUMNS)}]) AS n_values,
               unnest([{each("typeof(first({0}))", _COLUMNS)}]) AS kind, count(*) AS n_rows
           FROM {FEATURES})"""
 

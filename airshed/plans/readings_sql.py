@@ -22,7 +22,8 @@ FIRST_READINGS = f"""
     JOIN (SELECT city, ts, count(DISTINCT reading_id) AS n_versions FROM readings GROUP BY ALL) USING (city, ts)"""
 
 WEATHER_EXACT_JOIN = f"""
-    SELECT city, ts, {listed((*READING_VALUES, *WEATHER))} FROM {NEWEST_READINGS} JOIN {NEWEST_WEATHER} USING (city, ts)"""
+    SELECT city, ts, {listed((*READING_VALUES, *WEATHER))}
+    FROM {NEWEST_READINGS} JOIN {NEWEST_WEATHER} USING (city, ts)"""
 
 WEATHER_NEAREST_JOIN = f"SELECT * FROM {nearest_weather(NEWEST_READINGS, NEWEST_WEATHER)}"
 

@@ -58,4 +58,5 @@ def forecast_cards(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT
 
 def forecast_accuracy(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Per city, how far the forecasts that were served lay from the index recorded later."""
-    return serving.forecast_accuracy(read_landed(spark, data_dir, "daily_forecasts"), read_store(spark, data_dir), clock)
+    forecasts = read_landed(spark, data_dir, "daily_forecasts")
+    return serving.forecast_accuracy(forecasts, read_store(spark, data_dir), clock)

@@ -20,14 +20,16 @@ DAILY_HISTORY = f"""
 
 TODAY_AVERAGE = f"""
     SELECT city, {TODAY} AS day, avg_aqi, coalesce(n_values, 0) AS hours_recorded
-    FROM (SELECT DISTINCT city FROM feature_store) LEFT JOIN (FROM ({DAILY_HISTORY}) WHERE day = {TODAY}) USING (city)"""
+    FROM (SELECT DISTINCT city FROM feature_store)
+    LEFT JOIN (FROM ({DAILY_HISTORY}) WHERE day = {TODAY}) USING (city)"""
 
 FORECAST_LIST = f"""
     SELECT city, forecast_date, avg(avg_aqi) AS avg_aqi, count(*) AS n_entries
     FROM {FORECASTS} WHERE forecast_date > {TODAY} GROUP BY ALL"""
 
 _NEXT_THREE = f"""(
-    SELECT city, row_number() OVER (PARTITION BY city ORDER BY forecast_date)::INT AS slot, forecast_date AS day, avg_aqi
+    SELECT city, row_number() OVER (PARTITION BY city ORDER BY forecast_date)::INT AS slot,
+        forecast_date AS day, avg_aqi
     FROM ({FORECAST_LIST}) QUALIFY slot <= 3)"""
 
 SEVEN_DAY_TREND = f"""

@@ -1,7 +1,5 @@
 """Matching live pollution with live weather, either of which may arrive first and be revised later."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from airshed.features.feeds import (
     shared_slices,
     with_nearest_weather,
 )
-from airshed.functions.utc import MICROS_PER_DAY
+from airshed.functions.utc import MICROS_PER_DAY, micros
 from airshed.session import materialize, side_by_side
 from airshed.sources.tables import KeyedTable, Write
 from airshed.streaming.readings import STORED_READING_IS_NEWER
@@ -31,13 +29,12 @@ def rematch(pollution: KeyedTable, weather: KeyedTable, new_pollution: Write, ne
         for write in (new_pollution, new_weather)
     )
     changed = materialize(_per_day(new_rows.union(_widened(new_observations))))
-    return with_nearest_weather(
-        _inside(candidates, changed), _inside(observed, _per_day(_widened(changed))), shared_slices(candidates, observed)
-    )
+    affected, in_reach = _inside(candidates, changed), _inside(observed, _per_day(_widened(changed)))
+    return with_nearest_weather(affected, in_reach, shared_slices(candidates, observed))
 
 
 def _widened(ranges: DataFrame) -> DataFrame:
-    margin = WEATHER_TOLERANCE // timedelta(microseconds=1)
+    margin = micros(WEATHER_TOLERANCE)
     return ranges.selectExpr("city", f"_from - {margin} AS _from", f"_to + {margin} AS _to")
 
 

@@ -1,7 +1,6 @@
 """Lag and rolling features on the live feed."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airshed.columns import KEY, LAG_OFFSETS, LAGS, ROLLING, ROLLING_LENGTHS
 from airshed.features.cleaning import without_invalid
@@ -43,7 +42,7 @@ class WindowFeatures(StreamJob):
 
 def _days_in_reach(day_sizes: DataFrame, touched: DataFrame) -> DataFrame:
     """The days within ``REACH`` rows of a touched day; ``repair`` marks those at or after one."""
-    forward, backward = (f"OVER (PARTITION BY city ORDER BY ts {order} ROWS UNBOUNDED PRECEDING)" for order in ("", "DESC"))
+    forward, backward = "OVER (PARTITION BY city ORDER BY ts)", "OVER (PARTITION BY city ORDER BY ts DESC)"
     return (
         day_sizes.join(touched.selectExpr(*KEY, "true AS touched"), list(KEY), "left")
         .selectExpr("*", f"sum(count) {forward} AS stop")

@@ -11,7 +11,7 @@ from airshed.features.derived import derive
 from airshed.features.future import anchors, require_rows
 from airshed.functions.air_index import IndexScale
 from airshed.functions.levels import level_text
-from airshed.functions.utc import epoch_micros, hour_start, instant, utc_date
+from airshed.functions.utc import MICROS_PER_HOUR, epoch_micros, hour_start, instant, utc_date
 from airshed.operators.slices import Slices
 
 
@@ -38,7 +38,7 @@ def recent_history(store: DataFrame, clock: datetime, hours: int = 72, city: str
 
 def latest_rows(store: DataFrame, clock: datetime) -> DataFrame:
     """Each city's latest row and ``age_hours``, how long before the clock it lies. An empty store is an error."""
-    age = F.expr(f"({epoch_micros(clock)} - unix_micros(ts)) / 3600000000")
+    age = F.expr(f"({epoch_micros(clock)} - unix_micros(ts)) / {MICROS_PER_HOUR}")
     return anchors(require_rows(store)).withColumn("age_hours", age)
 
 

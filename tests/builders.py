@@ -12,7 +12,9 @@ from airshed.settings import MODEL_NAME
 from tests.support import CLOCK, NAN, at
 
 
-def store_rows(city: str, hours: Iterable[float], seed: int = 0, missing: float = 0.03, level: float = 40) -> list[dict]:
+def store_rows(
+    city: str, hours: Iterable[float], seed: int = 0, missing: float = 0.03, level: float = 40
+) -> list[dict]:
     """A series with a daily cycle whose index follows its fine particles, with a share of its cells null."""
     random = np.random.default_rng(seed)
     rows = []
@@ -97,7 +99,7 @@ def registry_rows() -> dict[str, list[dict]]:
     """A registry whose Production version is a linear model, beside failed, tied, unregistered and lost runs."""
     now = int(at(-2).timestamp() * 1000)
     run = {"model_name": MODEL_NAME, "run_name": "ridge", "start_ms": now, "inputs": FORECAST_INPUTS}
-    weights = {"intercept": -20.0, "real_aqi": 0.9, "temperature_2m": 0.5, "hour_sin": 3.0, "aqi_lag_1": 0.1, "PM10": 9.0}
+    weights = {"intercept": -20, "real_aqi": 0.9, "temperature_2m": 0.5, "hour_sin": 3, "aqi_lag_1": 0.1, "PM10": 9}
     stages = [(MODEL_NAME, 1, 2, "Production"), (MODEL_NAME, 2, 1, "Production"), (MODEL_NAME, 3, 3, "Staging")]
     stages += [("trial", 4, 5, "None"), ("lost", 1, 99, "Production"), ("lost", 2, None, "None")]
     return {
@@ -123,7 +125,8 @@ def odd_tables() -> dict[str, list[dict]]:
     today = CLOCK.date()
     forecasts = [("Alpha", -1, 80.0), ("Alpha", -1, NAN), ("Alpha", 1, 0.0), ("Alpha", 1, 50.9), ("Alpha", 3, None)]
     forecasts += [("Ahead", 1, -0.5), ("Gone", -5, 1.0), *(("Elsewhere", days, 400.0) for days in (2, 4, 5, 9))]
-    contributions = [("forest", "pm2_5", -4.0), ("boosted", "pm2_5", 2.0), ("boosted", "PM2_5", 3.0), ("Forest", "x", 9.0)]
+    contributions = [("forest", "pm2_5", -4.0), ("boosted", "pm2_5", 2.0), ("boosted", "PM2_5", 3.0)]
+    contributions += [("Forest", "x", 9.0)]
     contributions += [("boosted", "hour", NAN), ("forest", "month", 0.0), *[("boosted", "aqi_lag_1", 1.0)] * 2]
     return {
         "feature_store": odd_store(),
@@ -149,7 +152,8 @@ def odd_tables() -> dict[str, list[dict]]:
             for hour in [*range(3, 60), *range(30, 40)]
         ],
         "daily_forecasts": [
-            {"city": city, "forecast_date": today + timedelta(days=days), "avg_aqi": value} for city, days, value in forecasts
+            {"city": city, "forecast_date": today + timedelta(days=days), "avg_aqi": value}
+            for city, days, value in forecasts
         ],
         "attributions": [
             {"model": model, "city": "Alpha", "ts": CLOCK, "feature": feature, "contribution": value}

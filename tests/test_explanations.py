@@ -10,9 +10,10 @@ import pytest
 from airshed.columns import KEY, STUDY_INPUTS
 from airshed.features.matrices import IS_TEST, study_matrix
 from airshed.jobs.study import RANKING_FILE, run_importance_comparison, run_importance_study
-from airshed.learning.explain import permutation_importance, shapley_values
+from airshed.learning.explain import permutation_importance
 from airshed.learning.importance import MODELS
 from airshed.learning.index_models import IndexModels
+from airshed.learning.shapley import shapley_values
 from airshed.plans import common_sql, explaining
 from airshed.session import materialize
 from airshed.sources.landing import read_store
@@ -62,9 +63,11 @@ def test_contributions_add_up_and_repeat(models, rows):
     assert len(explained) == len(MODELS) * (rows["split"] == "test").sum() * len(INPUTS)
     assert (explained.loc[explained["feature"] == "constant", "contribution"] == 0).all()
     for (model, ts), own in explained.groupby(["model", "ts"]):
-        prediction, base = scored.loc[ts, f"{model}_pred"], scored.loc[scored["split"] == "train", f"{model}_pred"].mean()
+        predictions = scored[f"{model}_pred"]
+        prediction, base = predictions[ts], predictions[scored["split"] == "train"].mean()
         assert own["feature_value"].tolist() == scored.loc[ts, own["feature"]].tolist()
-        assert own[["base_value", "prediction"]].drop_duplicates().to_numpy().tolist() == [pytest.approx([base, prediction])]
+        (stated,) = own[["base_value", "prediction"]].drop_duplicates().to_numpy().tolist()
+        assert stated == pytest.approx([base, prediction])
         assert base + own["contribution"].sum() == pytest.approx(prediction, abs=1e-9)
     assert_same_rows(shapley_values(models), explained, tolerance=0)
 
@@ -92,7 +95,8 @@ def test_shuffling_hurts_by_how_much_an_input_matters(models):
 
 
 def test_the_study_matrix_is_filled_among_the_labelled_rows(spark, odd_data, either_layout):
-    extras = f"{common_sql.rolling('avg', 'real_aqi', 23, 0)} AS aqi_24h_avg, aqi_lag_1 AS aqi_lag_1h, aqi_lag_24 AS aqi_lag_24h"
+    smoothed = common_sql.rolling("avg", "real_aqi", 23, 0)
+    extras = f"{smoothed} AS aqi_24h_avg, aqi_lag_1 AS aqi_lag_1h, aqi_lag_24 AS aqi_lag_24h"
     labelled = f"(FROM (SELECT *, {extras} FROM {common_sql.FEATURES}) WHERE real_aqi IS NOT NULL)"
     columns = common_sql.listed((*KEY, "real_aqi", *STUDY_INPUTS))
     expected = run_sql(odd_data, f"SELECT {columns} FROM {common_sql.filled(labelled, STUDY_INPUTS)}")

@@ -45,7 +45,8 @@ def test_every_segment_maps_its_ends_and_its_middle(spark, scale):
 
 
 def test_values_outside_every_segment_have_no_index(spark, scale):
-    outside = [{"pm2_5": 12.05}, {"pm2_5": 500.5}, {"o3": 500.0}, {"co": float("inf")}, dict.fromkeys(POLLUTANTS, -1.0), {}]
+    outside = [{"pm2_5": 12.05}, {"pm2_5": 500.5}, {"o3": 500.0}, {"co": float("inf")}]
+    outside += [dict.fromkeys(POLLUTANTS, -1.0), {}]
     assert _indices(spark, scale, outside) == [None] * len(outside)
 
 
@@ -65,9 +66,11 @@ def test_an_oversized_breakpoint_table_is_refused(spark):
 
 
 def test_level_bounds_are_included(spark):
-    assert _evaluate(spark, level_text("x", "label"), [None, -1.0, 50.0, 50.4, 150.0, 200.0, 300.0, 300.1], "x double") == [
-        "No Data", "Good", "Good", "Moderate", "Unhealthy for Sensitive Groups", "Unhealthy", "Very Unhealthy", "Hazardous",
-    ]
+    expected = {
+        None: "No Data", -1.0: "Good", 50.0: "Good", 50.4: "Moderate", 150.0: "Unhealthy for Sensitive Groups",
+        200.0: "Unhealthy", 300.0: "Very Unhealthy", 300.1: "Hazardous",
+    }
+    assert _evaluate(spark, level_text("x", "label"), expected, "x double") == list(expected.values())
 
 
 def test_levels_carry_their_range_colours_and_advice(spark):

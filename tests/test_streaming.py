@@ -13,7 +13,7 @@ from airshed.streaming.payloads import ContinuousIngest, PollutionEntries
 from airshed.streaming.readings import DailyIndex, FirstReadings, HourlyMeans, ReadingsUpsert
 from airshed.streaming.windows import WindowFeatures
 from tests.builders import odd_tables, pollution_answer, weather_answer
-from tests.support import CLOCK, assert_same_rows, at, land, records, run_sql, setting, stop_at_commit
+from tests.support import CLOCK, arrow_rows, assert_same_rows, at, land, records, run_sql, setting, stop_at_commit
 
 EXPECTED = {
     PollutionEntries: streams_sql.STREAM_POLLUTION_PAYLOADS,
@@ -34,7 +34,7 @@ def daily_periods(spark):
 
 @pytest.mark.parametrize("job", EXPECTED)
 def test_shuffled_batches_a_stop_and_a_late_copy_change_nothing(spark, make_landing, monkeypatch, job):
-    feeds = {feed: odd_tables()[feed] for feed in job.feeds}
+    feeds = {feed: arrow_rows(feed, odd_tables()[feed]).to_pylist() for feed in job.feeds}
     lake = Lake(spark, make_landing(**{feed: rows[::2] for feed, rows in feeds.items()}))
     for feed, rows in feeds.items():
         land(Path(lake.landing), feed, rows[3::2])
