@@ -8,19 +8,23 @@ from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.columns import FORECAST_INPUTS, KEY, PREDICTIONS, TARGETS
 from airshed.errors import EmptyStoreError
 from airshed.features.matrices import IS_TRAIN, imputed_sql, training_means
-from airshed.session import materialize, side_by_side
+from airshed.functions.numeric import double_sql
+from airshed.session import materialize, new_work_folder, side_by_side
 from airshed.sources.files import Folder
 
 VECTOR = "features"
 TreeEstimator = GBTRegressor | RandomForestRegressor
+TreeModel = GBTRegressionModel | RandomForestRegressionModel
 
+# Every task sends a full set of histograms for every tree level, so partitions should be few and large.
+_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 200_000, 1_000_000
 # While all rows stay in memory, extra passes are cheap, and histograms that fit the processor's cache fill faster.
 _CACHED_HISTOGRAM_MB = 32
 
@@ -55,12 +59,38 @@ def fit_together(train: DataFrame, values: str, estimators: Sequence[TreeEstimat
     return PipelineModel(side_by_side(spark, *(partial(estimator.fit, examples) for estimator in estimators)))
 
 
+def fits_at_once(train: DataFrame) -> int:
+    """How many fits on these rows it takes to keep all cores busy."""
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    return max(cores // _partition_count(train.count(), cores, fits=cores), 1)
+
+
 def _partition_count(size: int, cores: int, fits: int) -> int:
-    """Every task sends a full set of histograms for every tree level, so partitions should be few and large."""
     keeps_cores_busy = min(cores // fits, size // 5_000)
-    keeps_tasks_short = min(math.ceil(size / 100_000), cores)
-    fits_in_memory = math.ceil(size / 1_000_000)
-    return max(keeps_cores_busy, keeps_tasks_short, fits_in_memory)
+    keeps_tasks_short = min(math.ceil(size / _ROWS_PER_TASK), cores)
+    fits_in_memory = math.ceil(size / _MAX_ROWS_PER_TASK)
+    return max(keeps_cores_busy, keeps_tasks_short, fits_in_memory, 1)
+
+
+def node_table(spark: SparkSession, model: TreeModel, weights: Sequence[float], first_tree: int = 0) -> DataFrame:
+    """A model's trees as one row per ``tree`` and ``node``, read from the form in which Spark ML saves them.
+
+    Node 0 is the root. A row goes to node ``left`` if its input number ``place`` is at most ``threshold``, else to
+    ``right``; at a leaf both are negative. ``cover`` counts the node's training rows, and ``value`` is its prediction
+    times its tree's entry in ``weights``.
+    """
+    folder = new_work_folder(spark)
+    model.save(folder)
+    return spark.read.parquet(os.path.join(folder, "data")).selectExpr(
+        f"treeID + {first_tree} AS tree",
+        "nodeData.id AS node",
+        "nodeData.leftChild AS left",
+        "nodeData.rightChild AS right",
+        "nodeData.split.featureIndex AS place",
+        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
+        "nodeData.impurityStats[0] AS cover",
+        f"nodeData.prediction * array({', '.join(map(double_sql, weights))})[treeID] AS value",
+    )
 
 
 @dataclass(frozen=True)

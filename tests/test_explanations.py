@@ -1,19 +1,22 @@
 """Explanations of the tree models, on a matrix small enough to enumerate every coalition of inputs."""
 
-from itertools import permutations, product
+from collections.abc import Collection
+from dataclasses import replace
+from itertools import combinations, permutations
 from pathlib import Path
+from statistics import fmean
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from airshed.columns import KEY, STUDY_INPUTS
-from airshed.features.matrices import IS_TEST, study_matrix
+from airshed.features.matrices import IS_TEST, IS_TRAIN, study_matrix
 from airshed.jobs.study import RANKING_FILE, run_importance_comparison, run_importance_study
 from airshed.learning.explain import permutation_importance
 from airshed.learning.importance import MODELS
 from airshed.learning.index_models import IndexModels
-from airshed.learning.shapley import shapley_values
+from airshed.learning.shapley import MAX_EXPLAINED_ROWS, shapley_values
 from airshed.plans import common_sql, explaining
 from airshed.session import materialize
 from airshed.sources.landing import read_store
@@ -21,6 +24,7 @@ from airshed.sources.reports import Report
 from tests.support import assert_same_rows, at, from_pandas, records, run_sql, to_pandas
 
 INPUTS = ["strong", "weak", "partner", "constant"]
+TREES = 8
 
 
 @pytest.fixture(scope="module")
@@ -34,27 +38,35 @@ def rows() -> pd.DataFrame:
 
 @pytest.fixture(scope="module")
 def models(spark, rows) -> IndexModels:
-    return IndexModels.fit(materialize(from_pandas(spark, rows)), INPUTS, trees=8)
+    return IndexModels.fit(materialize(from_pandas(spark, rows)), INPUTS, TREES)
 
 
-def _exact_shapley(spark, models: IndexModels, train: pd.DataFrame, row: pd.Series) -> pd.DataFrame:
-    """Shapley values by their definition, inputs outside a coalition being averaged over all training rows."""
-    coalitions = list(product([False, True], repeat=len(INPUTS)))
-    mixed = pd.concat(
-        train.assign(coalition=number, **{name: row[name] for name, present in zip(INPUTS, members) if present})
-        for number, members in enumerate(coalitions)
-    )
-    means = models.predict(from_pandas(spark, mixed)).groupBy("coalition").avg(*(f"{name}_pred" for name in MODELS))
-    worth = {coalitions[number]: np.array(values) for number, *values in means.collect()}
-    orders = list(permutations(INPUTS))
+def _expected_output(tree: pd.DataFrame, row: pd.Series, known: Collection[str]) -> float:
+    """A tree's output when only some inputs are known: a split on any other averages its branches by their covers."""
+    nodes = {node.node: node for node in tree.itertuples()}
 
-    def worth_of(names) -> np.ndarray:
-        return worth[tuple(name in names for name in INPUTS)]
+    def below(node) -> float:
+        if node.left < 0:
+            return node.value
+        left, right, name = nodes[node.left], nodes[node.right], INPUTS[node.place]
+        if name in known:
+            return below(left if row[name] <= node.threshold else right)
+        return (below(left) * left.cover + below(right) * right.cover) / node.cover
 
-    def gain(name: str, order: tuple) -> np.ndarray:
-        return worth_of(order[: order.index(name) + 1]) - worth_of(order[: order.index(name)])
+    return below(nodes[0])
 
-    return pd.DataFrame([np.mean([gain(name, order) for order in orders], axis=0) for name in INPUTS], INPUTS, MODELS)
+
+def _shapley_by_definition(nodes: pd.DataFrame, row: pd.Series) -> tuple[float, dict[str, float]]:
+    """The worth of the empty coalition, and each input's mean gain over all orders in which inputs can join."""
+    coalitions = [frozenset(names) for size in range(len(INPUTS) + 1) for names in combinations(INPUTS, size)]
+    trees = [tree for _, tree in nodes.groupby("tree")]
+    worth = {known: sum(_expected_output(tree, row, known) for tree in trees) for known in coalitions}
+
+    def gain(name: str, order: tuple) -> float:
+        before = frozenset(order[: order.index(name)])
+        return worth[before | {name}] - worth[before]
+
+    return worth[frozenset()], {name: fmean(gain(name, order) for order in permutations(INPUTS)) for name in INPUTS}
 
 
 def test_contributions_add_up_and_repeat(models, rows):
@@ -62,23 +74,41 @@ def test_contributions_add_up_and_repeat(models, rows):
     scored = to_pandas(models.predict(models.matrix)).set_index("ts")
     assert len(explained) == len(MODELS) * (rows["split"] == "test").sum() * len(INPUTS)
     assert (explained.loc[explained["feature"] == "constant", "contribution"] == 0).all()
+    assert (explained.groupby("model")["base_value"].nunique() == 1).all()
     for (model, ts), own in explained.groupby(["model", "ts"]):
-        predictions = scored[f"{model}_pred"]
-        prediction, base = predictions[ts], predictions[scored["split"] == "train"].mean()
+        prediction = scored.loc[ts, f"{model}_pred"]
         assert own["feature_value"].tolist() == scored.loc[ts, own["feature"]].tolist()
-        (stated,) = own[["base_value", "prediction"]].drop_duplicates().to_numpy().tolist()
-        assert stated == pytest.approx([base, prediction])
-        assert base + own["contribution"].sum() == pytest.approx(prediction, abs=1e-9)
+        assert own["prediction"].tolist() == pytest.approx([prediction] * len(INPUTS))
+        assert own["base_value"].iloc[0] + own["contribution"].sum() == pytest.approx(prediction, abs=1e-9)
     assert_same_rows(shapley_values(models), explained, tolerance=0)
 
 
-def test_estimates_are_close_to_the_exact_shapley_values(spark, models, rows):
-    explained = to_pandas(shapley_values(models, size=3))
+def test_the_base_value_is_the_mean_output_over_the_rows_that_the_trees_were_trained_on(models):
+    base = dict(records(shapley_values(models, size=1).select("model", "base_value").distinct()))
+    train = to_pandas(models.predict(models.matrix.where(IS_TRAIN)))
+    assert base["boosted"] == pytest.approx(train["boosted_pred"].mean())
+    # Each tree of a forest learns from its own draw of the rows, whose mean is its root's prediction.
+    roots = to_pandas(models.nodes().where("model = 'forest' AND node = 0"))
+    assert len(roots) == TREES and base["forest"] == pytest.approx(roots["value"].sum())
+    assert abs(base["forest"] - train["forest_pred"].mean()) < train["real_aqi"].sem()
+
+
+def test_contributions_are_the_shapley_values_by_their_definition(models, rows):
+    explained, nodes = to_pandas(shapley_values(models, size=3)), to_pandas(models.nodes())
     assert explained["ts"].nunique() == 3
-    for ts, own in explained.groupby("ts"):
-        exact = _exact_shapley(spark, models, rows[rows["split"] == "train"], rows.set_index("ts").loc[ts])
-        estimated = own.pivot(index="feature", columns="model", values="contribution").loc[INPUTS, list(MODELS)]
-        np.testing.assert_allclose(estimated, exact, atol=0.08 * rows["real_aqi"].std())
+    for (model, ts), own in explained.groupby(["model", "ts"]):
+        base, exact = _shapley_by_definition(nodes[nodes["model"] == model], rows.set_index("ts").loc[ts])
+        assert own["base_value"].iloc[0] == pytest.approx(base, abs=1e-9)
+        assert dict(zip(own["feature"], own["contribution"])) == pytest.approx(exact, abs=1e-9)
+
+
+def test_without_test_rows_there_is_nothing_to_explain(models):
+    assert shapley_values(replace(models, matrix=models.matrix.where(IS_TRAIN))).isEmpty()
+
+
+def test_a_sample_too_large_to_send_to_every_task_is_refused(models):
+    with pytest.raises(ValueError, match="At most"):
+        shapley_values(models, size=MAX_EXPLAINED_ROWS + 1)
 
 
 def test_shuffling_hurts_by_how_much_an_input_matters(models):
