@@ -14,6 +14,7 @@ from airshed.jobs import cycle, dashboard, exploration, inference, ingest, intak
 from airshed.plans.catalogue import QUERIES
 from airshed.session import build_session
 from airshed.settings import BACKFILL_DAYS
+from airshed.sources.exports import FORMATS
 from airshed.sources.lake import Lake
 from airshed.streaming.matching import WeatherMatch
 from airshed.streaming.payloads import ContinuousIngest, PollutionEntries
@@ -28,6 +29,7 @@ JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
     "replay": (ingest.run_replay, ("first_clock", "last_clock")),
     "catch-up": (ingest.run_catch_up, ()),
     "upsert-readings": (store.run_readings_upsert, ()),
+    "import": (store.run_import, ("source", "file_format", "city")),
     "export": (store.run_export, ("output",)),
     "train": (train.run_training, ("clock",)),
     "train-cities": (train.run_city_training, ()),
@@ -107,6 +109,9 @@ def _parser() -> argparse.ArgumentParser:
         "store": {"help": "folder of the feature store, if not in the warehouse"},
         "registry": {"help": "folder of the model registry, if not in the warehouse"},
         "output": {"help": "folder for the result"},
+        "source": {"required": True, "help": "file or folder of the exported series"},
+        "file_format": {"choices": FORMATS, "default": FORMATS[0], "help": "JSON lines, or CSV with a header"},
+        "city": {"help": "the city of rows that name none"},
         "clock": {"type": _moment, "default": this_hour, "help": "ISO time to run as of; default: the current hour"},
         "first_clock": {"type": _moment, "required": True, "help": "ISO time of the first missed run"},
         "last_clock": {"type": _moment, "default": this_hour, "help": "ISO time of the last missed run"},

@@ -52,7 +52,9 @@ def with_simultaneous_weather(pollution: DataFrame, weather: DataFrame) -> DataF
     return pollution.select(*KEY, *READING_VALUES).join(weather.select(*KEY, *WEATHER), list(KEY))
 
 
-def align_feeds(readings: DataFrame, observations: DataFrame) -> DataFrame:
-    """From the raw feeds to the newest reading of each city and time with its nearest weather."""
-    slices = shared_slices(readings, observations)
-    return with_nearest_weather(newest_readings(readings), newest_observations(observations), slices)
+def align_feeds(readings: DataFrame, observations: DataFrame, slices: Slices | None = None) -> DataFrame:
+    """From the raw feeds to the newest reading of each city and time with its nearest weather, in one shuffle."""
+    left = readings.selectExpr(*KEY, "reading_id AS version", *READING_VALUES)
+    right = observations.selectExpr(*KEY, "obs_id AS version", *WEATHER)
+    slices = slices or shared_slices(readings, observations)
+    return nearest_join(left, right, slices, WEATHER_TOLERANCE, "weather_ts", "version").drop("version")

@@ -36,3 +36,11 @@ def interpolate_quantile(quantile: float, size: int, lower: float, upper: float)
         return lower
     position = quantile * (size - 1)
     return (math.ceil(position) - position) * lower + (position - math.floor(position)) * upper
+
+
+def quantile_sql(ordered: str, quantile: str) -> str:
+    """SQL for ``interpolate_quantile`` over the sorted array ``ordered``."""
+    position = f"({quantile} * (size({ordered}) - 1))"
+    lower, upper = (f"get({ordered}, int({side}{position}))" for side in ("floor", "ceil"))
+    between = f"(ceil{position} - {position}) * {lower} + ({position} - floor{position}) * {upper}"
+    return f"if({lower} = {upper}, {lower}, {between})"

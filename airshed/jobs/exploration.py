@@ -1,35 +1,38 @@
 """The exploration report: a statistical profile of the feature store."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.merge import gather_per_city
 from airshed.operators.slices import Slices
+from airshed.session import side_by_side
 from airshed.sources.lake import Lake
 from airshed.sources.reports import Report
-from airshed.views import profiling, series
+from airshed.views import distributions, profiling, series
 
 
 def run_exploration(lake: Lake, output: str | None = None) -> DataFrame:
     """Publish the report's tables and return an overview with one row per city."""
     store = lake.store.read()
     slices = Slices.plan(store)
+    views = {
+        "describe_columns": partial(profiling.describe, hot=slices.hot),
+        "null_profile": profiling.null_profile,
+        "index_histogram": distributions.histogram,
+        "index_box_by_month": partial(profiling.box_by_month, hot=slices.hot),
+        "index_level_counts": profiling.level_counts,
+        "monthly_index": series.monthly_index,
+        "hourly_profile": profiling.hourly_profile,
+        "smoothed_index": partial(series.smoothed_index, slices=slices),
+        "pollutant_correlations": profiling.pollutant_correlations,
+        "weather_correlations": profiling.weather_correlations,
+        "index_autocorrelation": partial(profiling.autocorrelation, slices=slices),
+    }
+    tables = side_by_side(lake.spark, *(partial(view, store) for view in views.values()))
     report = Report(lake.spark, output or lake.path("exploration"))
-    report.publish(
-        {
-            "describe_columns": profiling.describe(store, slices.hot),
-            "null_profile": profiling.null_profile(store),
-            "index_histogram": profiling.histogram(store, slices.hot),
-            "index_box_by_month": profiling.box_by_month(store, slices.hot),
-            "index_level_counts": profiling.level_counts(store),
-            "monthly_index": series.monthly_index(store),
-            "hourly_profile": profiling.hourly_profile(store),
-            "smoothed_index": series.smoothed_index(store, slices),
-            "pollutant_correlations": profiling.pollutant_correlations(store),
-            "weather_correlations": profiling.weather_correlations(store),
-            "index_autocorrelation": profiling.autocorrelation(store, slices),
-        }
-    )
+    report.publish(dict(zip(views, tables)))
     return overview(report)
 
 

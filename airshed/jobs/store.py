@@ -1,17 +1,23 @@
-"""Jobs on the feature store itself: merging raw readings into it and exporting it."""
+"""Jobs on the feature store itself: merging raw readings into it, importing series and exporting them."""
+
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.columns import KEY, STORED
+from airshed.columns import KEY, MEASURES, STORED
 from airshed.features.feeds import newest_readings
+from airshed.operators.dedupe import keep_first
 from airshed.operators.merge import change_counts, merge
 from airshed.operators.numbering import number_series
 from airshed.operators.slices import Slices
-from airshed.session import small_frame
+from airshed.session import materialize, small_frame
+from airshed.sources.exports import read_export
 from airshed.sources.lake import Lake
 from airshed.sources.tables import Table, Write
 
+log = logging.getLogger(__name__)
+
 
 def run_readings_upsert(lake: Lake) -> Write:
     """Merge the newest landed readings into the store. The index and the weather stay as stored."""
@@ -23,6 +29,21 @@ def preview_readings_upsert(store: DataFrame, readings: DataFrame) -> DataFrame:
     return merge(store, newest_readings(readings).drop("reading_id"), KEY).groupBy("city").agg(*change_counts())
 
 
+def run_import(lake: Lake, source: str, file_format: str = "json", city: str | None = None) -> Write:
+    """Merge series that another system has exported as JSON lines or CSV into the store.
+
+    Rows without a city or a readable time are counted in a warning and left out. Should a city and time come twice,
+    the row with more values wins. Derived columns are not taken over, since every job derives its own.
+    """
+    rows = materialize(read_export(lake.spark, source, file_format, city))
+    keyless = rows.where("city IS NULL OR ts IS NULL").count()
+    if keyless:
+        log.warning("%d rows of %s have no city or no readable time", keyless, source)
+    measures = ", ".join(MEASURES)
+    fullest = f"size(array_compact(array({measures}))) DESC, {measures}"
+    return lake.store.upsert(keep_first(rows.na.drop(subset=list(KEY)), KEY, fullest))
+
+
 def run_export(lake: Lake, output: str | None = None) -> DataFrame:
     """Export the store as one numbered series per city, replacing an earlier export, and return it as read back."""
     export = SeriesExport(lake.spark, output or lake.path("city_series"))

@@ -19,7 +19,7 @@ HOT_ROWS_SETTING = "spark.airshed.hotCityRows"
 # Without it, a city is hot above one core's share of the rows, held within these bounds.
 MIN_HOT_ROWS = 25_000
 MAX_HOT_ROWS = 1_000_000
-# A piece holds at least this share of all rows, which bounds everything that is collected or broadcast here.
+# Hot rows are cut into about this many pieces at most, which bounds everything that is collected or broadcast here.
 MAX_PIECES = 20_000
 MIN_PIECE_ROWS = 100
 
@@ -57,15 +57,14 @@ class HotCities:
         spark = rows.sparkSession
         fixed = int(spark.conf.get(HOT_ROWS_SETTING, "0"))
         sizes = rows.groupBy("city").agg(*span_aggregates()).where(f"size > {fixed or MIN_HOT_ROWS}")
-        # A city beyond the largest MAX_PIECES holds less than one piece's share of the rows and is never hot.
+        # A city beyond the largest MAX_PIECES is no larger than one piece, so there is nothing to cut.
         large = [Span(*row) for row in sizes.orderBy(F.desc("size")).take(MAX_PIECES)]
         if not large:
             return cls()
-        total = rows.count()
-        core_share = total // spark.sparkContext.defaultParallelism
+        core_share = rows.count() // spark.sparkContext.defaultParallelism
         hot_rows = fixed or min(max(core_share, MIN_HOT_ROWS), MAX_HOT_ROWS)
-        piece_rows = max(hot_rows // 8, math.ceil(total / MAX_PIECES), MIN_PIECE_ROWS)
-        return cls(tuple(span for span in large if span.size > max(hot_rows, piece_rows)), piece_rows)
+        hot = tuple(span for span in large if span.size > hot_rows)
+        return cls(hot, max(hot_rows // 8, math.ceil(sum(span.size for span in hot) / MAX_PIECES), MIN_PIECE_ROWS))
 
     def __bool__(self) -> bool:
         return bool(self.spans)

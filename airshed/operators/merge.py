@@ -16,21 +16,21 @@ def merge(stored: DataFrame, batch: DataFrame, key: Sequence[str], keep_stored_i
     Columns that only the batch has are added. ``keep_stored_if`` is a SQL condition on ``stored.*`` and
     ``batch.*`` under which a stored row stays as it is, for instance because it is the newer version.
     """
-    stored = stored.unionByName(batch.limit(0), allowMissingColumns=True)
-    supplied = [name for name in batch.columns if name not in key]
-    others = [name for name in stored.columns if name not in supplied]
-    # Packed into structs, wide rows stay within the field limit of whole-stage code generation.
-    packed = f"struct({', '.join(supplied)})"
+    supplied = {name: kind for name, kind in batch.dtypes if name not in key}
+    present = stored.columns
+    as_stored = (name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in supplied.items())
     change = f"""CASE WHEN batch IS NULL THEN 'untouched'
-                      WHEN stored IS NULL THEN 'inserted'
+                      WHEN _is_stored IS NULL THEN 'inserted'
                       WHEN ({keep_stored_if}) OR stored = batch THEN 'unchanged'
                       ELSE 'updated' END"""
+    columns = (f"merged.{name}" if name in supplied else name for name in dict.fromkeys([*present, *supplied]))
     return (
-        stored.selectExpr(*others, f"{packed} AS stored")
-        .join(batch.selectExpr(*key, f"{packed} AS batch"), list(key), "full")
+        stored.selectExpr("*", "true AS _is_stored")
+        .join(batch.selectExpr(*key, f"struct({', '.join(supplied)}) AS batch"), list(key), "full")
+        .selectExpr("*", f"struct({', '.join(as_stored)}) AS stored")
         .selectExpr("*", f"{change} AS {CHANGE}")
         .selectExpr("*", f"if({CHANGE} IN ('inserted', 'updated'), batch, stored) AS merged")
-        .selectExpr(*(f"merged.{name}" if name in supplied else name for name in stored.columns), CHANGE)
+        .selectExpr(*columns, CHANGE)
     )
 
 

@@ -6,20 +6,27 @@ about equal row counts, and each slice borrows from its neighbours the rows that
 come from exact counts, so results are exactly those of an uncut series, however dense or bursty it is.
 """
 
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airshed.columns import KEY
+from airshed.operators.dedupe import keep_highest
 from airshed.operators.hot_cities import HotCities, Span, span_aggregates
 from airshed.session import small_frame
 
-SLICE = "_slice"
+SLICE, _OWNED = "_slice", "_owned"
 # Slices are assembled from counted spans. A slice borrows whole spans, so more of them mean less overlap.
 SPANS_PER_SLICE = 16
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def over_series(start: str | None = None, end: str = "CURRENT ROW", order: str = "ts") -> str:
     """The ``OVER`` clause for sliced rows, optionally with a row frame such as ``("3 PRECEDING")``."""
@@ -30,6 +37,25 @@ def over_series(start: str | None = None, end: str = "CURRENT ROW", order: str =
 OVER_WHOLE_SLICE = over_series("UNBOUNDED PRECEDING", "UNBOUNDED FOLLOWING")
 
 
+def drop_superseded(sliced: DataFrame, version: str, by: Sequence[str] = ()) -> DataFrame:
+    """Keep one row per time and ``by`` values: that of the highest ``version``. Later windows reuse the sort."""
+    key = ["ts", *by]
+    window = over_series(order=", ".join([*key, version]))
+    next_is_same = " AND ".join(f"lead({name}) {window} <=> {name}" for name in key)
+    return sliced.selectExpr("*", f"{next_is_same} AS _superseded").where("NOT _superseded").drop("_superseded")
+
+
+class _Reach(NamedTuple):
+    """A slice reads its city's times from ``first`` to ``last``, and owns those from ``own_first`` to ``own_last``."""
+
+    city: str
+    first: int
+    last: int
+    number: int
+    own_first: int
+    own_last: int
+
+
 @dataclass(frozen=True)
 class Slices:
     """How the hot cities of a set of rows are cut: per city, its slices in time order, each a run of spans."""
@@ -47,27 +73,48 @@ class Slices:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE`` to the planned rows, or to some of them, unless they carry it already."""
-        return rows if SLICE in rows.columns else self.apply(rows, lambda sliced: sliced)
+        return rows if SLICE in rows.columns else _spread(rows, self._reaches()).drop(_OWNED)
 
-    def apply(
-        self, rows: DataFrame, windowed: Callable[[DataFrame], DataFrame], before: int = 0, after: int = 0
-    ) -> DataFrame:
+    def assign_with_neighbours(self, rows: DataFrame) -> DataFrame:
+        """Like ``assign``, but each slice also gets copies of the nearest of ``rows`` before and after it."""
+        if not self.cuts:
+            return self.assign(rows)
+        ends = defaultdict(list)
+        per_slice = self.assign(rows).where(f"{SLICE} > 0").groupBy("city", SLICE).agg(*span_aggregates())
+        for city, first, last, _ in sorted(per_slice.drop(SLICE).collect()):
+            ends[city] += first, last
+
+        def widened(reach: _Reach) -> _Reach:
+            times = ends[reach.city]
+            earlier, later = bisect_left(times, reach.first) - 1, bisect_right(times, reach.last)
+            return reach._replace(
+                first=times[earlier] if earlier >= 0 else reach.first,
+                last=times[later] if later < len(times) else reach.last,
+            )
+
+        return _spread(rows, map(widened, self._reaches())).drop(_OWNED)
+
+    def apply(self, rows: DataFrame, windowed: Step, before: int = 0, after: int = 0) -> DataFrame:
         """Run ``windowed``, whose ``over_series`` windows reach ``before`` rows back and ``after`` rows ahead.
 
-        ``windowed`` may add and replace columns but must keep those it does not know. The result carries
-        ``SLICE``, so further windows reuse the same shuffle and sort.
+        ``rows`` are the planned ones and hold each city and time once. ``windowed`` may add and replace columns but
+        must keep those it does not know. The result carries ``SLICE``, so further windows reuse the shuffle and sort.
         """
-        if not self.cuts:
-            return windowed(rows.withColumn(SLICE, F.lit(0)))
-        if max(before, after) > self.hot.piece_rows:
-            raise ValueError(f"A window may reach at most {self.hot.piece_rows} rows, the length of a slice.")
-        ranges = list(self._ranges(before, after))
-        spread = _join_time_ranges(rows, ranges, f"{SLICE} int, _own_first long, _own_last long", "left")
-        return (
-            windowed(spread.withColumn(SLICE, F.expr(f"coalesce({SLICE}, 0)")))
-            .where(f"{SLICE} = 0 OR unix_micros(ts) BETWEEN _own_first AND _own_last")
-            .drop("_own_first", "_own_last")
-        )
+        return windowed(_spread(rows, self._reaches(before, after))).where(_OWNED).drop(_OWNED)
+
+    def apply_to_newest(self, feed: DataFrame, version: str, windowed: Step, before: int, after: int) -> DataFrame:
+        """``apply`` for planned rows that repeat times, of which the highest ``version`` counts.
+
+        The repeats are dropped within the slices, which saves a shuffle of the whole feed. It suits short reaches
+        only, since slices must borrow more when the counts cannot tell how many times are distinct.
+        """
+        spread = _spread(self.uncrowded(feed, version), self._reaches(before, after, repeats=True))
+        return windowed(drop_superseded(spread, version)).where(_OWNED).drop(_OWNED)
+
+    def uncrowded(self, feed: DataFrame, version: str) -> DataFrame:
+        """The feed, with its repeats reduced beforehand if one time has so many that no cut could spread them."""
+        spans = (span for runs in self.cuts.values() for span in chain(*runs))
+        return keep_highest(feed, KEY, version) if any(_is_crowded(span, self.hot) for span in spans) else feed
 
     def join_summaries(self, rows: DataFrame, per_slice: Sequence[str], across: Sequence[str]) -> DataFrame:
         """Tell the rows of hot cities about their city's other slices. Other rows get nulls.
@@ -83,13 +130,20 @@ class Slices:
         )
         return rows.join(F.broadcast(summaries), ["city", SLICE], "left")
 
-    def _ranges(self, before: int, after: int) -> Iterator[tuple]:
-        """Per slice: city, the time range that it reads, its number, and the time range that it owns."""
+    def _reaches(self, before: int = 0, after: int = 0, repeats: bool = False) -> Iterator[_Reach]:
         for city, runs in self.cuts.items():
-            neighbours = zip([[], *runs], runs, [*runs[1:], []])
-            for number, (earlier, own, later) in enumerate(neighbours, start=1):
-                read = sorted([*_leading(earlier[::-1], before), *own, *_leading(later, after)])
-                yield city, read[0].first, read[-1].last, number, own[0].first, own[-1].last
+            # The ends of all spans, numbered so that the distinct times between two ends are never overstated.
+            times, places = [], []
+            for span in chain(*runs):
+                start = places[-1] + 1 if places else 0
+                times += span.first, span.last
+                places += start, start + (int(span.first < span.last) if repeats else span.size - 1)
+            place_of = dict(zip(times, places))
+            for number, run in enumerate(runs, start=1):
+                first, last = run[0].first, run[-1].last
+                earlier = max(bisect_right(places, place_of[first] - before) - 1, 0)
+                later = min(bisect_left(places, place_of[last] + after), len(places) - 1)
+                yield _Reach(city, times[earlier], times[later], number, first, last)
 
 
 # For rows of which every city is known to have few.
@@ -102,6 +156,10 @@ def over_slices(start: str, end: str, descending: bool = False) -> str:
     return f"OVER (PARTITION BY city ORDER BY {SLICE} {direction} ROWS BETWEEN {start} AND {end})"
 
 
+def _is_crowded(span: Span, hot: HotCities) -> bool:
+    return span.size > hot.piece_rows // 2
+
+
 def _short_spans(rows: DataFrame, hot: HotCities) -> Iterator[Span]:
     """Count hot cities in stretches of equal duration, and look closer wherever one holds too many rows."""
     wanted = hot.piece_rows // SPANS_PER_SLICE
@@ -120,7 +178,7 @@ def _short_spans(rows: DataFrame, hot: HotCities) -> Iterator[Span]:
         )
         crowded = []
         for span in map(Span._make, counted.collect()):
-            if span.size > hot.piece_rows // 2 and span.first < span.last:
+            if _is_crowded(span, hot) and span.first < span.last:
                 crowded.append(span)
             else:
                 yield span
@@ -139,9 +197,15 @@ def _runs(spans: Iterable[Span], size: int) -> Iterator[list[Span]]:
         yield run
 
 
-def _leading(spans: Iterable[Span], size: int) -> list[Span]:
-    """As few of the first spans as hold ``size`` rows, or all of them."""
-    return next(_runs(spans, size), []) if size else []
+def _spread(rows: DataFrame, reaches: Iterable[_Reach]) -> DataFrame:
+    """Each row once for every slice that reads it, with ``SLICE`` and whether that slice owns it."""
+    reaches = list(reaches)
+    if not reaches:
+        return rows.withColumns({SLICE: F.lit(0), _OWNED: F.lit(True)})
+    joined = _join_time_ranges(rows, reaches, "_number int, _own_first long, _own_last long", "left")
+    owned = F.expr("_number IS NULL OR unix_micros(ts) BETWEEN _own_first AND _own_last")
+    sliced = joined.withColumns({SLICE: F.expr("coalesce(_number, 0)"), _OWNED: owned})
+    return sliced.drop("_number", "_own_first", "_own_last")
 
 
 def _join_time_ranges(rows: DataFrame, ranges: Sequence[tuple], details: str, how: str) -> DataFrame:

@@ -9,7 +9,7 @@ from airshed.operators.hot_cities import HotCities
 from airshed.operators.slices import Slices
 from airshed.sources.lake import Lake
 from airshed.sources.landing import read_landed, read_store
-from airshed.views import profiling, series
+from airshed.views import distributions, profiling, series
 
 
 def _store_and_hot_cities(spark: SparkSession, data_dir: str) -> tuple[DataFrame, HotCities]:
@@ -34,7 +34,17 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of each city's index in 50 equal bins."""
-    return profiling.histogram(*_store_and_hot_cities(spark, data_dir))
+    return distributions.histogram(read_store(spark, data_dir))
+
+
+def index_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distribution of each city's index as a smooth curve of 200 points, to lay over its histogram."""
+    return distributions.density(read_store(spark, data_dir))
+
+
+def index_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's index along every pollutant and weather measure in 20 bins: a scatter plot of any number of rows."""
+    return distributions.response(read_store(spark, data_dir))
 
 
 def index_box_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +117,7 @@ def feature_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_outlier_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 99th-percentile caps from sketches, within a thousandth in rank, and the values above them."""
-    return profiling.approximate_caps(*_store_and_hot_cities(spark, data_dir))
+    return profiling.approximate_caps(read_store(spark, data_dir))
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:

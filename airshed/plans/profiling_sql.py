@@ -41,17 +41,51 @@ NULL_PROFILE = f"""
         row_number() OVER (PARTITION BY city ORDER BY n_null DESC, column_name)::INT AS rank
     FROM ({_CELLS}) GROUP BY 1, 2"""
 
-INDEX_HISTOGRAM = f"""
-    WITH ranges AS (
-        SELECT city, if(min(real_aqi) = max(real_aqi), 0.5, 0)::DOUBLE AS pad,
-            min(real_aqi) - pad AS lo, max(real_aqi) + pad AS hi
-        FROM {_VALUES} GROUP BY city),
-    binned AS (
-        SELECT city, real_aqi, if(real_aqi = hi, 49, floor(50 * (real_aqi - lo) / (hi - lo)))::INT AS bin
-        FROM {_VALUES} JOIN ranges USING (city))
-    SELECT city, bin, lo + bin * (hi - lo) / 50 AS bin_low, lo + (bin + 1) * (hi - lo) / 50 AS bin_high,
-        count(real_aqi) AS n_values
-    FROM (SELECT *, unnest(range(50))::INT AS bin FROM ranges) LEFT JOIN binned USING (city, bin) GROUP BY ALL"""
+
+def _histogram(bins: int) -> str:
+    return f"""
+        WITH ranges AS (
+            SELECT city, if(min(real_aqi) = max(real_aqi), 0.5, 0)::DOUBLE AS pad,
+                min(real_aqi) - pad AS lo, max(real_aqi) + pad AS hi
+            FROM {_VALUES} GROUP BY city),
+        binned AS (
+            SELECT city, real_aqi, if(real_aqi = hi, {bins - 1}, floor({bins} * (real_aqi - lo) / (hi - lo)))::INT bin
+            FROM {_VALUES} JOIN ranges USING (city))
+        SELECT city, bin, lo + bin * (hi - lo) / {bins} AS bin_low, lo + (bin + 1) * (hi - lo) / {bins} AS bin_high,
+            count(real_aqi) AS n_values
+        FROM (SELECT *, unnest(range({bins}))::INT AS bin FROM ranges) LEFT JOIN binned USING (city, bin)
+        GROUP BY ALL"""
+
+
+INDEX_HISTOGRAM = _histogram(50)
+
+INDEX_DENSITY = f"""
+    WITH bins AS ({_histogram(200)}),
+    widths AS (
+        SELECT city, count(*) AS n, stddev_samp(real_aqi) / n ** 0.2 AS h, (max(real_aqi) - min(real_aqi)) / 200 AS step
+        FROM {_VALUES} GROUP BY city HAVING step > 0),
+    kernel AS (
+        SELECT city, apart, exp(-((apart * step / h) ** 2) / 2) AS height,
+            height / sum(height) OVER (PARTITION BY city) / step / n AS weight
+        FROM (SELECT *, unnest(range(-199, 200)) AS apart FROM widths))
+    SELECT city, point, (bin_low + bin_high) / 2 AS real_aqi, density
+    FROM (SELECT city, (bin + apart)::INT AS point, sum(n_values * weight) AS density
+          FROM bins JOIN kernel USING (city) GROUP BY ALL)
+    JOIN (SELECT *, bin AS point FROM bins) USING (city, point)"""
+
+_MEASURE_AND_INDEX = each(
+    f"SELECT city, '{{0}}' AS measure, {{0}} AS x, real_aqi FROM {STORE} WHERE x IS NOT NULL AND real_aqi IS NOT NULL",
+    (*POLLUTANTS, *WEATHER),
+    " UNION ALL ",
+)
+INDEX_RESPONSE = f"""
+    WITH ranged AS (
+        SELECT *, if(min(x) OVER own = max(x) OVER own, 0.5, 0)::DOUBLE AS pad,
+            min(x) OVER own - pad AS lo, max(x) OVER own + pad AS hi
+        FROM ({_MEASURE_AND_INDEX}) WINDOW own AS (PARTITION BY city, measure))
+    SELECT city, measure, bin, lo + bin * (hi - lo) / 20 AS bin_low, lo + (bin + 1) * (hi - lo) / 20 AS bin_high,
+        count(*) AS n_rows, {each("{0}(real_aqi) AS {0}_aqi", ("avg", "min", "max"))}
+    FROM (SELECT *, if(x = hi, 19, floor(20 * (x - lo) / (hi - lo)))::INT AS bin FROM ranged) GROUP BY ALL"""
 
 INDEX_BOX_BY_MONTH = f"""
     SELECT city, month, count(*) AS n_values, q1, median, q3,

@@ -25,6 +25,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Parquet keeps no statistics for the default type, so time filters could skip nothing.
+            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # One ingest run needs more generated classes than the default holds; each run would compile them anew.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )
@@ -58,6 +62,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out a scan whose rows are costly to process, if it has too few files for that. A large one is not moved."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A DataFrame of a few rows at hand. It goes through Arrow, so reading it starts no Python worker."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,10 +19,21 @@ from pyspark.sql import functions as F
 from airshed.errors import AirshedError
 from airshed.functions.utc import MICROS_PER_DAY, epoch_micros, instant
 from airshed.operators.merge import CHANGE, change_counts, merge
-from airshed.session import materialize, small_frame
+from airshed.session import materialize, side_by_side, small_frame
 from airshed.sources.files import Folder, Journal
 
 PARTITION = "part"
+MAX_FOLDERS_PER_PARTITION = 24
+# Up to this many partitions, every task may write its own file to each without the files getting small.
+_FEW_PARTITIONS = 2
+
+
+class _Files(NamedTuple):
+    """A folder that was written inside a table's own, the partitions in it and the types of its columns."""
+
+    name: str
+    partitions: list[str]
+    columns: dict[str, str]
 
 
 class Table:
@@ -54,14 +66,15 @@ class Table:
     def replace(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
         """Put ``rows`` in the place of the whole table, sorted by ``order`` within each file."""
         version, state = self._journal.latest()
-        self._commit(rows, version, {"notes": state.get("notes", {})}, order=order)
+        self._commit([self._write(rows, order)], version, {"notes": state.get("notes", {})})
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without rewriting any. Columns that the table lacks are added."""
+        """Add rows, and any columns that the table lacks. A partition of many additions is then joined into one."""
         version, state = self._journal.latest()
         if not state and self.seed is not None:
             rows = self.seed.unionByName(rows, allowMissingColumns=True)
-        self._commit(rows, version, state)
+        self._commit([self._write(rows)], version, state)
+        self._compact()
 
     def superseded_folders(self) -> list[str]:
         """Folders that earlier versions used and the current one does not."""
@@ -69,6 +82,12 @@ class Table:
         earlier = {folder for number in range(1, version) for folder in self._folders(self._journal.entry(number))}
         return sorted(earlier - set(self._folders(state)))
 
+    def _compact(self) -> None:
+        version, state = self._journal.latest()
+        scattered = [int(number) for number, at in state["partitions"].items() if len(at) > MAX_FOLDERS_PER_PARTITION]
+        if scattered:
+            self._commit([self._write(self._rows(state, scattered))], version, _without(state, scattered))
+
     def _folders(self, state: dict, partitions: Collection[int] | None = None) -> list[str]:
         return [
             os.path.join(self.path, write, f"{PARTITION}={number}")
@@ -91,39 +110,39 @@ class Table:
             return self.partition.between(partitions.start, partitions.stop - 1)
         return self.partition.isin(list(partitions))
 
+    def _write(self, rows: DataFrame, order: Sequence[str] = (), rebalance: bool = True) -> _Files:
+        """Write ``rows`` to a new folder, which no reader sees until it is committed."""
+        name = uuid.uuid4().hex
+        folder = os.path.join(self.path, name)
+        placed = rows.withColumn(PARTITION, self.partition)
+        if rebalance:
+            # This merges small partitions into few files and spreads a large one over many tasks.
+            placed = placed.hint("rebalance", PARTITION)
+        placed.sortWithinPartitions(PARTITION, *order).write.partitionBy(PARTITION).parquet(folder)
+        entries = (entry.partition("=") for entry in Folder(self.spark, folder).names())
+        partitions = [number for column, _, number in entries if column == PARTITION]
+        return _Files(name, partitions, {column: kind for column, kind in rows.dtypes if not column.startswith("_")})
+
     def _commit(
-        self,
-        rows: DataFrame,
-        version: int,
-        kept: dict,
-        order: Sequence[str] = (),
-        notes: Mapping[str, object] | None = None,
-    ) -> str:
-        """Write ``rows`` and put them in force together with the state ``kept``. Returns the new folder."""
-        write = f"{version + 1:08d}-{uuid.uuid4().hex[:12]}"
-        folder = os.path.join(self.path, write)
-        # Rebalancing merges small partitions into few files and spreads a large one over many tasks.
-        sized = rows.withColumn(PARTITION, self.partition).hint("rebalance", PARTITION)
-        sized.sortWithinPartitions(PARTITION, *order).write.partitionBy(PARTITION).parquet(folder)
-
-        partitions = dict(kept.get("partitions", {}))
-        for name in Folder(self.spark, folder).names():
-            if name.startswith(f"{PARTITION}="):
-                number = name.removeprefix(f"{PARTITION}=")
-                partitions[number] = [*partitions.get(number, []), write]
-        columns = {name: kind for name, kind in rows.dtypes if not name.startswith("_")}
-        state = {
-            "columns": kept.get("columns", {}) | columns,
-            "partitions": partitions,
-            "notes": {**kept.get("notes", {}), **self._standing_notes(), **(notes or {})},
-        }
-        self._journal.add(state, after=version)
-        return folder
+        self, written: Sequence[_Files], version: int, kept: dict, notes: Mapping[str, object] | None = None
+    ) -> None:
+        """Put ``written`` in force together with the state ``kept``, unless the table has left ``version``."""
+        columns, partitions = dict(kept.get("columns", {})), dict(kept.get("partitions", {}))
+        for files in written:
+            columns |= files.columns
+            partitions |= {number: [*partitions.get(number, []), files.name] for number in files.partitions}
+        notes = {**kept.get("notes", {}), **self._standing_notes(), **(notes or {})}
+        self._journal.add({"columns": columns, "partitions": partitions, "notes": notes}, after=version)
 
     def _standing_notes(self) -> dict:
         return {}
 
 
+def _without(state: dict, partitions: Collection[int]) -> dict:
+    others = {number: at for number, at in state.get("partitions", {}).items() if int(number) not in partitions}
+    return state | {"partitions": others}
+
+
 class Extent(NamedTuple):
     """A batch's rows in one period: their earliest and latest time in epoch microseconds, and their number."""
 
@@ -216,13 +235,15 @@ class KeyedTable(Table):
         touched = {extent.period for extent in extents}
         version, state = self._journal.latest()
         merged = merge(self._rows(state, touched), batch, self.key, keep_stored_if)
+        writes = [partial(self._write, merged, rebalance=len(touched) > _FEW_PARTITIONS)]
         if not state:
-            merged = merged.unionByName(self.seed.where(~self._within(touched)), allowMissingColumns=True)
-        others = {number: at for number, at in state.get("partitions", {}).items() if int(number) not in touched}
-        return Write(batch, extents, self._commit(merged, version, state | {"partitions": others}, self.key, notes))
+            writes.append(partial(self._write, self.seed.where(~self._within(touched))))
+        written = side_by_side(self.spark, *writes)
+        self._commit(written, version, _without(state, touched), notes)
+        return Write(batch, extents, os.path.join(self.path, written[0].name))
 
     def insert_new(self, batch: DataFrame) -> Write:
-        """Append those rows of a batch whose keys are not stored yet. No stored file is rewritten."""
+        """Append those rows of a batch whose keys are not stored yet."""
         if not self.exists():
             return self._create(batch)
         batch = materialize(batch)
@@ -233,9 +254,10 @@ class KeyedTable(Table):
 
     def _create(self, batch: DataFrame, notes: Mapping[str, object] | None = None) -> Write:
         """The first batch is the table, so it needs neither a checkpoint nor a merge."""
-        folder = self._commit(batch.withColumn(CHANGE, F.lit("inserted")), 0, {}, self.key, notes)
+        written = self._write(batch.withColumn(CHANGE, F.lit("inserted")))
+        self._commit([written], 0, {}, notes)
         rows = self.read()
-        return Write(rows, self.extents(rows), folder)
+        return Write(rows, self.extents(rows), os.path.join(self.path, written.name))
 
     def _periods(self, first: int, last: int) -> range:
         length = self.period_days * MICROS_PER_DAY

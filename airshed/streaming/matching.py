@@ -11,7 +11,8 @@ from airshed.features.feeds import (
     with_nearest_weather,
 )
 from airshed.functions.utc import MICROS_PER_DAY, micros
-from airshed.session import materialize, side_by_side
+from airshed.operators.lookup import CityLookup
+from airshed.session import side_by_side
 from airshed.sources.tables import KeyedTable, Write
 from airshed.streaming.readings import STORED_READING_IS_NEWER
 from airshed.streaming.runner import StreamJob
@@ -28,8 +29,8 @@ def rematch(pollution: KeyedTable, weather: KeyedTable, new_pollution: Write, ne
         write.rows.selectExpr("city", "unix_micros(ts) AS _from", "unix_micros(ts) AS _to")
         for write in (new_pollution, new_weather)
     )
-    changed = materialize(_per_day(new_rows.union(_widened(new_observations))))
-    affected, in_reach = _inside(candidates, changed), _inside(observed, _per_day(_widened(changed)))
+    changed = _per_day(new_rows.union(_widened(new_observations)))
+    affected, in_reach = _inside(candidates, changed), _inside(observed, _per_day(_widened(changed.values)))
     return with_nearest_weather(affected, in_reach, shared_slices(candidates, observed))
 
 
@@ -38,16 +39,16 @@ def _widened(ranges: DataFrame) -> DataFrame:
     return ranges.selectExpr("city", f"_from - {margin} AS _from", f"_to + {margin} AS _to")
 
 
-def _per_day(ranges: DataFrame) -> DataFrame:
+def _per_day(ranges: DataFrame) -> CityLookup:
     """One range per city and day that covers all ranges overlapping that day."""
     days = F.expr(f"explode(sequence(_from div {MICROS_PER_DAY}, _to div {MICROS_PER_DAY}))")
     by_day = ranges.withColumn("_day", days).groupBy("city", "_day")
-    return by_day.agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"))
+    return CityLookup.of(by_day.agg(F.min("_from").alias("_from"), F.max("_to").alias("_to")), by=["_day"])
 
 
-def _inside(rows: DataFrame, day_ranges: DataFrame) -> DataFrame:
-    matches = f"city = _city AND unix_micros(ts) div {MICROS_PER_DAY} = _day AND unix_micros(ts) BETWEEN _from AND _to"
-    return rows.join(day_ranges.withColumnRenamed("city", "_city"), F.expr(matches), "left_semi")
+def _inside(rows: DataFrame, day_ranges: CityLookup) -> DataFrame:
+    dated = rows.withColumn("_day", F.expr(f"unix_micros(ts) div {MICROS_PER_DAY}"))
+    return day_ranges.attach(dated).where("unix_micros(ts) BETWEEN _from AND _to")
 
 
 class WeatherMatch(StreamJob):

@@ -15,10 +15,14 @@ from airshed.views.series import mean_index
 STORED_READING_IS_NEWER = "stored.reading_id > batch.reading_id"
 
 
-def rows_in_touched_buckets(table: KeyedTable, write: Write, bucket: Column) -> DataFrame:
-    """All of a table's rows that share a city and time bucket with a written row, with ``ts`` set to the bucket."""
+def recompute_buckets(table: KeyedTable, write: Write, bucket: Column, *aggregates: Column) -> DataFrame:
+    """Aggregate all of a table's rows in each city and time bucket that a write touched; ``ts`` is the bucket.
+
+    Rows are reduced before they are joined, so a crowded bucket never meets in one task.
+    """
     touched = write.rows.select("city", bucket.alias("ts")).distinct()
-    return table.near(write.extents).withColumn("ts", bucket).join(touched, list(KEY), "left_semi")
+    buckets = table.near(write.extents).groupBy("city", bucket.alias("ts")).agg(*aggregates)
+    return buckets.join(touched, list(KEY), "left_semi")
 
 
 class FirstReadings(StreamJob):
@@ -61,9 +65,8 @@ class HourlyMeans(StreamJob):
     def apply(self, readings: DataFrame) -> None:
         seen = self.state("readings", "reading_id")
         write = seen.insert_new(without_invalid(readings.select("reading_id", *KEY, *POLLUTANTS)).distinct())
-        hours = rows_in_touched_buckets(seen, write, hour_start()).groupBy(*KEY)
         means = (F.expr(f"avg({name}) AS {name}") for name in POLLUTANTS)
-        self.table.upsert(hours.agg(F.expr("count(*) AS n_readings"), *means))
+        self.table.upsert(recompute_buckets(seen, write, hour_start(), F.expr("count(*) AS n_readings"), *means))
 
     def result(self) -> DataFrame:
         return self.table.read().withColumnRenamed("ts", "hour_start")
@@ -79,7 +82,7 @@ class DailyIndex(StreamJob):
         indices = self.state("indices")
         indexed = self.lake.scale.with_index(newest_readings(readings)).select(*KEY, "reading_id", "real_aqi")
         write = indices.upsert(indexed, keep_stored_if=STORED_READING_IS_NEWER)
-        self.table.upsert(rows_in_touched_buckets(indices, write, day_start()).groupBy(*KEY).agg(*mean_index()))
+        self.table.upsert(recompute_buckets(indices, write, day_start(), *mean_index()))
 
     def result(self) -> DataFrame:
         return self.table.read().select("city", utc_date().alias("day"), "avg_aqi", "n_values")

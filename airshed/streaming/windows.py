@@ -1,6 +1,7 @@
 """Lag and rolling features on the live feed."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from airshed.columns import KEY, LAG_OFFSETS, LAGS, ROLLING, ROLLING_LENGTHS
 from airshed.features.cleaning import without_invalid
@@ -8,9 +9,9 @@ from airshed.features.derived import derive
 from airshed.features.feeds import newest_readings
 from airshed.functions.utc import day_start
 from airshed.operators.hot_cities import HotCities
+from airshed.operators.lookup import CityLookup
 from airshed.operators.slices import Slices
-from airshed.session import materialize
-from airshed.streaming.readings import STORED_READING_IS_NEWER, rows_in_touched_buckets
+from airshed.streaming.readings import STORED_READING_IS_NEWER, recompute_buckets
 from airshed.streaming.runner import StreamJob
 
 REACH = max(*LAG_OFFSETS, *ROLLING_LENGTHS)
@@ -31,11 +32,11 @@ class WindowFeatures(StreamJob):
         indexed = without_invalid(self.lake.scale.with_index(newest_readings(readings)))
         values = indexed.select(*KEY, "reading_id", "pm2_5", "real_aqi")
         write = series.upsert(values, keep_stored_if=STORED_READING_IS_NEWER)
-        touched = day_sizes.upsert(rows_in_touched_buckets(series, write, day_start()).groupBy(*KEY).count()).rows
+        touched = day_sizes.upsert(recompute_buckets(series, write, day_start(), F.expr("count(*) AS count"))).rows
 
-        days = materialize(_days_in_reach(day_sizes.read(), touched))
-        nearby = series.near(series.extents(days))
-        rows = nearby.withColumn("day", day_start()).join(days.withColumnRenamed("ts", "day"), ["city", "day"])
+        days = CityLookup.of(_days_in_reach(day_sizes.read(), touched), by=["day"])
+        nearby = series.near(series.extents(days.values.selectExpr("day AS ts")))
+        rows = days.attach(nearby.withColumn("day", day_start()))
         features = derive(rows, (*LAGS, *ROLLING), Slices.plan(rows, HotCities.find(nearby)))
         self.table.upsert(features.where("repair").selectExpr(*KEY, "pm2_5", "real_aqi", *LAGS, *ROLLING))
 
@@ -53,5 +54,5 @@ def _days_in_reach(day_sizes: DataFrame, touched: DataFrame) -> DataFrame:
             f"stop > min(CASE WHEN touched THEN start END) {backward} - {REACH} AS feeds_repair",
         )
         .where("repair OR feeds_repair")
-        .select(*KEY, "repair")
+        .selectExpr("city", "ts AS day", "repair")
     )

@@ -17,11 +17,11 @@ from airshed.functions.levels import level_text
 from airshed.functions.utc import calendar_field
 from airshed.operators.correlation import city_correlations
 from airshed.operators.hot_cities import HotCities
+from airshed.operators.lookup import CityLookup
 from airshed.operators.quantiles import city_quantiles, quantiles_name
 from airshed.operators.slices import Slices
 
 QUARTILES = (0.25, 0.5, 0.75)
-HISTOGRAM_BINS = 50
 AUTOCORRELATION_LAGS = (1, 24)
 # A sketch's rank error is at most 1 / accuracy of the values.
 SKETCH_ACCURACY = 2000
@@ -64,35 +64,6 @@ def null_profile(store: DataFrame) -> DataFrame:
     return _ranked(nulls, F.desc("n_null"), "column_name")
 
 
-def histogram(store: DataFrame, hot: HotCities, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Each city's index in equal bins between its extremes, empty bins included.
-
-    The greatest value belongs to the last bin. A constant series is given a range of 1.
-    """
-    values = _index_values(store)
-    margin = "if(min(real_aqi) = max(real_aqi), 0.5D, 0D)"
-    ranges = values.groupBy("city").agg(
-        F.expr(f"min(real_aqi) - {margin} AS low"), F.expr(f"max(real_aqi) + {margin} AS high")
-    )
-    number = F.expr(f"int(least(floor({bins} * (real_aqi - low) / (high - low)), {bins - 1})) AS bin")
-    return (
-        hot.join(values, ranges)
-        .select("city", "low", "high", number)
-        .groupBy("city", "low", "high", "bin")
-        .count()
-        .groupBy("city", "low", "high")
-        .agg(F.expr("map_from_entries(collect_list(struct(bin, count))) AS filled_bins"))
-        .selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
-        .selectExpr(
-            "city",
-            "bin",
-            f"low + bin * (high - low) / {bins} AS bin_low",
-            f"low + (bin + 1) * (high - low) / {bins} AS bin_high",
-            "coalesce(try_element_at(filled_bins, bin), 0) AS n_values",
-        )
-    )
-
-
 def _with_fences(values: DataFrame, hot: HotCities, by: Sequence[str] = ()) -> DataFrame:
     """Each index value with its group's quartiles and the fences 1.5 interquartile ranges beyond them."""
     quartiles = quantiles_name("real_aqi")
@@ -101,9 +72,8 @@ def _with_fences(values: DataFrame, hot: HotCities, by: Sequence[str] = ()) -> D
         .selectExpr("city", *by, f"{quartiles}[0] AS q1", f"{quartiles}[1] AS median", f"{quartiles}[2] AS q3")
         .selectExpr("*", "q1 - 1.5D * (q3 - q1) AS low_fence", "q3 + 1.5D * (q3 - q1) AS high_fence")
     )
-    return hot.join(values, fences, by=by).withColumn(
-        "outside", F.expr("real_aqi < low_fence OR real_aqi > high_fence")
-    )
+    fenced = CityLookup.of(fences, by).attach(values)
+    return fenced.withColumn("outside", F.expr("real_aqi < low_fence OR real_aqi > high_fence"))
 
 
 def box_by_month(store: DataFrame, hot: HotCities) -> DataFrame:
@@ -202,13 +172,14 @@ def column_inventory(rows: DataFrame) -> DataFrame:
     ).selectExpr("* EXCEPT (_rows)", "_rows - n_values AS n_null")
 
 
-def approximate_caps(store: DataFrame, hot: HotCities) -> DataFrame:
+def approximate_caps(store: DataFrame) -> DataFrame:
     """The spike caps from mergeable sketches of fixed size, with the exact number of values above each."""
     sketches = store.groupBy("city").agg(
         *(F.expr(f"approx_percentile({name}, {CAP_QUANTILE}, {SKETCH_ACCURACY}) AS cap_{name}") for name in CAPPED)
     )
     counted = (
-        hot.join(store, sketches)
+        CityLookup.of(sketches)
+        .attach(store)
         .groupBy("city")
         .agg(
             *_per_measure(CAPPED, "count"),

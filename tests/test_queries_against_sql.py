@@ -23,7 +23,7 @@ CUTTING_QUERIES = (
     "future_targets", "training_matrix", "mean_imputation", "describe_columns", "index_histogram",
     "index_box_by_month", "index_outliers", "smoothed_index", "index_autocorrelation", "score_stored_rows",
     "forecast_from_latest_row", "production_model_errors", "persistence_errors", "linear_attributions",
-    "stream_weather_match", "stream_window_features",
+    "stream_weather_match", "stream_window_features", "index_density", "index_response",
 )
 
 

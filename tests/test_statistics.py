@@ -102,6 +102,18 @@ def test_sketched_quartiles_are_within_a_thousandth_in_rank(spark, landed):
             _assert_near_in_rank(values, row[f"p{percent}"], percent / 100)
 
 
+def test_the_density_curve_is_close_to_a_kernel_on_every_value(spark, landed):
+    folder, store = landed
+    curves = to_pandas(profiling.index_density(spark, folder))
+    assert set(curves["city"]) == {city for city, own in store.groupby("city") if own["real_aqi"].nunique() > 1}
+    for city, curve in curves.groupby("city"):
+        values = store.loc[store["city"] == city, "real_aqi"].dropna()
+        width = values.std() * len(values) ** -0.2
+        distances = np.subtract.outer(curve["real_aqi"].to_numpy(), values.to_numpy()) / width
+        exact = np.exp(-(distances**2) / 2).mean(axis=1) / (width * np.sqrt(2 * np.pi))
+        np.testing.assert_allclose(curve["density"], exact, atol=0.005 * exact.max())
+
+
 def test_random_split_holds_out_a_fifth_of_every_city_and_month(spark, landed):
     folder, store = landed
     assigned = features.random_split(spark, folder)

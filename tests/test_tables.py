@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from airshed.columns import KEY
 from airshed.errors import AirshedError, ConcurrentWriteError
@@ -10,7 +11,7 @@ from airshed.jobs.store import SeriesExport
 from airshed.session import small_frame
 from airshed.sources.files import Journal
 from airshed.sources.reports import Report
-from airshed.sources.tables import KeyedTable, Table, WriteCounts
+from airshed.sources.tables import MAX_FOLDERS_PER_PARTITION, KeyedTable, Table, WriteCounts
 from tests.builders import odd_store
 from tests.support import at, frame, records, stop_at_commit
 
@@ -83,6 +84,16 @@ def test_insert_new_skips_known_keys(spark, tmp_path):
     assert records(table.read()) == [("A", at(0), 1.0), ("A", at(1), 3.0)]
 
 
+def test_a_partition_of_many_additions_is_joined_into_one_and_the_others_stay(spark, tmp_path):
+    table = Table(spark, str(tmp_path), F.expr("int(id > 0)"))
+    table.append(spark.range(1))
+    quiet_files = table.read([0]).inputFiles()
+    for number in range(1, MAX_FOLDERS_PER_PARTITION + 2):
+        table.append(spark.range(number, number + 1))
+    assert records(table.read()) == [(number,) for number in range(MAX_FOLDERS_PER_PARTITION + 2)]
+    assert len(table.read([1]).inputFiles()) == 1 and table.read([0]).inputFiles() == quiet_files
+
+
 def test_a_table_keeps_the_period_that_it_was_created_with(spark, table):
     table.upsert(_batch(spark, [("A", at(0), 3.0)]))
     reopened = KeyedTable(spark, table.path, KEY, period_days=30)
