@@ -9,7 +9,7 @@ from airshed.features.cleaning import CAPPED, GAP_REACH, cap_spikes, clean, hot_
 from airshed.functions.air_index import IndexScale
 from airshed.functions.utc import CALENDAR_FIELDS
 from airshed.operators.shifts import Formula, add_formulas, lag, lead, rolling_mean, rolling_std
-from airshed.operators.slices import Slices
+from airshed.operators.slices import Repeats, Slices
 from airshed.session import materialize
 
 FEATURES = {
@@ -44,13 +44,13 @@ def derive(rows: DataFrame, names: Sequence[str], slices: Slices | None = None)
     return slices.apply(rows, lambda sliced: add_formulas(sliced, formulas), before, after)
 
 
-def build_feature_rows(series: DataFrame, scale: IndexScale, names: Sequence[str] = DERIVED) -> DataFrame:
+def build_feature_rows(
+    series: DataFrame, slices: Slices, scale: IndexScale, names: Sequence[str] = DERIVED, repeats: Repeats | None = None
+) -> DataFrame:
     """From measured values to feature rows: clean, compute the index, cap spikes, then derive ``names``.
 
-    The index is computed before capping and capped as it stands. ``series`` holds each city and time once.
+    The index is computed before capping and capped as it stands. Hot cities are read twice, first for their caps.
     """
-    series = materialize(series)
-    slices = Slices.plan(series)
     formulas = _formulas(names)
 
     def indexed(sliced: DataFrame) -> DataFrame:
@@ -58,14 +58,14 @@ def build_feature_rows(series: DataFrame, scale: IndexScale, names: Sequence[str
 
     caps = None
     if slices.hot:
-        hot_rows = slices.apply(slices.hot.only(series), indexed, GAP_REACH, GAP_REACH)
+        hot_rows = slices.apply(slices.hot.only(series), indexed, GAP_REACH, GAP_REACH, repeats)
         caps = hot_caps(materialize(hot_rows.select("city", *CAPPED)))
 
     def featured(sliced: DataFrame) -> DataFrame:
         return add_formulas(cap_spikes(indexed(sliced), caps), formulas)
 
     before, after = _reach(formulas)
-    return slices.apply(series, featured, before + GAP_REACH, after + GAP_REACH).selectExpr(*STORED, *names)
+    return slices.apply(series, featured, before + GAP_REACH, after + GAP_REACH, repeats).selectExpr(*STORED, *names)
 
 
 def _formulas(names: Sequence[str]) -> dict[str, Formula]:

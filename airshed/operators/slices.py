@@ -6,6 +6,7 @@ about equal row counts, and each slice borrows from its neighbours the rows that
 come from exact counts, so results are exactly those of an uncut series, however dense or bursty it is.
 """
 
+import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -45,6 +46,16 @@ def drop_superseded(sliced: DataFrame, version: str, by: Sequence[str] = ()) ->
     return sliced.selectExpr("*", f"{next_is_same} AS _superseded").where("NOT _superseded").drop("_superseded")
 
 
+class Repeats(NamedTuple):
+    """A city and time may have up to ``most`` rows, of which the one with the highest ``version`` counts.
+
+    Without that bound, counts say little about distinct times and slices borrow widely, so reaches should be short.
+    """
+
+    version: str
+    most: float = math.inf
+
+
 class _Reach(NamedTuple):
     """A slice reads its city's times from ``first`` to ``last``, and owns those from ``own_first`` to ``own_last``."""
 
@@ -94,22 +105,21 @@ class Slices:
 
         return _spread(rows, map(widened, self._reaches())).drop(_OWNED)
 
-    def apply(self, rows: DataFrame, windowed: Step, before: int = 0, after: int = 0) -> DataFrame:
+    def apply(
+        self, rows: DataFrame, windowed: Step, before: int = 0, after: int = 0, repeats: Repeats | None = None
+    ) -> DataFrame:
         """Run ``windowed``, whose ``over_series`` windows reach ``before`` rows back and ``after`` rows ahead.
 
-        ``rows`` are the planned ones and hold each city and time once. ``windowed`` may add and replace columns but
-        must keep those it does not know. The result carries ``SLICE``, so further windows reuse the shuffle and sort.
-        """
-        return windowed(_spread(rows, self._reaches(before, after))).where(_OWNED).drop(_OWNED)
-
-    def apply_to_newest(self, feed: DataFrame, version: str, windowed: Step, before: int, after: int) -> DataFrame:
-        """``apply`` for planned rows that repeat times, of which the highest ``version`` counts.
-
-        The repeats are dropped within the slices, which saves a shuffle of the whole feed. It suits short reaches
-        only, since slices must borrow more when the counts cannot tell how many times are distinct.
+        ``rows`` are the planned ones. Any ``repeats`` among them are dropped within the slices, which costs no shuffle
+        of its own. ``windowed`` may add and replace columns but must keep those it does not know. The result carries
+        ``SLICE``, so further windows reuse the same shuffle and sort.
         """
-        spread = _spread(self.uncrowded(feed, version), self._reaches(before, after, repeats=True))
-        return windowed(drop_superseded(spread, version)).where(_OWNED).drop(_OWNED)
+        if repeats:
+            spread = _spread(self.uncrowded(rows, repeats.version), self._reaches(before, after, repeats.most))
+            sliced = drop_superseded(spread, repeats.version)
+        else:
+            sliced = _spread(rows, self._reaches(before, after))
+        return windowed(sliced).where(_OWNED).drop(_OWNED)
 
     def uncrowded(self, feed: DataFrame, version: str) -> DataFrame:
         """The feed, with its repeats reduced beforehand if one time has so many that no cut could spread them."""
@@ -130,14 +140,14 @@ class Slices:
         )
         return rows.join(F.broadcast(summaries), ["city", SLICE], "left")
 
-    def _reaches(self, before: int = 0, after: int = 0, repeats: bool = False) -> Iterator[_Reach]:
+    def _reaches(self, before: int = 0, after: int = 0, rows_per_time: float = 1) -> Iterator[_Reach]:
         for city, runs in self.cuts.items():
             # The ends of all spans, numbered so that the distinct times between two ends are never overstated.
             times, places = [], []
             for span in chain(*runs):
                 start = places[-1] + 1 if places else 0
                 times += span.first, span.last
-                places += start, start + (int(span.first < span.last) if repeats else span.size - 1)
+                places += start, start + max(math.ceil(span.size / rows_per_time) - 1, int(span.first < span.last))
             place_of = dict(zip(times, places))
             for number, run in enumerate(runs, start=1):
                 first, last = run[0].first, run[-1].last
