@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airshed.errors import AirshedError
 from airshed.functions.utc import as_utc
-from airshed.jobs import cycle, dashboard, exploration, inference, ingest, intake, store, study, train
+from airshed.jobs import cycle, dashboard, exploration, inference, ingest, intake, monitoring, store, study, train
 from airshed.plans.catalogue import QUERIES
 from airshed.session import build_session
 from airshed.settings import BACKFILL_DAYS
@@ -37,6 +37,7 @@ JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
     "promote": (train.run_promotion, ("clock",)),
     "forecast": (inference.run_inference, ("clock",)),
     "dashboard": (dashboard.run_dashboard_refresh, ("clock", "output")),
+    "monitor": (monitoring.run_monitoring, ("clock", "output")),
     "explore": (exploration.run_exploration, ("output",)),
     "study": (study.run_importance_study, ("output",)),
     "compare-importance": (study.run_importance_comparison, ("output",)),

@@ -33,7 +33,8 @@ def index_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def today_average(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:
     """Each city's mean index so far today and the number of values behind it."""
-    return serving.today_average(read_store(spark, data_dir), clock)
+    store = read_store(spark, data_dir)
+    return serving.today_average(store, store, clock)
 
 
 def daily_history(spark: SparkSession, data_dir: str, clock: datetime = DEFAULT_CLOCK) -> DataFrame:

@@ -15,10 +15,11 @@ from airshed.sources.landing import landed_path, read_landed
 from airshed.sources.schemas import SCHEMAS
 from airshed.sources.tables import KeyedTable, Table
 
-# Session setting that fixes how many days a partition of a new table spans.
-PERIOD_DAYS_SETTING = "spark.airshed.periodDays"
-# Without it, tables are partitioned by day if this much has landed, and by week otherwise to avoid tiny files.
-DAILY_PERIODS_FROM_BYTES = 16 * 2**30
+# Session setting that fixes how many hours a partition of a new table spans.
+PERIOD_HOURS_SETTING = "spark.airshed.periodHours"
+# Without it, the period is a week, a day or an hour by how much has landed: short enough that a write rewrites little,
+# and long enough that files are not tiny.
+PERIOD_HOURS_FROM_BYTES = {0: 168, 16 * 2**30: 24, 2**40: 1}
 
 
 class Lake:
@@ -52,7 +53,7 @@ class Lake:
 
     def keyed_table(self, name: str, key: Sequence[str] = KEY, time: str = "ts") -> KeyedTable:
         """A warehouse table that starts out empty."""
-        return KeyedTable(self.spark, self.path(name), key, time, self._period_days)
+        return self._keyed(self.path(name), key, time)
 
     @cached_property
     def scale(self) -> IndexScale:
@@ -62,7 +63,7 @@ class Lake:
     @cached_property
     def store(self) -> KeyedTable:
         """The feature store: one row per city and time."""
-        return KeyedTable(self.spark, self.store_path, KEY, "ts", self._period_days, self._seed("feature_store"))
+        return self._keyed(self.store_path, KEY, "ts", self._seed("feature_store"))
 
     @cached_property
     def quarantine(self) -> KeyedTable:
@@ -103,9 +104,14 @@ class Lake:
             return self.landed(name)
         return small_frame(self.spark, [], SCHEMAS[name])
 
+    def _keyed(self, path: str, key: Sequence[str], time: str, seed: DataFrame | None = None) -> KeyedTable:
+        period_hours = Table(self.spark, path).notes().get("period_hours") or self._new_period_hours
+        return KeyedTable(self.spark, path, key, time, period_hours, seed)
+
     @cached_property
-    def _period_days(self) -> int:
-        fixed = self.spark.conf.get(PERIOD_DAYS_SETTING, None)
+    def _new_period_hours(self) -> int:
+        fixed = self.spark.conf.get(PERIOD_HOURS_SETTING, None)
         if fixed:
             return int(fixed)
-        return 1 if Folder(self.spark, self.landing).size() >= DAILY_PERIODS_FROM_BYTES else 7
+        landed = Folder(self.spark, self.landing).size()
+        return min(hours for size, hours in PERIOD_HOURS_FROM_BYTES.items() if landed >= size)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.errors import AirshedError
-from airshed.functions.utc import MICROS_PER_DAY, epoch_micros, instant
+from airshed.functions.utc import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_micros, instant, micros
 from airshed.operators.merge import CHANGE, change_counts, merge
 from airshed.session import materialize, side_by_side, small_frame
 from airshed.sources.files import Folder, Journal
@@ -63,10 +63,19 @@ class Table:
         """The rows in force now, optionally of some partitions only. Later writes do not change the result."""
         return self._rows(self._journal.latest()[1], partitions)
 
-    def replace(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
+    def written_since(self, version: int) -> tuple[int, DataFrame]:
+        """The current version, and the partitions that differ from those of ``version``. Version 0 is the seed."""
+        current, state = self._journal.latest()
+        if not version:
+            return current, self._rows(state, None)
+        earlier = self._journal.entry(version)["partitions"]
+        changed = {int(number) for number, at in state["partitions"].items() if at != earlier.get(number)}
+        return current, self._rows(state, changed)
+
+    def replace(self, rows: DataFrame, order: Sequence[str] = (), notes: Mapping[str, object] | None = None) -> None:
         """Put ``rows`` in the place of the whole table, sorted by ``order`` within each file."""
         version, state = self._journal.latest()
-        self._commit([self._write(rows, order)], version, {"notes": state.get("notes", {})})
+        self._commit([self._write(rows, order)], version, {"notes": state.get("notes", {})}, notes)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, and any columns that the table lacks. A partition of many additions is then joined into one."""
@@ -151,6 +160,11 @@ class Extent(NamedTuple):
     last: int
     size: int
 
+    def whole_days(self) -> "Extent":
+        """Stretched to the beginning of its first UTC day and the end of its last."""
+        first, last = (time - time % MICROS_PER_DAY for time in (self.first, self.last))
+        return self._replace(first=first, last=last + MICROS_PER_DAY - 1)
+
 
 class WriteCounts(NamedTuple):
     """What became of a batch's rows."""
@@ -182,10 +196,10 @@ class Write:
 
 
 class KeyedTable(Table):
-    """A table with one row per ``key``, partitioned into periods of whole UTC days by the column ``time``.
+    """A table with one row per ``key``, partitioned into periods of whole hours by the column ``time``.
 
     A key's time never changes, so a write reads and rewrites only the periods that its batch touches.
-    ``period_days`` applies to a new table; an existing one keeps the length that it was created with.
+    ``period_hours`` applies to a new table; an existing one keeps the length that it was created with.
     """
 
     def __init__(
@@ -194,13 +208,13 @@ class KeyedTable(Table):
         path: str,
         key: Sequence[str],
         time: str = "ts",
-        period_days: int = 1,
+        period_hours: int = 24,
         seed: DataFrame | None = None,
     ):
         super().__init__(spark, path, seed=seed)
         self.key, self.time = list(key), time
-        self.period_days = self.notes().get("period_days", period_days)
-        self.partition = F.expr(f"floor(unix_seconds({time}) / {86_400 * self.period_days})")
+        self.period_hours = self.notes().get("period_hours", period_hours)
+        self.partition = F.expr(f"floor(unix_seconds({time}) / {3600 * self.period_hours})")
 
     def between(self, start: datetime, end: datetime = datetime.max) -> DataFrame:
         """The rows from ``start`` to ``end``, both included. Other periods are not even listed."""
@@ -209,13 +223,13 @@ class KeyedTable(Table):
 
     def extents(self, rows: DataFrame) -> list[Extent]:
         """Where the times of any ``rows`` fall among the table's periods."""
-        micros = F.unix_micros(self.time)
-        per_period = rows.groupBy(self.partition).agg(F.min(micros), F.max(micros), F.count("*"))
+        time = F.unix_micros(self.time)
+        per_period = rows.groupBy(self.partition).agg(F.min(time), F.max(time), F.count("*"))
         return [Extent(*row) for row in per_period.collect()]
 
     def near(self, extents: Sequence[Extent], margin: timedelta = timedelta()) -> DataFrame:
         """The whole periods that lie within ``margin`` of some batches' times."""
-        reach = margin // timedelta(microseconds=1)
+        reach = micros(margin)
         reached = (self._periods(extent.first - reach, extent.last + reach) for extent in extents)
         return self.read(set().union(*reached))
 
@@ -260,8 +274,8 @@ class KeyedTable(Table):
         return Write(rows, self.extents(rows), os.path.join(self.path, written.name))
 
     def _periods(self, first: int, last: int) -> range:
-        length = self.period_days * MICROS_PER_DAY
+        length = self.period_hours * MICROS_PER_HOUR
         return range(first // length, last // length + 1)
 
     def _standing_notes(self) -> dict:
-        return {"period_days": self.period_days}
+        return {"period_hours": self.period_hours}

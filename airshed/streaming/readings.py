@@ -16,12 +16,13 @@ STORED_READING_IS_NEWER = "stored.reading_id > batch.reading_id"
 
 
 def recompute_buckets(table: KeyedTable, write: Write, bucket: Column, *aggregates: Column) -> DataFrame:
-    """Aggregate all of a table's rows in each city and time bucket that a write touched; ``ts`` is the bucket.
+    """Aggregate all of a table's rows in each city and hour or day that a write touched; ``ts`` is that ``bucket``.
 
     Rows are reduced before they are joined, so a crowded bucket never meets in one task.
     """
     touched = write.rows.select("city", bucket.alias("ts")).distinct()
-    buckets = table.near(write.extents).groupBy("city", bucket.alias("ts")).agg(*aggregates)
+    days = table.near([extent.whole_days() for extent in write.extents])
+    buckets = days.groupBy("city", bucket.alias("ts")).agg(*aggregates)
     return buckets.join(touched, list(KEY), "left_semi")
 
 

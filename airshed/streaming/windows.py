@@ -35,7 +35,7 @@ class WindowFeatures(StreamJob):
         touched = day_sizes.upsert(recompute_buckets(series, write, day_start(), F.expr("count(*) AS count"))).rows
 
         days = CityLookup.of(_days_in_reach(day_sizes.read(), touched), by=["day"])
-        nearby = series.near(series.extents(days.values.selectExpr("day AS ts")))
+        nearby = series.near([extent.whole_days() for extent in series.extents(days.values.selectExpr("day AS ts"))])
         rows = days.attach(nearby.withColumn("day", day_start()))
         features = derive(rows, (*LAGS, *ROLLING), Slices.plan(rows, HotCities.find(nearby)))
         self.table.upsert(features.where("repair").selectExpr(*KEY, "pm2_5", "real_aqi", *LAGS, *ROLLING))

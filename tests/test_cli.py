@@ -5,11 +5,12 @@ import inspect
 import pytest
 
 from airshed.cli import JOBS, main
-from airshed.plans import profiling_sql, registry_sql, serving_sql
+from airshed.jobs.monitoring import run_monitoring
+from airshed.plans import forecasting_sql, profiling_sql, registry_sql, serving_sql
 from airshed.plans.catalogue import QUERIES
 from airshed.sources.lake import Lake
 from airshed.sources.reports import Report
-from tests.support import CLOCK, assert_same_rows, at, records, run_sql
+from tests.support import CLOCK, assert_same_rows, at, records, run_sql, to_pandas
 
 
 def _run(lake: Lake, *arguments: str) -> None:
@@ -55,6 +56,23 @@ def test_the_exploration_report_holds_every_table(spark, lake):
         assert_same_rows(report.read(name), run_sql(lake.landing, getattr(profiling_sql, name.upper())))
 
 
+def test_monitoring_sets_the_model_beside_the_baseline(spark, lake):
+    overview = to_pandas(run_monitoring(lake, CLOCK)).set_index("city")
+    report = Report(spark, lake.path("monitoring"))
+    expected = {
+        "latest_city_rows": serving_sql.LATEST_CITY_ROWS,
+        "forecast_accuracy": serving_sql.FORECAST_ACCURACY,
+        "production_model_errors": forecasting_sql.PRODUCTION_MODEL_ERRORS,
+        "persistence_errors": forecasting_sql.PERSISTENCE_ERRORS,
+    }
+    tables = {name: to_pandas(run_sql(lake.landing, sql)) for name, sql in expected.items()}
+    for name, rows in tables.items():
+        assert_same_rows(report.read(name), rows)
+    model, baseline = (tables[f"{name}_errors"].set_index("city") for name in ("production_model", "persistence"))
+    assert set(overview.index) == set(tables["latest_city_rows"]["city"])
+    assert overview.loc["Alpha", "skill"] == pytest.approx(1 - (model / baseline).loc["Alpha", "rmse_avg"])
+
+
 def test_a_stream_runs_until_nothing_is_left(lake):
     _run(lake, "stream", "readings_upsert")
     assert not lake.store.read().where("city = 'Newcomer'").isEmpty()

@@ -7,7 +7,7 @@ import pytest
 from airshed.columns import KEY
 from airshed.plans import streams_sql
 from airshed.plans.ingestion_sql import HOURLY_INGEST
-from airshed.sources.lake import PERIOD_DAYS_SETTING, Lake
+from airshed.sources.lake import PERIOD_HOURS_SETTING, Lake
 from airshed.streaming.matching import WeatherMatch
 from airshed.streaming.payloads import ContinuousIngest, PollutionEntries
 from airshed.streaming.readings import DailyIndex, FirstReadings, HourlyMeans, ReadingsUpsert
@@ -26,9 +26,9 @@ EXPECTED = {
 }
 
 
-@pytest.fixture
-def daily_periods(spark):
-    with setting(spark, PERIOD_DAYS_SETTING, "1"):
+@pytest.fixture(params=["24", "6"], ids=["days", "parts of days"])
+def short_periods(spark, request):
+    with setting(spark, PERIOD_HOURS_SETTING, request.param):
         yield
 
 
@@ -47,7 +47,7 @@ def test_shuffled_batches_a_stop_and_a_late_copy_change_nothing(spark, make_land
     assert_same_rows(restarted.drain(batch_bytes=1), run_sql(lake.landing, EXPECTED[job]))
 
 
-def test_late_weather_takes_over_a_match_across_midnight(spark, make_landing, daily_periods):
+def test_late_weather_takes_over_a_match_across_midnight(spark, make_landing, short_periods):
     def row(minutes: float, **values) -> dict:
         return {"city": "A", "ts": at(-14 + minutes / 60), "fetched_at": CLOCK, **values}
 
@@ -63,7 +63,7 @@ def test_late_weather_takes_over_a_match_across_midnight(spark, make_landing, da
         assert [row[1] for row in records(WeatherMatch(lake).drain().select("ts", "pressure_msl"))] == [None, expected]
 
 
-def test_a_late_reading_repairs_the_rows_after_it_and_rewrites_no_others(spark, make_landing, daily_periods):
+def test_a_late_reading_repairs_the_rows_after_it_and_rewrites_no_others(spark, make_landing, short_periods):
     def reading(hour: float, **values) -> dict:
         return {"city": "A", "ts": at(hour), "fetched_at": CLOCK, "pm2_5": hour % 11, **values}
 
@@ -76,6 +76,16 @@ def test_a_late_reading_repairs_the_rows_after_it_and_rewrites_no_others(spark,
     assert sorted(job.table.between(at(-48)).inputFiles()) == sorted(latest_files)
 
 
+def test_a_daily_mean_takes_in_all_periods_of_its_day(spark, make_landing, short_periods):
+    def reading(hour: int) -> dict:
+        return {"reading_id": hour, "city": "A", "ts": at(hour), "fetched_at": CLOCK, "pm2_5": hour % 11}
+
+    lake = Lake(spark, make_landing(readings=map(reading, [-15, -14, 9, 10])))
+    DailyIndex(lake).drain()
+    land(Path(lake.landing), "readings", [reading(-3)])
+    assert_same_rows(DailyIndex(lake).drain(), run_sql(lake.landing, EXPECTED[DailyIndex]))
+
+
 def test_continuous_ingest_completes_an_hour_once_its_weather_lands(spark, make_landing, monkeypatch):
     answers = [pollution_answer("Alpha", [-1, 0]), pollution_answer("Alpha", [0], http_status=500)]
     lake = Lake(spark, make_landing(pollution_payloads=answers, weather_payloads=[]))

@@ -96,7 +96,7 @@ def test_a_partition_of_many_additions_is_joined_into_one_and_the_others_stay(sp
 
 def test_a_table_keeps_the_period_that_it_was_created_with(spark, table):
     table.upsert(_batch(spark, [("A", at(0), 3.0)]))
-    reopened = KeyedTable(spark, table.path, KEY, period_days=30)
+    reopened = KeyedTable(spark, table.path, KEY, period_hours=720)
     assert reopened.upsert(_batch(spark, [("A", at(0), 4.0)])).counts() == WriteCounts(updated=1)
 
 
