@@ -52,9 +52,17 @@ def with_simultaneous_weather(pollution: DataFrame, weather: DataFrame) -> DataF
     return pollution.select(*KEY, *READING_VALUES).join(weather.select(*KEY, *WEATHER), list(KEY))
 
 
-def align_feeds(readings: DataFrame, observations: DataFrame, slices: Slices | None = None) -> DataFrame:
-    """From the raw feeds to the newest reading of each city and time with its nearest weather, in one shuffle."""
-    left = readings.selectExpr(*KEY, "reading_id AS version", *READING_VALUES)
-    right = observations.selectExpr(*KEY, "obs_id AS version", *WEATHER)
-    slices = slices or shared_slices(readings, observations)
+def align_feeds(
+    pollution: DataFrame,
+    weather: DataFrame,
+    slices: Slices | None = None,
+    versions: tuple[str, str] = ("reading_id", "obs_id"),
+) -> DataFrame:
+    """From raw feeds to the newest pollution of each city and time with its nearest weather, in one shuffle.
+
+    ``versions`` is SQL for each feed that is highest for the newest row of a city and time.
+    """
+    left = pollution.selectExpr(*KEY, f"{versions[0]} AS version", *READING_VALUES)
+    right = weather.selectExpr(*KEY, f"{versions[1]} AS version", *WEATHER)
+    slices = slices or shared_slices(pollution, weather)
     return nearest_join(left, right, slices, WEATHER_TOLERANCE, "weather_ts", "version").drop("version")

@@ -11,6 +11,7 @@ from airshed.functions.numeric import for_display
 from airshed.functions.utc import epoch_millis, midnight, today
 from airshed.learning.linear import LinearForecaster
 from airshed.learning.metrics import METRIC_KEYS
+from airshed.operators.lookup import Lookup
 from airshed.operators.numbering import number_all, number_groups
 from airshed.settings import MODEL_NAME
 
@@ -63,7 +64,8 @@ def new_versions(versions: DataFrame, runs: DataFrame) -> DataFrame:
         .groupBy("model_name")
         .agg(F.expr("coalesce(max(version), 0) + 1 - min(row_no) AS shift"))
     )
-    return queue.join(counters, "model_name").selectExpr(
+    numbered = Lookup.of(counters, ["model_name"]).attach(queue, spread_by="run_id")
+    return numbered.selectExpr(
         f"row_no + {highest(versions, 'version_id') + 1} AS version_id",
         "model_name",
         "row_no + shift AS version",
@@ -84,7 +86,8 @@ def promote_best_of_today(versions: DataFrame, runs: DataFrame, clock: datetime)
         .groupBy("model_name")
         .agg(F.expr("min(struct(rmse_avg, version)).version AS best"))
     )
-    return versions.join(best, "model_name", "left").selectExpr(
+    compared = Lookup.of(best, ["model_name"]).attach(versions, "left", spread_by="version")
+    return compared.selectExpr(
         *versions.columns,
         f"""CASE WHEN version = best THEN 'Production'
                  WHEN best IS NOT NULL AND {IN_PRODUCTION} THEN 'Archived'

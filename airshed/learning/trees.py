@@ -24,7 +24,7 @@ TreeEstimator = GBTRegressor | RandomForestRegressor
 TreeModel = GBTRegressionModel | RandomForestRegressionModel
 
 # Every task sends a full set of histograms for every tree level, so partitions should be few and large.
-_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 200_000, 1_000_000
+_MIN_ROWS_PER_TASK, _ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 25_000, 200_000, 1_000_000
 # While all rows stay in memory, extra passes are cheap, and histograms that fit the processor's cache fill faster.
 _CACHED_HISTOGRAM_MB = 32
 
@@ -66,7 +66,7 @@ def fits_at_once(train: DataFrame) -> int:
 
 
 def _partition_count(size: int, cores: int, fits: int) -> int:
-    keeps_cores_busy = min(cores // fits, size // 5_000)
+    keeps_cores_busy = min(cores // fits, size // _MIN_ROWS_PER_TASK)
     keeps_tasks_short = min(math.ceil(size / _ROWS_PER_TASK), cores)
     fits_in_memory = math.ceil(size / _MAX_ROWS_PER_TASK)
     return max(keeps_cores_busy, keeps_tasks_short, fits_in_memory, 1)

@@ -5,13 +5,13 @@ that is safe. The rest are *hot*, and every operator that groups by city cuts th
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.operators.salting import PIECES, SALT, salted, salted_join
 from airshed.session import small_frame
 
 # Session setting that fixes the number of rows above which a city is hot.
@@ -23,7 +23,10 @@ MAX_HOT_ROWS = 1_000_000
 MAX_PIECES = 20_000
 MIN_PIECE_ROWS = 100
 
-SALT = "_salt"
+
+def hot_rows_floor(spark: SparkSession) -> int:
+    """The number of rows up to which no group needs cutting."""
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
 
 
 class Span(NamedTuple):
@@ -55,14 +58,13 @@ class HotCities:
     def find(cls, rows: DataFrame) -> "HotCities":
         """Count ``rows`` per city. The answer also holds for any subset of them."""
         spark = rows.sparkSession
-        fixed = int(spark.conf.get(HOT_ROWS_SETTING, "0"))
-        sizes = rows.groupBy("city").agg(*span_aggregates()).where(f"size > {fixed or MIN_HOT_ROWS}")
+        sizes = rows.groupBy("city").agg(*span_aggregates()).where(f"size > {hot_rows_floor(spark)}")
         # A city beyond the largest MAX_PIECES is no larger than one piece, so there is nothing to cut.
         large = [Span(*row) for row in sizes.orderBy(F.desc("size")).take(MAX_PIECES)]
         if not large:
             return cls()
         core_share = rows.count() // spark.sparkContext.defaultParallelism
-        hot_rows = fixed or min(max(core_share, MIN_HOT_ROWS), MAX_HOT_ROWS)
+        hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(min(max(core_share, MIN_HOT_ROWS), MAX_HOT_ROWS))))
         hot = tuple(span for span in large if span.size > hot_rows)
         return cls(hot, max(hot_rows // 8, math.ceil(sum(span.size for span in hot) / MAX_PIECES), MIN_PIECE_ROWS))
 
@@ -75,29 +77,14 @@ class HotCities:
 
     def salted(self, rows: DataFrame) -> DataFrame:
         """Add ``SALT``: 0 for an ordinary city, and for a hot one a piece number from 1, drawn from ``ts``."""
+        return salted(rows, self._piece_counts(rows.sparkSession), "ts") if self else rows.withColumn(SALT, F.lit(0))
+
+    def join(self, rows: DataFrame, per_city: DataFrame, how: str = "inner") -> DataFrame:
+        """Give each row the values of its city, by an inner or a left join in which the hot cities are salted."""
         if not self:
-            return rows.withColumn(SALT, F.lit(0))
-        return (
-            rows.join(self._piece_counts(rows.sparkSession), "city", "left")
-            .withColumn(SALT, F.expr("coalesce(pmod(hash(ts), _pieces) + 1, 0)"))
-            .drop("_pieces")
-        )
-
-    def join(self, rows: DataFrame, per_city: DataFrame, how: str = "inner", by: Sequence[str] = ()) -> DataFrame:
-        """Give each row the values of its city, or of its city and ``by`` columns (an inner or left join).
-
-        ``per_city`` grows with the number of cities, so it is not forced into a broadcast. Instead a hot city's
-        entry is repeated once for each of its pieces, and the rows spread over them.
-        """
-        if not self:
-            return rows.join(per_city, ["city", *by], how)
-        repeated = (
-            per_city.join(self._piece_counts(rows.sparkSession), "city", "left")
-            .withColumn(SALT, F.expr("explode(sequence(0, coalesce(_pieces, 0)))"))
-            .drop("_pieces")
-        )
-        return self.salted(rows).join(repeated, ["city", *by, SALT], how).drop(SALT)
+            return rows.join(per_city, "city", how)
+        return salted_join(rows, per_city, ["city"], self._piece_counts(rows.sparkSession), "ts", how)
 
     def _piece_counts(self, spark: SparkSession) -> DataFrame:
         counts = [(span.city, math.ceil(span.size / self.piece_rows)) for span in self.spans]
-        return F.broadcast(small_frame(spark, counts, "city string, _pieces int"))
+        return F.broadcast(small_frame(spark, counts, f"city string, {PIECES} int"))

@@ -1,4 +1,4 @@
-"""Giving every row a few values of its city, such as its quartiles or its model."""
+"""Giving every row the values of its group, such as its city's quartiles, however large that group is."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.hot_cities import HotCities
+from airshed.operators.hot_cities import MAX_PIECES, hot_rows_floor
+from airshed.operators.salting import PIECES, salted_join
 from airshed.session import materialize
 
 # Session setting for the size, measured as JSON text, up to which such values are sent to every executor.
@@ -15,27 +16,34 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 
 @dataclass(frozen=True)
-class CityLookup:
-    """One row per city, or per city and ``by`` columns, computed once and measured.
+class Lookup:
+    """One row per ``key``, computed once and measured.
 
     Spark cannot know the size of an aggregate in advance, so it would shuffle all rows to join them with it. A lookup
-    that proves small is broadcast instead. Any other is joined with the hot cities salted.
+    that proves small is broadcast instead. Any other is joined with the frequent keys salted.
     """
 
     values: DataFrame
-    by: Sequence[str]
+    key: list[str]
     is_small: bool
 
     @classmethod
-    def of(cls, values: DataFrame, by: Sequence[str] = ()) -> "CityLookup":
+    def of(cls, values: DataFrame, key: Sequence[str] = ("city",)) -> "Lookup":
         """Compute and measure ``values``."""
         values = materialize(values)
         size = values.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
         limit = int(values.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        return cls(values, by, size <= limit)
+        return cls(values, list(key), size <= limit)
 
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows`` with their values, by an inner or a left join."""
+    def attach(self, rows: DataFrame, how: str = "inner", spread_by: str = "ts") -> DataFrame:
+        """``rows`` with their values, by an inner or a left join. ``spread_by`` tells the rows of a key apart."""
         if self.is_small:
-            return rows.join(F.broadcast(self.values), ["city", *self.by], how)
-        return HotCities.find(rows).join(rows, self.values, how, self.by)
+            return rows.join(F.broadcast(self.values), self.key, how)
+        piece_rows = hot_rows_floor(rows.sparkSession)
+        frequent = rows.groupBy(*self.key).count().where(f"count > {piece_rows}").orderBy(F.desc("count"), *self.key)
+        # A few pieces per shuffle partition spread a key as evenly as any number would.
+        most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pieces = materialize(frequent.limit(MAX_PIECES)).selectExpr(
+            *self.key, f"int(least(ceil(count / {piece_rows}), {most})) AS {PIECES}"
+        )
+        return salted_join(rows, self.values, self.key, pieces, spread_by, how)

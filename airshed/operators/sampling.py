@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.operators.hot_cities import SALT, HotCities
+from airshed.operators.hot_cities import HotCities
+from airshed.operators.salting import SALT
 from airshed.settings import SEED
 
 

@@ -27,8 +27,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             # Parquet keeps no statistics for the default type, so time filters could skip nothing.
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-            # One ingest run needs more generated classes than the default holds; each run would compile them anew.
+            # Generated classes are compiled once, and not anew for every ingest run and every stream.
             "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
             **(settings or {}),
         }
     )

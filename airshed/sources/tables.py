@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -174,14 +174,19 @@ class WriteCounts(NamedTuple):
     unchanged: int = 0
 
 
-@dataclass(frozen=True)
+@dataclass
 class Write:
-    """A batch that was given to a table: its checkpointed rows and the times that they cover."""
+    """A batch that was given to ``table``: its checkpointed rows, and the folder into which they were merged."""
 
+    table: "KeyedTable"
     rows: DataFrame
-    extents: Sequence[Extent]
     folder: str | None = None
 
+    @cached_property
+    def extents(self) -> list[Extent]:
+        """The times that the batch covers."""
+        return self.table.extents(self.rows)
+
     @property
     def size(self) -> int:
         """The number of rows in the batch."""
@@ -242,36 +247,34 @@ class KeyedTable(Table):
         """
         if not self.exists():
             return self._create(batch, notes)
-        batch = materialize(batch)
-        extents = self.extents(batch)
-        if not extents:
-            return Write(batch, extents)
-        touched = {extent.period for extent in extents}
+        write = Write(self, materialize(batch))
+        touched = {extent.period for extent in write.extents}
+        if not touched:
+            return write
         version, state = self._journal.latest()
-        merged = merge(self._rows(state, touched), batch, self.key, keep_stored_if)
-        writes = [partial(self._write, merged, rebalance=len(touched) > _FEW_PARTITIONS)]
+        merged = merge(self._rows(state, touched), write.rows, self.key, keep_stored_if)
+        steps = [partial(self._write, merged, rebalance=len(touched) > _FEW_PARTITIONS)]
         if not state:
-            writes.append(partial(self._write, self.seed.where(~self._within(touched))))
-        written = side_by_side(self.spark, *writes)
+            steps.append(partial(self._write, self.seed.where(~self._within(touched))))
+        written = side_by_side(self.spark, *steps)
         self._commit(written, version, _without(state, touched), notes)
-        return Write(batch, extents, os.path.join(self.path, written[0].name))
+        write.folder = os.path.join(self.path, written[0].name)
+        return write
 
     def insert_new(self, batch: DataFrame) -> Write:
         """Append those rows of a batch whose keys are not stored yet."""
         if not self.exists():
             return self._create(batch)
-        batch = materialize(batch)
-        extents = self.extents(batch)
-        if extents:
-            self.append(batch.join(self.near(extents), self.key, "left_anti"))
-        return Write(batch, extents)
+        write = Write(self, materialize(batch))
+        if write.extents:
+            self.append(write.rows.join(self.near(write.extents), self.key, "left_anti"))
+        return write
 
     def _create(self, batch: DataFrame, notes: Mapping[str, object] | None = None) -> Write:
         """The first batch is the table, so it needs neither a checkpoint nor a merge."""
         written = self._write(batch.withColumn(CHANGE, F.lit("inserted")))
         self._commit([written], 0, {}, notes)
-        rows = self.read()
-        return Write(rows, self.extents(rows), os.path.join(self.path, written.name))
+        return Write(self, self.read(), os.path.join(self.path, written.name))
 
     def _periods(self, first: int, last: int) -> range:
         length = self.period_hours * MICROS_PER_HOUR

@@ -11,7 +11,7 @@ from airshed.features.feeds import (
     with_nearest_weather,
 )
 from airshed.functions.utc import MICROS_PER_DAY, micros
-from airshed.operators.lookup import CityLookup
+from airshed.operators.lookup import Lookup
 from airshed.session import side_by_side
 from airshed.sources.tables import KeyedTable, Write
 from airshed.streaming.readings import STORED_READING_IS_NEWER
@@ -39,14 +39,14 @@ def _widened(ranges: DataFrame) -> DataFrame:
     return ranges.selectExpr("city", f"_from - {margin} AS _from", f"_to + {margin} AS _to")
 
 
-def _per_day(ranges: DataFrame) -> CityLookup:
+def _per_day(ranges: DataFrame) -> Lookup:
     """One range per city and day that covers all ranges overlapping that day."""
     days = F.expr(f"explode(sequence(_from div {MICROS_PER_DAY}, _to div {MICROS_PER_DAY}))")
     by_day = ranges.withColumn("_day", days).groupBy("city", "_day")
-    return CityLookup.of(by_day.agg(F.min("_from").alias("_from"), F.max("_to").alias("_to")), by=["_day"])
+    return Lookup.of(by_day.agg(F.min("_from").alias("_from"), F.max("_to").alias("_to")), ["city", "_day"])
 
 
-def _inside(rows: DataFrame, day_ranges: CityLookup) -> DataFrame:
+def _inside(rows: DataFrame, day_ranges: Lookup) -> DataFrame:
     dated = rows.withColumn("_day", F.expr(f"unix_micros(ts) div {MICROS_PER_DAY}"))
     return day_ranges.attach(dated).where("unix_micros(ts) BETWEEN _from AND _to")
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from airshed.jobs.ingest import HISTORY, HOUR, continue_series
 from airshed.jobs.intake import Intake, quarantine
 from airshed.session import side_by_side
-from airshed.sources.payloads import POLLUTION_PROVIDER, parse
+from airshed.sources.payloads import POLLUTION_PROVIDER, newest_entries, parse
 from airshed.sources.schemas import FEATURE_ROW_TYPES, conform
 from airshed.sources.tables import KeyedTable
 from airshed.streaming.matching import rematch
@@ -48,8 +48,8 @@ class ContinuousIngest(StreamJob):
         pollution, weather = self.state("pollution"), self.state("weather")
         *writes, _ = side_by_side(
             self.lake.spark,
-            lambda: pollution.upsert(intake.pollution, _STORED_PAYLOAD_IS_NEWER),
-            lambda: weather.upsert(intake.weather, _STORED_PAYLOAD_IS_NEWER),
+            lambda: pollution.upsert(newest_entries(intake.pollution), _STORED_PAYLOAD_IS_NEWER),
+            lambda: weather.upsert(newest_entries(intake.weather), _STORED_PAYLOAD_IS_NEWER),
             lambda: quarantine(self.lake, intake.failed),
         )
         # An hourly run counts its history from its clock, which is an hour after its first new row.

@@ -9,7 +9,7 @@ from airshed.features.derived import derive
 from airshed.features.feeds import newest_readings
 from airshed.functions.utc import day_start
 from airshed.operators.hot_cities import HotCities
-from airshed.operators.lookup import CityLookup
+from airshed.operators.lookup import Lookup
 from airshed.operators.slices import Slices
 from airshed.streaming.readings import STORED_READING_IS_NEWER, recompute_buckets
 from airshed.streaming.runner import StreamJob
@@ -34,7 +34,7 @@ class WindowFeatures(StreamJob):
         write = series.upsert(values, keep_stored_if=STORED_READING_IS_NEWER)
         touched = day_sizes.upsert(recompute_buckets(series, write, day_start(), F.expr("count(*) AS count"))).rows
 
-        days = CityLookup.of(_days_in_reach(day_sizes.read(), touched), by=["day"])
+        days = Lookup.of(_days_in_reach(day_sizes.read(), touched), ["city", "day"])
         nearby = series.near([extent.whole_days() for extent in series.extents(days.values.selectExpr("day AS ts"))])
         rows = days.attach(nearby.withColumn("day", day_start()))
         features = derive(rows, (*LAGS, *ROLLING), Slices.plan(rows, HotCities.find(nearby)))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.columns import KEY, POLLUTANTS, WEATHER
-from airshed.operators.lookup import CityLookup
+from airshed.operators.lookup import Lookup
 
 HISTOGRAM_BINS, DENSITY_POINTS, RESPONSE_BINS = 50, 200, 20
 
@@ -75,7 +75,7 @@ def _per_bin(
     """
     margin = "if(min(value) = max(value), 0.5D, 0D)"
     extremes = F.expr(f"min(value) - {margin} AS low"), F.expr(f"max(value) + {margin} AS high")
-    ranges = CityLookup.of(values.groupBy("city", *by).agg(*extremes, *also), by)
+    ranges = Lookup.of(values.groupBy("city", *by).agg(*extremes, *also), ["city", *by])
     number = F.expr(f"int(least(floor(try_divide({bins} * (value - low), high - low)), {bins - 1})) AS bin")
     return ranges.attach(values).groupBy(*ranges.values.columns, number).agg(*map(F.expr, summary))
 

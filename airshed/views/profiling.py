@@ -17,7 +17,7 @@ from airshed.functions.levels import level_text
 from airshed.functions.utc import calendar_field
 from airshed.operators.correlation import city_correlations
 from airshed.operators.hot_cities import HotCities
-from airshed.operators.lookup import CityLookup
+from airshed.operators.lookup import Lookup
 from airshed.operators.quantiles import city_quantiles, quantiles_name
 from airshed.operators.slices import Slices
 
@@ -72,7 +72,7 @@ def _with_fences(values: DataFrame, hot: HotCities, by: Sequence[str] = ()) -> D
         .selectExpr("city", *by, f"{quartiles}[0] AS q1", f"{quartiles}[1] AS median", f"{quartiles}[2] AS q3")
         .selectExpr("*", "q1 - 1.5D * (q3 - q1) AS low_fence", "q3 + 1.5D * (q3 - q1) AS high_fence")
     )
-    fenced = CityLookup.of(fences, by).attach(values)
+    fenced = Lookup.of(fences, ["city", *by]).attach(values)
     return fenced.withColumn("outside", F.expr("real_aqi < low_fence OR real_aqi > high_fence"))
 
 
@@ -178,7 +178,7 @@ def approximate_caps(store: DataFrame) -> DataFrame:
         *(F.expr(f"approx_percentile({name}, {CAP_QUANTILE}, {SKETCH_ACCURACY}) AS cap_{name}") for name in CAPPED)
     )
     counted = (
-        CityLookup.of(sketches)
+        Lookup.of(sketches)
         .attach(store)
         .groupBy("city")
         .agg(

@@ -29,7 +29,7 @@ def store_rows(
 
 
 def odd_store(not_a_number: float | None = NAN) -> list[dict]:
-    """Three ordinary cities, and others that are constant, empty, too short, off the hour or awkwardly named."""
+    """Three ordinary cities, and others that are constant, empty, short, spiky, off the hour or awkwardly named."""
     return [
         *store_rows("Alpha", range(-330, 0), seed=1),
         *store_rows("alpha ", [*range(-2000, -1900), *range(-150, 0)], seed=2, level=70),
@@ -37,6 +37,7 @@ def odd_store(not_a_number: float | None = NAN) -> list[dict]:
         *({**row, "so2": None, "real_aqi": 0.1} for row in store_rows("Constant", range(-120, 0), seed=4)),
         *({**row, "real_aqi": not_a_number} for row in store_rows("Unlabelled", range(-90, -5), seed=5)),
         *store_rows("Just long enough", range(-74, 0), seed=6, missing=0),
+        *store_rows("Two odd hours", [*range(-360, -71, 24), -66, -54], seed=9, missing=0),
         *store_rows("", [-3], seed=7, missing=1),
         *({**row, "real_aqi": 0.0} for row in store_rows("Ahead", [-1, 12, 40], seed=8)),
     ]

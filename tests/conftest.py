@@ -1,4 +1,5 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -10,20 +11,22 @@ from airshed.sources.lake import Lake
 from tests.builders import odd_tables
 from tests.support import land, land_copies, setting
 
+# Every city of more than 100 rows is hot, and no lookup is small enough to broadcast.
+CUTTING_SETTINGS = {HOT_ROWS_SETTING: "100", BROADCAST_BYTES_SETTING: "0"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session whose time zone is far from UTC, since no result may depend on it."""
+    """A local session whose time zone is far from UTC, since no result may depend on it. A task gets two tries."""
     session = build_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.ui.showConsoleProgress": "false",
-            # Tiny tables spend their time on planning and compiling, which these three cut short.
+            # Tiny tables spend their time on planning and compiling, which these two cut short.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.ui.explainMode": "simple",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         },
@@ -74,11 +77,22 @@ def lake(spark, odd_data, tmp_path) -> Lake:
 
 @pytest.fixture
 def cut_cities(spark):
-    """Make small tables take the paths meant for huge ones: cities above 100 rows are hot, and no lookup is small."""
-    with setting(spark, HOT_ROWS_SETTING, "100"), setting(spark, BROADCAST_BYTES_SETTING, "0"):
+    """Make small tables take the paths meant for huge ones."""
+    with ExitStack() as settings:
+        for name, value in CUTTING_SETTINGS.items():
+            settings.enter_context(setting(spark, name, value))
         yield
 
 
+@pytest.fixture(scope="session")
+def cutting_spark(spark):
+    """A second session in which the settings of ``cut_cities`` always hold."""
+    session = spark.newSession()
+    for name, value in CUTTING_SETTINGS.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.fixture(params=["whole", "cut"])
 def either_layout(request):
     """Run a test once with whole cities and once with cities cut into pieces."""

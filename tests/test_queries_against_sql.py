@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -16,29 +17,45 @@ def _statement(name: str) -> str | None:
 
 STATEMENTS = {name: sql for name in QUERIES if (sql := _statement(name))}
 
-# The queries whose plan changes when a city is hot.
+# The queries whose plan changes when a city is hot or a lookup is large.
 CUTTING_QUERIES = (
     "backfill_features", "hourly_ingest", "ingest_catch_up", "export_city_series", "weather_nearest_join",
     "clean_readings", "daily_index", "cap_outliers", "fill_all_gaps", "lag_features", "rolling_features",
     "future_targets", "training_matrix", "mean_imputation", "describe_columns", "index_histogram",
     "index_box_by_month", "index_outliers", "smoothed_index", "index_autocorrelation", "score_stored_rows",
     "forecast_from_latest_row", "production_model_errors", "persistence_errors", "linear_attributions",
-    "stream_weather_match", "stream_window_features", "index_density", "index_response",
+    "stream_weather_match", "stream_window_features", "index_density", "index_response", "register_runs",
+    "promote_best_versions",
 )
+CASES = [
+    *((name, "sample") for name in STATEMENTS),
+    *((name, "odd") for name in STATEMENTS),
+    *((name, "cut") for name in CUTTING_QUERIES),
+]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(spark, medium_data, name):
-    expected = run_sql(medium_data, STATEMENTS[name])
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, medium_data), expected)
+@pytest.fixture(scope="module")
+def inputs(spark, cutting_spark, medium_data, odd_data):
+    """The session and the data folder for each kind of case."""
+    return {"sample": (spark, medium_data), "odd": (spark, odd_data), "cut": (cutting_spark, medium_data)}
+
 
+@pytest.fixture(scope="module")
+def results(request, inputs):
+    """The selected cases' results. One small query keeps a single core busy, so several run ahead of their tests."""
+    selected = [test.callspec.params for test in request.session.items if test.module is request.module]
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql_on_odd_rows(spark, odd_data, name):
-    assert_same_rows(QUERIES[name](spark, odd_data), run_sql(odd_data, STATEMENTS[name]))
+    def run(name: str, kind: str):
+        return QUERIES[name](*inputs[kind]).toArrow()
 
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(case["name"], case["kind"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("name", CUTTING_QUERIES)
-def test_query_matches_its_sql_when_cities_are_cut(spark, medium_data, cut_cities, name):
-    assert_same_rows(QUERIES[name](spark, medium_data), run_sql(medium_data, STATEMENTS[name]))
+
+@pytest.mark.parametrize(("name", "kind"), CASES)
+def test_query_matches_its_sql(inputs, results, name, kind):
+    _, data_dir = inputs[kind]
+    expected = run_sql(data_dir, STATEMENTS[name])
+    assert expected.num_rows > 0
+    assert_same_rows(results[name, kind].result(), expected)

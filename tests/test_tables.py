@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from airshed.columns import KEY
@@ -62,6 +63,21 @@ def test_a_stop_during_a_write_loses_nothing_and_a_rerun_completes_it(spark, tab
     assert records(table.read()) == [*before, ("B", at(0), 4.0, None)] and table.notes()["step"] == 2
 
 
+def test_tasks_that_die_midway_change_neither_rows_nor_counts(spark, tmp_path):
+    def die_on_first_try(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("This task stands for a lost executor.")
+
+    def flaky(start: int, stop: int, value: float):
+        rows = spark.range(start, stop, 1, 2).selectExpr("'A' AS city", "timestamp_seconds(id) AS ts", f"{value}D AS x")
+        return rows.mapInArrow(die_on_first_try, rows.schema)
+
+    table = KeyedTable(spark, str(tmp_path), KEY, period_hours=1, seed=flaky(0, 9000, 1.0))
+    assert table.upsert(flaky(8000, 20_000, 2.0)).counts() == WriteCounts(inserted=11_000, updated=1000)
+    assert records(table.read().groupBy("x").count()) == [(1.0, 8000), (2.0, 12_000)]
+
+
 def test_a_reader_keeps_its_version_and_superseded_folders_are_listed(spark, table):
     table.upsert(_batch(spark, [("A", at(0), 3.0)]))
     snapshot = table.between(at(0))
