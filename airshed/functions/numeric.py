@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NAN_SQL = "double('NaN')"
-_FIXED_POINT = 2.0**43
 
 
 def double_sql(value: float) -> str:
@@ -25,11 +24,6 @@ def at_least_zero(value: Column) -> Column:
     return F.when(value < 0, 0.0).otherwise(value)
 
 
-def repeatable_sum(name: str) -> Column:
-    """A sum, of magnitude below a million, that does not depend on the order of addition. It is good to 12 decimals."""
-    return F.sum(F.rint(F.col(name) * _FIXED_POINT).cast("long")) / _FIXED_POINT
-
-
 def quantile_ranks(quantile: float, size: int) -> tuple[int, int]:
     """The two places, from 0, between which a quantile of ``size`` sorted values lies."""
     position = quantile * (size - 1)
