@@ -1,5 +1,6 @@
 """Exact row numbers that never bring a whole ordering into one task."""
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators.slices import OVER_WHOLE_SLICE, Slices, over_series, over_slices
-from airshed.session import materialize, small_frame
+from airshed.session import materialize
 
 
 def number_series(rows: DataFrame, slices: Slices) -> DataFrame:
@@ -40,9 +41,10 @@ def number_all(rows: DataFrame, *order: str | Column) -> tuple[DataFrame, int]:
     )
     ranges = sorted(ranged.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
     *offsets, total = accumulate((size for _, _, size in ranges), initial=0)
-    shifts = [(number, offset - first) for (number, first, _), offset in zip(ranges, offsets)]
-    numbered = ranged.join(F.broadcast(small_frame(rows.sparkSession, shifts, "_range int, _shift long")), "_range")
-    return numbered.selectExpr(*rows.columns, "_serial + _shift AS row_no"), total
+    shifts = {number: offset - first for (number, first, _), offset in zip(ranges, offsets)}
+    by_range = json.dumps([shifts.get(number) for number in range(max(shifts, default=0) + 1)])
+    shift = F.from_json(F.lit(by_range), "array<bigint>")[F.col("_range")]
+    return ranged.select(*rows.columns, (F.col("_serial") + shift).alias("row_no")), total
 
 
 def number_groups(rows: DataFrame, group: Sequence[str], order: str, block: str) -> DataFrame:
