@@ -5,12 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from airshed.columns import DERIVED, HORIZONS, LAG_OFFSETS, ROLLING_LENGTHS, STORED
-from airshed.features.cleaning import CAPPED, GAP_REACH, cap_spikes, clean, hot_caps
+from airshed.features.cleaning import GAP_REACH, cap_spikes, clean, hot_caps
 from airshed.functions.air_index import IndexScale
 from airshed.functions.utc import CALENDAR_FIELDS
 from airshed.operators.shifts import Formula, add_formulas, lag, lead, rolling_mean, rolling_std
 from airshed.operators.slices import Repeats, Slices
-from airshed.session import materialize
 
 FEATURES = {
     **{name: Formula(sql) for name, sql in CALENDAR_FIELDS.items()},
@@ -59,7 +58,7 @@ def build_feature_rows(
     caps = None
     if slices.hot:
         hot_rows = slices.apply(slices.hot.only(series), indexed, GAP_REACH, GAP_REACH, repeats)
-        caps = hot_caps(materialize(hot_rows.select("city", *CAPPED)))
+        caps = hot_caps(hot_rows, slices.hot)
 
     def featured(sliced: DataFrame) -> DataFrame:
         return add_formulas(cap_spikes(indexed(sliced), caps), formulas)

@@ -9,10 +9,10 @@ from airshed.columns import CONTINUOUS_MEASURES, FORECAST_INPUTS, KEY, STUDY_INP
 from airshed.features.derived import derive
 from airshed.functions.numeric import double_sql
 from airshed.functions.utc import CALENDAR_FIELDS
-from airshed.operators.gaps import fill_all_gaps
-from airshed.operators.numbering import number_all, number_series
+from airshed.operators.gaps import fill_all_gaps, gap_filling
+from airshed.operators.numbering import number_all, number_series, series_numbering
 from airshed.operators.sampling import random_split
-from airshed.operators.slices import Slices
+from airshed.operators.slices import SLICE, Slices
 
 IS_TRAIN, IS_TEST = "split = 'train'", "split = 'test'"
 
@@ -39,14 +39,22 @@ def training_matrix(store: DataFrame, inputs: Sequence[str] = FORECAST_INPUTS) -
     """
     slices = Slices.plan(store)
     labelled = derive(store, [*inputs, *TARGETS], slices).na.drop(subset=list(TARGETS))
-    return split_each_city(labelled, slices).selectExpr(*KEY, *inputs, *TARGETS, "split")
+    return split_each_city(labelled.selectExpr(*KEY, *inputs, *TARGETS, SLICE), slices).drop(SLICE)
 
 
-def scoring_matrix(store: DataFrame, slices: Slices | None = None, also: Sequence[str] = ()) -> DataFrame:
-    """Every stored row with the forecasters' inputs, their gaps filled, and the unfilled features ``also``."""
-    slices = slices or Slices.plan(store)
-    derived = derive(store, [*FORECAST_INPUTS, *also], slices)
-    return fill_all_gaps(derived, slices, _nullable(FORECAST_INPUTS))
+def scoring_matrix(store: DataFrame, inputs: Sequence[str] = FORECAST_INPUTS) -> DataFrame:
+    """Every stored row with a forecaster's ``inputs``, their gaps filled."""
+    slices = Slices.plan(store)
+    return fill_all_gaps(derive(store, inputs, slices), slices, _nullable(inputs))
+
+
+def held_out_matrix(store: DataFrame, inputs: Sequence[str] = FORECAST_INPUTS) -> DataFrame:
+    """The test rows of the ``training_matrix``, with inputs that are filled as in the ``scoring_matrix``."""
+    slices = Slices.plan(store)
+    is_labelled = " AND ".join(f"{name} IS NOT NULL" for name in TARGETS)
+    derived = derive(store, [*inputs, *TARGETS], slices)
+    rows = slices.carry(derived, gap_filling(_nullable(inputs)), series_numbering(is_labelled))
+    return rows.where(is_labelled).selectExpr("*", _split_sql("n_rows")).where(IS_TEST)
 
 
 def latest_inputs(store: DataFrame, inputs: Sequence[str]) -> DataFrame:

@@ -38,9 +38,13 @@ def interpolate_quantile(quantile: float, size: int, lower: float, upper: float)
     return (math.ceil(position) - position) * lower + (position - math.floor(position)) * upper
 
 
-def quantile_sql(ordered: str, quantile: str) -> str:
-    """SQL for ``interpolate_quantile`` over the sorted array ``ordered``."""
-    position = f"({quantile} * (size({ordered}) - 1))"
-    lower, upper = (f"get({ordered}, int({side}{position}))" for side in ("floor", "ceil"))
-    between = f"(ceil{position} - {position}) * {lower} + ({position} - floor{position}) * {upper}"
-    return f"if({lower} = {upper}, {lower}, {between})"
+def quantile_ranks_sql(quantile: str, size: str) -> tuple[str, str]:
+    """SQL for ``quantile_ranks``."""
+    return f"floor({quantile} * ({size} - 1))", f"ceil({quantile} * ({size} - 1))"
+
+
+def quantile_sql(quantile: str, size: str, value_at: str) -> str:
+    """SQL for ``interpolate_quantile``. ``value_at`` is SQL for the value at the rank ``{0}``."""
+    position, (below, above) = f"{quantile} * ({size} - 1)", quantile_ranks_sql(quantile, size)
+    lower, upper = value_at.format(below), value_at.format(above)
+    return f"if({lower} = {upper}, {lower}, ({above} - {position}) * {lower} + ({position} - {below}) * {upper})"

@@ -54,6 +54,11 @@ def day_start() -> Column:
     return F.expr("timestamp_seconds(floor(unix_seconds(ts) / 86400) * 86400)")
 
 
+def epoch_day_sql(later_by: timedelta = timedelta()) -> str:
+    """SQL for the number, from 1970, of the day that holds ``ts`` or a time whole seconds later."""
+    return f"floor((unix_seconds(ts) + {later_by // timedelta(seconds=1)}) / 86400)"
+
+
 def hours_later_sql(hours: str) -> str:
     """SQL for ``ts`` plus the number of hours in column ``hours``."""
     return f"timestamp_micros(unix_micros(ts) + {hours} * {MICROS_PER_HOUR})"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.slices import OVER_WHOLE_SLICE, Slices, over_series, over_slices
+from airshed.operators.slices import OVER_WHOLE_SLICE, SLICE, Carry, Slices, over_series, over_slices
 
 _EARLIER, _LATER = "_earlier", "_later"
 
@@ -20,35 +20,34 @@ def fill_short_gaps(sliced: DataFrame, columns: Sequence[str], reach: int) -> Da
 
 def fill_all_gaps(rows: DataFrame, slices: Slices, columns: Sequence[str]) -> DataFrame:
     """Give a null its city's nearest earlier value however far back, else the nearest later one, else 0."""
+    return slices.carry(rows, gap_filling(columns))
+
+
+def gap_filling(columns: Sequence[str]) -> Carry:
+    """``fill_all_gaps`` in parts. Within a cut city's slice values only move forward; other slices do the rest."""
     # A row without an earlier value lies before the first value of its slice, so no forward-looking frame,
     # which Spark evaluates in quadratic time, is needed.
-    filled = {
+    within = {
         name: F.expr(
-            f"coalesce(last({name}, true) {over_series('UNBOUNDED PRECEDING')}, {_EARLIER}.{name}, "
-            f"first({name}, true) {OVER_WHOLE_SLICE}, {_LATER}.{name}, 0)"
+            f"coalesce(last({name}, true) {over_series('UNBOUNDED PRECEDING')}, "
+            f"CASE WHEN {SLICE} = 0 THEN coalesce(first({name}, true) {OVER_WHOLE_SLICE}, 0) END)"
         )
         for name in columns
     }
-    return _with_values_beyond_slice(rows, slices, columns).withColumns(filled).drop(_EARLIER, _LATER)
-
 
-def _with_values_beyond_slice(rows: DataFrame, slices: Slices, columns: Sequence[str]) -> DataFrame:
-    """Add the structs ``_EARLIER`` and ``_LATER``: each column's nearest value before and after the row's slice."""
-    rows = slices.assign(rows)
-    if not slices.cuts:
-        nothing = F.expr(f"CASE WHEN false THEN struct({', '.join(columns)}) END")
-        return rows.withColumns({_EARLIER: nothing, _LATER: nothing})
-
-    def nearest(edge: str, descending: bool) -> str:
-        frame = over_slices("UNBOUNDED PRECEDING", "1 PRECEDING", descending)
+    def nearest(edge: str, frame: str) -> str:
         return f"struct({', '.join(f'last({edge}_{name}, true) {frame} AS {name}' for name in columns)})"
 
-    return slices.join_summaries(
-        rows,
+    return Carry(
+        within=lambda sliced: sliced.withColumns(within),
         per_slice=[
             f"{edge}_by({name}, CASE WHEN {name} IS NOT NULL THEN ts END) AS {edge}_{name}"
             for name in columns
             for edge in ("min", "max")
         ],
-        across=[f"{nearest('max', False)} AS {_EARLIER}", f"{nearest('min', True)} AS {_LATER}"],
+        across=[
+            f"{nearest('max', over_slices('UNBOUNDED PRECEDING', '1 PRECEDING'))} AS {_EARLIER}",
+            f"{nearest('min', over_slices('UNBOUNDED PRECEDING', 'CURRENT ROW', descending=True))} AS {_LATER}",
+        ],
+        corrections={name: f"coalesce({name}, {_EARLIER}.{name}, {_LATER}.{name}, 0)" for name in columns},
     )

@@ -4,42 +4,25 @@ Per-city work is cheapest when a city's rows meet in one task. One narrow counti
 that is safe. The rest are *hot*, and every operator that groups by city cuts them into pieces.
 """
 
-import math
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.salting import PIECES, SALT, salted, salted_join
-from airshed.session import small_frame
+from airshed.operators.lookup import Lookup
+from airshed.operators.salting import HOT_ROWS_SETTING, MIN_HOT_ROWS, PIECES, SALT, hot_rows_floor, salted, salted_join
+from airshed.session import materialize, small_frame
 
-# Session setting that fixes the number of rows above which a city is hot.
-HOT_ROWS_SETTING = "spark.airshed.hotCityRows"
-# Without it, a city is hot above one core's share of the rows, held within these bounds.
-MIN_HOT_ROWS = 25_000
-MAX_HOT_ROWS = 1_000_000
-# Hot rows are cut into about this many pieces at most, which bounds everything that is collected or broadcast here.
-MAX_PIECES = 20_000
+# Without the session setting, a city is hot above one core's share of the rows, held between the floor and this.
+MAX_HOT_ROWS = 400_000
 MIN_PIECE_ROWS = 100
-
-
-def hot_rows_floor(spark: SparkSession) -> int:
-    """The number of rows up to which no group needs cutting."""
-    return int(spark.conf.get(HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
-
-
-class Span(NamedTuple):
-    """A stretch of one city's series, from ``first`` to ``last`` in epoch microseconds, and its row count."""
-
-    city: str
-    first: int
-    last: int
-    size: int
+# Up to this many hot cities and pieces, any table about them is small enough to broadcast without measuring it.
+FEW_CITIES, FEW_PIECES = 200, 10_000
 
 
 def span_aggregates() -> list[Column]:
-    """The aggregates that describe a group of one city's rows as a ``Span``."""
+    """The aggregates that describe a stretch of one series: ``first`` and ``last`` in epoch microseconds, ``size``."""
     return [
         F.expr("unix_micros(min(ts)) AS first"),
         F.expr("unix_micros(max(ts)) AS last"),
@@ -49,42 +32,62 @@ def span_aggregates() -> list[Column]:
 
 @dataclass(frozen=True)
 class HotCities:
-    """At most ``MAX_PIECES`` hot cities, and the number of rows that a piece of one should hold."""
+    """Any number of hot cities with their ``span_aggregates``, and the number of rows that a piece of one should hold.
+
+    That number is bounded however many rows there are. ``names`` lists the cities if they and their pieces are few.
+    """
 
-    spans: tuple[Span, ...] = ()
+    spans: Lookup | None = None
     piece_rows: int = MIN_HOT_ROWS
+    names: tuple[str, ...] = ()
 
     @classmethod
     def find(cls, rows: DataFrame) -> "HotCities":
         """Count ``rows`` per city. The answer also holds for any subset of them."""
         spark = rows.sparkSession
-        sizes = rows.groupBy("city").agg(*span_aggregates()).where(f"size > {hot_rows_floor(spark)}")
-        # A city beyond the largest MAX_PIECES is no larger than one piece, so there is nothing to cut.
-        large = [Span(*row) for row in sizes.orderBy(F.desc("size")).take(MAX_PIECES)]
-        if not large:
+        large = rows.groupBy("city").agg(*span_aggregates()).where(f"size > {hot_rows_floor(spark)}")
+        largest = large.orderBy(F.desc("size")).take(FEW_CITIES + 1)
+        if not largest:
             return cls()
-        core_share = rows.count() // spark.sparkContext.defaultParallelism
-        hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, str(min(max(core_share, MIN_HOT_ROWS), MAX_HOT_ROWS))))
-        hot = tuple(span for span in large if span.size > hot_rows)
-        return cls(hot, max(hot_rows // 8, math.ceil(sum(span.size for span in hot) / MAX_PIECES), MIN_PIECE_ROWS))
+        hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, None) or _share_of_one_core(rows))
+        hot = [span for span in largest if span.size > hot_rows]
+        if not hot:
+            return cls()
+        piece_rows = max(hot_rows // 4, MIN_PIECE_ROWS)
+        if len(hot) > FEW_CITIES or sum(span.size for span in hot) > FEW_PIECES * piece_rows:
+            return cls(Lookup.of(large.where(f"size > {hot_rows}")), piece_rows)
+        spans = Lookup(small_frame(spark, hot, large.schema), ["city"], is_small=True)
+        return cls(spans, piece_rows, tuple(span.city for span in hot))
 
     def __bool__(self) -> bool:
-        return bool(self.spans)
+        return self.spans is not None
+
+    def lookup(self, values: DataFrame, key: Sequence[str]) -> Lookup:
+        """A ``Lookup`` of a few rows per hot city or per piece."""
+        return Lookup(materialize(values), list(key), is_small=True) if self.names else Lookup.of(values, key)
 
     def only(self, rows: DataFrame) -> DataFrame:
-        """The rows of hot cities."""
-        return rows.join(self._piece_counts(rows.sparkSession), "city", "left_semi")
+        """The rows of hot cities. If they are few, their names reach the scan."""
+        return rows.where(F.col("city").isin(*self.names)) if self.names else self._per_city().attach(rows)
+
+    def marked(self, rows: DataFrame, spread_by: str = "ts") -> DataFrame:
+        """Add ``PIECES``: the number of pieces of a hot city, and null for an ordinary one."""
+        counts = self._per_city(f"int(ceil(size / {self.piece_rows})) AS _city_pieces")
+        return counts.attach(rows, "left", spread_by).withColumnRenamed("_city_pieces", PIECES)
 
     def salted(self, rows: DataFrame) -> DataFrame:
         """Add ``SALT``: 0 for an ordinary city, and for a hot one a piece number from 1, drawn from ``ts``."""
-        return salted(rows, self._piece_counts(rows.sparkSession), "ts") if self else rows.withColumn(SALT, F.lit(0))
+        return salted(self.marked(rows), "ts") if self else rows.withColumn(SALT, F.lit(0))
 
     def join(self, rows: DataFrame, per_city: DataFrame, how: str = "inner") -> DataFrame:
         """Give each row the values of its city, by an inner or a left join in which the hot cities are salted."""
         if not self:
             return rows.join(per_city, "city", how)
-        return salted_join(rows, per_city, ["city"], self._piece_counts(rows.sparkSession), "ts", how)
+        return salted_join(self.marked(rows), self.marked(per_city, "city"), ["city"], "ts", how)
+
+    def _per_city(self, *columns: str) -> Lookup:
+        return replace(self.spans, values=self.spans.values.selectExpr("city", *columns))
+
 
-    def _piece_counts(self, spark: SparkSession) -> DataFrame:
-        counts = [(span.city, math.ceil(span.size / self.piece_rows)) for span in self.spans]
-        return F.broadcast(small_frame(spark, counts, f"city string, {PIECES} int"))
+def _share_of_one_core(rows: DataFrame) -> int:
+    return min(max(rows.count() // rows.sparkSession.sparkContext.defaultParallelism, MIN_HOT_ROWS), MAX_HOT_ROWS)

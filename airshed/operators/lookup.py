@@ -6,18 +6,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.hot_cities import MAX_PIECES, hot_rows_floor
-from airshed.operators.salting import PIECES, salted_join
+from airshed.operators.salting import PIECES, hot_rows_floor, salted_join
 from airshed.session import materialize
 
 # Session setting for the size, measured as JSON text, up to which such values are sent to every executor.
 BROADCAST_BYTES_SETTING = "spark.airshed.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
+# A few pieces per shuffle partition spread a key as evenly as any number would.
+_PIECES_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """One row per ``key``, computed once and measured.
+    """One row, or a few, per ``key``, computed once and measured.
 
     Spark cannot know the size of an aggregate in advance, so it would shuffle all rows to join them with it. A lookup
     that proves small is broadcast instead. Any other is joined with the frequent keys salted.
@@ -26,24 +27,31 @@ class Lookup:
     values: DataFrame
     key: list[str]
     is_small: bool
+    # The first and the last city of the values. An inner join passes them to the scan, which skips files by them.
+    cities: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, values: DataFrame, key: Sequence[str] = ("city",)) -> "Lookup":
         """Compute and measure ``values``."""
         values = materialize(values)
-        size = values.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+        bounds = ["min(city)", "max(city)"] if "city" in key else []
+        size, *cities = values.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)", *bounds).first()
         limit = int(values.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        return cls(values, list(key), size <= limit)
+        return cls(values, list(key), size <= limit, tuple(cities))
 
     def attach(self, rows: DataFrame, how: str = "inner", spread_by: str = "ts") -> DataFrame:
         """``rows`` with their values, by an inner or a left join. ``spread_by`` tells the rows of a key apart."""
+        if self.cities and how == "inner":
+            rows = rows.where(F.col("city").between(*self.cities))
         if self.is_small:
             return rows.join(F.broadcast(self.values), self.key, how)
+
         piece_rows = hot_rows_floor(rows.sparkSession)
+        most = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         frequent = rows.groupBy(*self.key).count().where(f"count > {piece_rows}").orderBy(F.desc("count"), *self.key)
-        # A few pieces per shuffle partition spread a key as evenly as any number would.
-        most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        pieces = materialize(frequent.limit(MAX_PIECES)).selectExpr(
+        # Any key beyond these has less than one part in ``most`` of the rows, which fills no partition.
+        pieces = materialize(frequent.limit(most)).selectExpr(
             *self.key, f"int(least(ceil(count / {piece_rows}), {most})) AS {PIECES}"
         )
-        return salted_join(rows, self.values, self.key, pieces, spread_by, how)
+        sides = (side.join(F.broadcast(pieces), self.key, "left") for side in (rows, self.values))
+        return salted_join(*sides, self.key, spread_by, how)

@@ -7,25 +7,28 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airshed.operators.slices import OVER_WHOLE_SLICE, Slices, over_series, over_slices
+from airshed.operators.slices import OVER_WHOLE_SLICE, Carry, Slices, over_series, over_slices
 from airshed.session import materialize
 
 
 def number_series(rows: DataFrame, slices: Slices) -> DataFrame:
     """Add ``row_no``, a row's place from 0 in its city's time order, and ``n_rows``, the city's row count."""
-    rows = slices.assign(rows)
-    place, size = f"bigint(row_number() {over_series()}) - 1", f"count(*) {OVER_WHOLE_SLICE}"
-    if slices.cuts:
-        rows = slices.join_summaries(
-            rows,
-            per_slice=["count(*) AS size"],
-            across=[
-                f"sum(size) {over_slices('UNBOUNDED PRECEDING', '1 PRECEDING')} AS _offset",
-                f"sum(size) {over_slices('UNBOUNDED PRECEDING', 'UNBOUNDED FOLLOWING')} AS _total",
-            ],
-        )
-        place, size = f"{place} + coalesce(_offset, 0)", f"coalesce(_total, {size})"
-    return rows.selectExpr("*", f"{place} AS row_no", f"{size} AS n_rows").drop("_offset", "_total")
+    return slices.carry(rows, series_numbering())
+
+
+def series_numbering(counted: str = "true") -> Carry:
+    """``number_series`` in parts, counting only the rows for which the SQL condition ``counted`` holds."""
+    place = f"count_if({counted}) {over_series('UNBOUNDED PRECEDING')} - 1 AS row_no"
+    size = f"count_if({counted}) {OVER_WHOLE_SLICE} AS n_rows"
+    return Carry(
+        within=lambda sliced: sliced.selectExpr("*", place, size),
+        per_slice=["max(n_rows) AS size"],
+        across=[
+            f"sum(size) {over_slices('UNBOUNDED PRECEDING', 'CURRENT ROW')} - size AS _offset",
+            f"sum(size) {over_slices('UNBOUNDED PRECEDING', 'UNBOUNDED FOLLOWING')} AS _total",
+        ],
+        corrections={"row_no": "row_no + _offset", "n_rows": "_total"},
+    )
 
 
 def number_all(rows: DataFrame, *order: str | Column) -> tuple[DataFrame, int]:

@@ -1,29 +1,31 @@
 """Spreading the rows of frequent keys over several tasks.
 
-``pieces`` lists the frequent keys, a bounded number of them, each with the number of ``PIECES`` to spread it over.
+Rows come with a column ``PIECES``: the number of pieces to spread their key over, or null for an ordinary key.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SALT, PIECES = "_salt", "_pieces"
 
+# Session setting that fixes the number of rows above which a city, or any other key, is hot.
+HOT_ROWS_SETTING = "spark.airshed.hotCityRows"
+MIN_HOT_ROWS = 25_000
 
-def salted(rows: DataFrame, pieces: DataFrame, spread_by: str) -> DataFrame:
-    """Add ``SALT``: 0 for an ordinary key, and for a frequent one a piece number from 1, drawn from ``spread_by``."""
-    return _with_salt(rows, pieces, f"coalesce(pmod(hash({spread_by}), {PIECES}) + 1, 0)")
 
+def hot_rows_floor(spark: SparkSession) -> int:
+    """The number of rows up to which no group needs cutting."""
+    return int(spark.conf.get(HOT_ROWS_SETTING, str(MIN_HOT_ROWS)))
 
-def salted_join(
-    rows: DataFrame, values: DataFrame, key: Sequence[str], pieces: DataFrame, spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """An inner or left join in which a frequent key's ``values`` are repeated for each piece of its ``rows``."""
-    repeated = _with_salt(values, pieces, f"explode(sequence(0, coalesce({PIECES}, 0)))")
-    return salted(rows, pieces, spread_by).join(repeated, [*key, SALT], how).drop(SALT)
 
+def salted(rows: DataFrame, spread_by: str) -> DataFrame:
+    """Add ``SALT``: 0 for an ordinary key, and for a frequent one a piece number from 1, drawn from ``spread_by``."""
+    return rows.withColumn(SALT, F.expr(f"coalesce(pmod(hash({spread_by}), {PIECES}) + 1, 0)")).drop(PIECES)
 
-def _with_salt(rows: DataFrame, pieces: DataFrame, salt: str) -> DataFrame:
-    key = [name for name in pieces.columns if name != PIECES]
-    return rows.join(F.broadcast(pieces), key, "left").withColumn(SALT, F.expr(salt)).drop(PIECES)
+
+def salted_join(rows: DataFrame, values: DataFrame, key: Sequence[str], spread_by: str, how: str) -> DataFrame:
+    """An inner or left join in which a frequent key's ``values`` are repeated for each piece of its ``rows``."""
+    repeated = values.withColumn(SALT, F.expr(f"explode(sequence(0, coalesce({PIECES}, 0)))")).drop(PIECES)
+    return salted(rows, spread_by).join(repeated, [*key, SALT], how).drop(SALT)

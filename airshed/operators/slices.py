@@ -4,23 +4,24 @@ A window partitioned by city alone puts a whole series into one task. Here windo
 *slice*. An ordinary city is the single slice 0. A hot city is cut along its time axis into slices 1, 2, ... of
 about equal row counts, and each slice borrows from its neighbours the rows that a window can reach. The cuts
 come from exact counts, so results are exactly those of an uncut series, however dense or bursty it is.
+The counts and the cuts are tables themselves, so there may be any number of hot cities and slices.
 """
 
 import math
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import chain, groupby
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.columns import KEY
+from airshed.functions.numeric import double_sql
 from airshed.operators.dedupe import keep_highest
-from airshed.operators.hot_cities import HotCities, Span, span_aggregates
-from airshed.session import small_frame
+from airshed.operators.hot_cities import HotCities, span_aggregates
+from airshed.operators.salting import PIECES
+from airshed.session import materialize
 
 SLICE, _OWNED = "_slice", "_owned"
 # Slices are assembled from counted spans. A slice borrows whole spans, so more of them mean less overlap.
@@ -56,54 +57,59 @@ class Repeats(NamedTuple):
     most: float = math.inf
 
 
-class _Reach(NamedTuple):
-    """A slice reads its city's times from ``first`` to ``last``, and owns those from ``own_first`` to ``own_last``."""
+class Carry(NamedTuple):
+    """A computation that can depend on all of a city's rows, in parts that each see one slice.
 
-    city: str
-    first: int
-    last: int
-    number: int
-    own_first: int
-    own_last: int
+    ``within`` runs windows inside each slice, which settles an uncut city. For a cut one, the SQL aggregates
+    ``per_slice`` sum up each slice's result, the SQL windows ``across`` run over these summaries (see
+    ``over_slices``), and ``corrections`` is SQL, by column, that takes their outcome into the rows.
+    """
+
+    within: Step
+    per_slice: Sequence[str]
+    across: Sequence[str]
+    corrections: dict[str, str]
 
 
 @dataclass(frozen=True)
 class Slices:
-    """How the hot cities of a set of rows are cut: per city, its slices in time order, each a run of spans."""
+    """How the hot cities of a set of rows are cut.
+
+    ``spans`` holds their counted stretches of time (``city``, ``first``, ``last``, ``size``), each with its ``SLICE``.
+    """
 
     hot: HotCities
-    cuts: dict[str, list[list[Span]]]
+    spans: DataFrame | None = None
+    has_crowded_time: bool = False
 
     @classmethod
     def plan(cls, rows: DataFrame, hot: HotCities | None = None) -> "Slices":
         """Plan the cuts for ``rows``. Pass ``hot`` if it is known from a superset that is cheaper to count."""
         hot = HotCities.find(rows) if hot is None else hot
-        spans = sorted(_short_spans(rows, hot))
-        cities = groupby(spans, key=lambda span: span.city)
-        return cls(hot, {city: list(_runs(own, hot.piece_rows)) for city, own in cities})
+        if not hot:
+            return cls(hot)
+        spans, has_crowded_time = _short_spans(rows, hot)
+        rows_before = "sum(size) OVER (PARTITION BY city ORDER BY first) - size"
+        numbered = spans.selectExpr("*", f"int(({rows_before}) div {hot.piece_rows}) + 1 AS {SLICE}")
+        return cls(hot, numbered, has_crowded_time)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``SLICE`` to the planned rows, or to some of them, unless they carry it already."""
-        return rows if SLICE in rows.columns else _spread(rows, self._reaches()).drop(_OWNED)
+        return rows if SLICE in rows.columns else self._spread(rows).drop(_OWNED)
 
     def assign_with_neighbours(self, rows: DataFrame) -> DataFrame:
         """Like ``assign``, but each slice also gets copies of the nearest of ``rows`` before and after it."""
-        if not self.cuts:
+        if not self.hot:
             return self.assign(rows)
-        ends = defaultdict(list)
-        per_slice = self.assign(rows).where(f"{SLICE} > 0").groupBy("city", SLICE).agg(*span_aggregates())
-        for city, first, last, _ in sorted(per_slice.drop(SLICE).collect()):
-            ends[city] += first, last
-
-        def widened(reach: _Reach) -> _Reach:
-            times = ends[reach.city]
-            earlier, later = bisect_left(times, reach.first) - 1, bisect_right(times, reach.last)
-            return reach._replace(
-                first=times[earlier] if earlier >= 0 else reach.first,
-                last=times[later] if later < len(times) else reach.last,
-            )
-
-        return _spread(rows, map(widened, self._reaches())).drop(_OWNED)
+        ends = self.assign(self.hot.only(rows)).groupBy("city", SLICE).agg(*span_aggregates())
+        earlier, later = (over_slices("UNBOUNDED PRECEDING", "1 PRECEDING", descending) for descending in (False, True))
+        widened = {
+            "_from": F.expr(f"coalesce(max(last) {earlier}, _from)"),
+            "_to": F.expr(f"coalesce(min(first) {later}, _to)"),
+        }
+        own = self._reaches()
+        reaches = own.join(ends, ["city", SLICE], "left").withColumns(widened).select(*own.columns)
+        return self._deal(rows, reaches).drop(_OWNED)
 
     def apply(
         self, rows: DataFrame, windowed: Step, before: int = 0, after: int = 0, repeats: Repeats | None = None
@@ -115,49 +121,70 @@ class Slices:
         ``SLICE``, so further windows reuse the same shuffle and sort.
         """
         if repeats:
-            spread = _spread(self.uncrowded(rows, repeats.version), self._reaches(before, after, repeats.most))
+            spread = self._spread(self.uncrowded(rows, repeats.version), before, after, repeats.most)
             sliced = drop_superseded(spread, repeats.version)
         else:
-            sliced = _spread(rows, self._reaches(before, after))
+            sliced = self._spread(rows, before, after)
         return windowed(sliced).where(_OWNED).drop(_OWNED)
 
     def uncrowded(self, feed: DataFrame, version: str) -> DataFrame:
         """The feed, with its repeats reduced beforehand if one time has so many that no cut could spread them."""
-        spans = (span for runs in self.cuts.values() for span in chain(*runs))
-        return keep_highest(feed, KEY, version) if any(_is_crowded(span, self.hot) for span in spans) else feed
+        return keep_highest(feed, KEY, version) if self.has_crowded_time else feed
 
-    def join_summaries(self, rows: DataFrame, per_slice: Sequence[str], across: Sequence[str]) -> DataFrame:
-        """Tell the rows of hot cities about their city's other slices. Other rows get nulls.
+    def carry(self, rows: DataFrame, *carries: Carry) -> DataFrame:
+        """Run ``carries``, of which none may use another's result, over the planned rows or some of them.
 
-        ``per_slice`` are SQL aggregates that sum up a slice, and ``across`` are SQL window expressions over
-        these summaries (see ``over_slices``). There is one summary per slice, few enough to broadcast.
+        Every row passes through the windows once: ordinary cities on their way to the result, and hot ones on their
+        way to a checkpoint, from which they are summed up and corrected.
         """
+        windowed = reduce(lambda frame, carry: carry.within(frame), carries, self.assign(rows))
+        if not self.hot:
+            return windowed
+        cut = materialize(self.hot.only(windowed) if self.hot.names else windowed.where(f"{SLICE} > 0"))
         summaries = (
-            rows.where(f"{SLICE} > 0")
-            .groupBy("city", SLICE)
-            .agg(*map(F.expr, per_slice))
-            .selectExpr("city", SLICE, *across)
+            cut.groupBy("city", SLICE)
+            .agg(*(F.expr(sql) for carry in carries for sql in carry.per_slice))
+            .selectExpr("city", SLICE, *(sql for carry in carries for sql in carry.across))
         )
-        return rows.join(F.broadcast(summaries), ["city", SLICE], "left")
-
-    def _reaches(self, before: int = 0, after: int = 0, rows_per_time: float = 1) -> Iterator[_Reach]:
-        for city, runs in self.cuts.items():
-            # The ends of all spans, numbered so that the distinct times between two ends are never overstated.
-            times, places = [], []
-            for span in chain(*runs):
-                start = places[-1] + 1 if places else 0
-                times += span.first, span.last
-                places += start, start + max(math.ceil(span.size / rows_per_time) - 1, int(span.first < span.last))
-            place_of = dict(zip(times, places))
-            for number, run in enumerate(runs, start=1):
-                first, last = run[0].first, run[-1].last
-                earlier = max(bisect_right(places, place_of[first] - before) - 1, 0)
-                later = min(bisect_left(places, place_of[last] + after), len(places) - 1)
-                yield _Reach(city, times[earlier], times[later], number, first, last)
+        corrected = {name: f"{sql} AS {name}" for carry in carries for name, sql in carry.corrections.items()}
+        informed = self.hot.lookup(summaries, ["city", SLICE]).attach(cut)
+        finished = informed.selectExpr(*(corrected.get(name, name) for name in windowed.columns))
+        return windowed.where(f"{SLICE} = 0").union(finished)
+
+    def _spread(self, rows: DataFrame, before: int = 0, after: int = 0, rows_per_time: float = 1) -> DataFrame:
+        """Each row once for every slice that reads it, with ``SLICE`` and whether that slice owns it."""
+        if not self.hot:
+            return rows.withColumns({SLICE: F.lit(0), _OWNED: F.lit(True)})
+        return self._deal(rows, self._reaches(before, after, rows_per_time))
+
+    def _deal(self, rows: DataFrame, reaches: DataFrame) -> DataFrame:
+        owned = f"{SLICE} IS NULL OR unix_micros(ts) BETWEEN _own_from AND _own_to AS {_OWNED}"
+        joined = _join_time_ranges(rows, reaches, self.hot)
+        return joined.selectExpr(*rows.columns, f"coalesce({SLICE}, 0) AS {SLICE}", owned)
+
+    def _reaches(self, before: int = 0, after: int = 0, rows_per_time: float = 1) -> DataFrame:
+        """Per slice, the times that it reads (``_from``, ``_to``) and owns (``_own_from``, ``_own_to``)."""
+        # The ends of all spans are given places such that the distinct times between two ends are never overstated.
+        steps = f"greatest(ceil(size / {double_sql(rows_per_time)}) - 1, int(first < last))"
+        ends = (
+            self.spans.selectExpr("*", f"{steps} AS steps")
+            .selectExpr("*", "sum(steps + 1) OVER (PARTITION BY city ORDER BY first) AS stop")
+            .selectExpr("city", SLICE, "stack(2, first, stop - steps, last, stop) AS (moment, place)")
+        )
+
+        def beyond(nearest: str, farthest: str, direction: str, distance: int) -> str:
+            frame = f"ORDER BY place {direction} RANGE BETWEEN UNBOUNDED PRECEDING AND {distance} PRECEDING"
+            far_enough = f"{nearest}(moment) OVER (PARTITION BY city {frame})"
+            return f"coalesce({far_enough}, {farthest}(moment) OVER (PARTITION BY city))"
+
+        earlier, later = beyond("max", "min", "ASC", before), beyond("min", "max", "DESC", after)
+        bounds = ("min(earlier) AS _from", "max(later) AS _to", "min(moment) AS _own_from", "max(moment) AS _own_to")
+        reaching = ends.selectExpr("*", f"{earlier} AS earlier", f"{later} AS later")
+        return reaching.groupBy("city", SLICE).agg(*map(F.expr, bounds))
 
 
 # For rows of which every city is known to have few.
-UNCUT = Slices(HotCities(), {})
+UNCUT = Slices(HotCities())
 
 
 def over_slices(start: str, end: str, descending: bool = False) -> str:
@@ -166,70 +193,49 @@ def over_slices(start: str, end: str, descending: bool = False) -> str:
     return f"OVER (PARTITION BY city ORDER BY {SLICE} {direction} ROWS BETWEEN {start} AND {end})"
 
 
-def _is_crowded(span: Span, hot: HotCities) -> bool:
-    return span.size > hot.piece_rows // 2
-
+def _short_spans(rows: DataFrame, hot: HotCities) -> tuple[DataFrame, bool]:
+    """Count hot cities in stretches of equal duration, and look closer wherever one holds too many rows.
 
-def _short_spans(rows: DataFrame, hot: HotCities) -> Iterator[Span]:
-    """Count hot cities in stretches of equal duration, and look closer wherever one holds too many rows."""
-    wanted = hot.piece_rows // SPANS_PER_SLICE
-    crowded = list(hot.spans)
-    while crowded:
-        ranges = [
-            (city, first, last, first, max((last - first) * wanted // size, 1))
-            for city, first, last, size in crowded
-        ]
-        times = hot.only(rows).select("city", "ts")
-        counted = (
-            _join_time_ranges(times, ranges, "_origin long, _width long", "inner")
-            .groupBy("city", "_origin", F.expr("(unix_micros(ts) - _origin) div _width"))
+    Also says whether a single time holds too many. ``rows`` are read once; all counting runs on a narrow checkpoint.
+    """
+    times = materialize(hot.only(rows).select(*KEY))
+    is_crowded = f"size > {hot.piece_rows // 2}"
+    can_split = f"{is_crowded} AND first < last"
+    width = f"greatest(bigint((last - first) / size * {hot.piece_rows // SPANS_PER_SLICE}), 1)"
+
+    crowded, settled, has_crowded_time = hot.spans.values, [], False
+    while True:
+        ranges = crowded.selectExpr("city", "first AS _from", "last AS _to", f"{width} AS _width")
+        counted = materialize(
+            _join_time_ranges(times, ranges, hot)
+            .groupBy("city", "_from", F.expr("(unix_micros(ts) - _from) div _width"))
             .agg(*span_aggregates())
-            .select(*Span._fields)
+            .select("city", "first", "last", "size")
         )
-        crowded = []
-        for span in map(Span._make, counted.collect()):
-            if _is_crowded(span, hot) and span.first < span.last:
-                crowded.append(span)
-            else:
-                yield span
-
-
-def _runs(spans: Iterable[Span], size: int) -> Iterator[list[Span]]:
-    """Group consecutive spans so that every group but the last holds at least ``size`` rows."""
-    run, held = [], 0
-    for span in spans:
-        run.append(span)
-        held += span.size
-        if held >= size:
-            yield run
-            run, held = [], 0
-    if run:
-        yield run
-
-
-def _spread(rows: DataFrame, reaches: Iterable[_Reach]) -> DataFrame:
-    """Each row once for every slice that reads it, with ``SLICE`` and whether that slice owns it."""
-    reaches = list(reaches)
-    if not reaches:
-        return rows.withColumns({SLICE: F.lit(0), _OWNED: F.lit(True)})
-    joined = _join_time_ranges(rows, reaches, "_number int, _own_first long, _own_last long", "left")
-    owned = F.expr("_number IS NULL OR unix_micros(ts) BETWEEN _own_first AND _own_last")
-    sliced = joined.withColumns({SLICE: F.expr("coalesce(_number, 0)"), _OWNED: owned})
-    return sliced.drop("_number", "_own_first", "_own_last")
-
-
-def _join_time_ranges(rows: DataFrame, ranges: Sequence[tuple], details: str, how: str) -> DataFrame:
-    """Join rows to the ranges ``(city, first, last, *details)`` that hold their ``ts``.
-
-    Each range is listed under every cell that it overlaps on a coarse time grid, about ten in all. That turns
-    the range condition into a hash lookup with one or two candidates per row.
+        n_crowded, n_to_split = counted.selectExpr(f"count_if({is_crowded})", f"count_if({can_split})").first()
+        settled.append(counted.where(f"NOT ({can_split})"))
+        has_crowded_time |= n_crowded > n_to_split
+        if not n_to_split:
+            return reduce(DataFrame.union, settled), has_crowded_time
+        crowded = counted.where(can_split)
+
+
+def _join_time_ranges(rows: DataFrame, ranges: DataFrame, hot: HotCities) -> DataFrame:
+    """Join hot cities' rows to the ``ranges`` (``city``, ``_from``, ``_to``, ...) that hold them. Others get nulls.
+
+    Each range is listed under the cells, nine at most, that it overlaps on a time grid whose cell width is the power of
+    eight just below its length. A row looks up its cell on each grid in use. That turns the range condition into hash
+    lookups with a few candidates per row, even if ranges of years and of microseconds stand side by side.
     """
-    width = sum(last - first for _, first, last, *_ in ranges) // (8 * len(ranges)) + 1
-    cells = small_frame(rows.sparkSession, ranges, f"_city string, _first long, _last long, {details}").withColumn(
-        "_cell", F.expr(f"explode(sequence(_first div {width}, _last div {width}))")
-    )
-    matches = F.expr(
-        f"city = _city AND unix_micros(ts) div {width} = _cell "
-        "AND unix_micros(ts) >= _first AND unix_micros(ts) <= _last"
+    gridded = ranges.selectExpr("*", "3 * int(log2(_to - _from + 1) / 3) AS _grid")
+    overlapped = "explode(sequence(shiftright(_from, _grid), shiftright(_to, _grid))) AS _cell"
+    cells = hot.lookup(gridded.selectExpr("*", overlapped), ["city", "_grid", "_cell"])
+    grids = F.lit(cells.values.select(F.collect_set("_grid")).first()[0]).cast("array<int>")
+
+    probes = (
+        hot.marked(rows)
+        .withColumn("_grid", F.explode_outer(F.when(F.col(PIECES).isNotNull(), grids)))
+        .withColumn("_cell", F.expr("shiftright(unix_micros(ts), _grid)"))
+        .drop(PIECES)
     )
-    return rows.join(F.broadcast(cells), matches, how).drop("_city", "_first", "_last", "_cell")
+    return cells.attach(probes, "left").where("_grid IS NULL OR unix_micros(ts) BETWEEN _from AND _to")

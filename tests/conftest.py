@@ -4,8 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from airshed.operators.hot_cities import HOT_ROWS_SETTING
+from airshed.operators import hot_cities
 from airshed.operators.lookup import BROADCAST_BYTES_SETTING
+from airshed.operators.salting import HOT_ROWS_SETTING
 from airshed.session import build_session
 from airshed.sources.lake import Lake
 from tests.builders import odd_tables
@@ -37,6 +38,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -84,6 +87,12 @@ def cut_cities(spark):
         yield
 
 
+@pytest.fixture
+def countless_hot_cities(cut_cities, monkeypatch):
+    """As ``cut_cities``, with more hot cities than could be listed or broadcast."""
+    monkeypatch.setattr(hot_cities, "FEW_CITIES", 0)
+
+
 @pytest.fixture(scope="session")
 def cutting_spark(spark):
     """A second session in which the settings of ``cut_cities`` always hold."""
