@@ -1,8 +1,9 @@
 """Jobs on the feature store itself: merging raw readings into it, importing series and exporting them."""
 
 import logging
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.columns import KEY, MEASURES, STORED
@@ -18,10 +19,22 @@ from airshed.sources.tables import Table, Write
 
 log = logging.getLogger(__name__)
 
+EXPORT_BUCKETS = 16
+
 
 def run_readings_upsert(lake: Lake) -> Write:
     """Merge the newest landed readings into the store. The index and the weather stay as stored."""
-    return lake.store.upsert(newest_readings(lake.landed("readings")).drop("reading_id"))
+    readings = lake.landed("readings")
+    return lake.store.upsert_unsaved(newest_readings(readings).drop("reading_id"), keys=readings)
+
+
+def load_city(lake: Lake, city: str, since: datetime | None = None) -> DataFrame:
+    """One city's stored rows in time order, all or from some time on.
+
+    Both conditions reach the scan, and the store's files are sorted by city, so Parquet skips the other cities.
+    """
+    rows = lake.store.between(since) if since else lake.store.read()
+    return rows.where(F.col("city") == city).orderBy("ts")
 
 
 def preview_readings_upsert(store: DataFrame, readings: DataFrame) -> DataFrame:
@@ -44,10 +57,10 @@ def run_import(lake: Lake, source: str, file_format: str = "json", city: str | N
     return lake.store.upsert(keep_first(rows.na.drop(subset=list(KEY)), KEY, fullest))
 
 
-def run_export(lake: Lake, output: str | None = None) -> DataFrame:
+def run_export(lake: Lake, output: str | None = None, buckets: int = EXPORT_BUCKETS) -> DataFrame:
     """Export the store as one numbered series per city, replacing an earlier export, and return it as read back."""
     export = SeriesExport(lake.spark, output or lake.path("city_series"))
-    export.write(lake.store.read())
+    export.write(lake.store.read(), buckets)
     return export.read()
 
 
@@ -58,18 +71,23 @@ class SeriesExport:
     hashed into buckets instead and sorted within the files, whose statistics then skip the other cities.
     """
 
-    BUCKETS = 16
-
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = Table(spark, folder, F.expr(f"pmod(xxhash64(city), {self.BUCKETS})"))
+        self._spark, self._folder = spark, folder
 
-    def write(self, store: DataFrame) -> None:
-        """Replace the export. ``row_no`` numbers each city's rows from 0 in time order."""
-        self._table.replace(number_series(store, Slices.plan(store)).selectExpr(*STORED, "row_no"), order=KEY)
+    def write(self, store: DataFrame, buckets: int = EXPORT_BUCKETS) -> None:
+        """Replace the export, and record its number of buckets. ``row_no`` numbers each city's rows in time order."""
+        numbered = number_series(store, Slices.plan(store)).selectExpr(*STORED, "row_no")
+        Table(self._spark, self._folder, _bucket(buckets)).replace(numbered, order=KEY, notes={"buckets": buckets})
 
     def read(self, city: str | None = None) -> DataFrame:
         """All series, or that of one city."""
+        table = Table(self._spark, self._folder)
         if city is None:
-            return self._table.read()
-        bucket = small_frame(self._table.spark, [(city,)], "city string").select(self._table.partition).first()[0]
-        return self._table.read([bucket]).where(F.col("city") == city)
+            return table.read()
+        bucket = _bucket(table.notes().get("buckets", EXPORT_BUCKETS))
+        number = small_frame(self._spark, [(city,)], "city string").select(bucket).first()[0]
+        return table.read([number]).where(F.col("city") == city)
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("city"), F.lit(buckets))

@@ -4,6 +4,7 @@ import json
 import os
 import re
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 
@@ -26,10 +27,6 @@ class Folder:
         """The names of the folder's entries."""
         return [status.getPath().getName() for status in self._system.listStatus(self._at())]
 
-    def size(self) -> int:
-        """The bytes under the folder; 0 if it does not exist."""
-        return self._system.getContentSummary(self._at()).getLength() if self.exists() else 0
-
     def read_json(self, name: str) -> dict:
         """The content of a JSON file."""
         stream = self._system.open(self._at(name))
@@ -85,6 +82,15 @@ class Journal:
         """The content of one entry."""
         return self._folder.read_json(self._name(number))
 
+    def superseded(self, folders_of: Callable[[dict], Iterable[str]], keep_versions: int) -> list[str]:
+        """The folders that earlier entries name and the last ``keep_versions`` entries do not."""
+        numbers = range(1, self.latest()[0] + 1)
+
+        def named_by(entries: range) -> set[str]:
+            return {folder for number in entries for folder in folders_of(self.entry(number))}
+
+        return sorted(named_by(numbers[:-keep_versions]) - named_by(numbers[-keep_versions:]))
+
     def add(self, content: dict, after: int) -> None:
         """Add the entry that follows number ``after``; fail if another writer has done so meanwhile."""
         self._folder.create_json(self._name(after + 1), content)

@@ -15,11 +15,9 @@ from airshed.sources.landing import landed_path, read_landed
 from airshed.sources.schemas import SCHEMAS
 from airshed.sources.tables import KeyedTable, Table
 
-# Session setting that fixes how many hours a partition of a new table spans.
+# Session setting for how many hours a partition of a new table spans. Choose it so that one holds some gigabytes.
 PERIOD_HOURS_SETTING = "spark.airshed.periodHours"
-# Without it, the period is a week, a day or an hour by how much has landed: short enough that a write rewrites little,
-# and long enough that files are not tiny.
-PERIOD_HOURS_FROM_BYTES = {0: 168, 16 * 2**30: 24, 2**40: 1}
+DEFAULT_PERIOD_HOURS = 168
 
 
 class Lake:
@@ -105,13 +103,5 @@ class Lake:
         return small_frame(self.spark, [], SCHEMAS[name])
 
     def _keyed(self, path: str, key: Sequence[str], time: str, seed: DataFrame | None = None) -> KeyedTable:
-        period_hours = Table(self.spark, path).notes().get("period_hours") or self._new_period_hours
+        period_hours = int(self.spark.conf.get(PERIOD_HOURS_SETTING, str(DEFAULT_PERIOD_HOURS)))
         return KeyedTable(self.spark, path, key, time, period_hours, seed)
-
-    @cached_property
-    def _new_period_hours(self) -> int:
-        fixed = self.spark.conf.get(PERIOD_HOURS_SETTING, None)
-        if fixed:
-            return int(fixed)
-        landed = Folder(self.spark, self.landing).size()
-        return min(hours for size, hours in PERIOD_HOURS_FROM_BYTES.items() if landed >= size)

@@ -25,8 +25,9 @@ def read_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_landed(spark: SparkSession, data_dir: str, name: str, batch_bytes: int) -> DataFrame:
     """A landed table as a stream that takes in whole files, up to ``batch_bytes`` of them at a time."""
-    # The file source insists on a folder unless it is given a glob, which may match a single file too.
-    source = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    # By default the source would pass over a file that lands with a modification time of over a week ago.
+    source = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    # It insists on a folder unless it is given a glob, which may match a single file too.
     return nan_as_null(source.parquet(as_glob(landed_path(data_dir, name))))
 
 

@@ -11,6 +11,7 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import cached_property, partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +45,9 @@ class Table:
     names begin with an underscore are written but are no part of the table.
     """
 
+    # The columns by which every file is sorted, so that Parquet's statistics can skip most of it.
+    order: Sequence[str] = ()
+
     def __init__(
         self, spark: SparkSession, path: str, partition: Column | None = None, seed: DataFrame | None = None
     ):
@@ -64,32 +68,35 @@ class Table:
         return self._rows(self._journal.latest()[1], partitions)
 
     def written_since(self, version: int) -> tuple[int, DataFrame]:
-        """The current version, and the partitions that differ from those of ``version``. Version 0 is the seed."""
+        """The current version, and the rows of the folders that ``version`` did not have. Version 0 is the seed."""
         current, state = self._journal.latest()
         if not version:
             return current, self._rows(state, None)
         earlier = self._journal.entry(version)["partitions"]
-        changed = {int(number) for number, at in state["partitions"].items() if at != earlier.get(number)}
-        return current, self._rows(state, changed)
+        _, newer = _split(state, {(write, number) for number, writes in earlier.items() for write in writes})
+        return current, self._rows(newer, None)
 
     def replace(self, rows: DataFrame, order: Sequence[str] = (), notes: Mapping[str, object] | None = None) -> None:
         """Put ``rows`` in the place of the whole table, sorted by ``order`` within each file."""
         version, state = self._journal.latest()
         self._commit([self._write(rows, order)], version, {"notes": state.get("notes", {})}, notes)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, and any columns that the table lacks. A partition of many additions is then joined into one."""
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows, and any columns that the table lacks, and return what was written.
+
+        A partition of many additions is then joined into one.
+        """
         version, state = self._journal.latest()
         if not state and self.seed is not None:
             rows = self.seed.unionByName(rows, allowMissingColumns=True)
-        self._commit([self._write(rows)], version, state)
+        written = self._write(rows)
+        self._commit([written], version, state)
         self._compact()
+        return self._read_back([written], written.columns)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that earlier versions used and the current one does not."""
-        version, state = self._journal.latest()
-        earlier = {folder for number in range(1, version) for folder in self._folders(self._journal.entry(number))}
-        return sorted(earlier - set(self._folders(state)))
+    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
+        """Folders that earlier versions used and the last ``keep_versions`` do not."""
+        return self._journal.superseded(self._folders, keep_versions)
 
     def _compact(self) -> None:
         version, state = self._journal.latest()
@@ -107,13 +114,19 @@ class Table:
 
     def _rows(self, state: dict, partitions: Collection[int] | None) -> DataFrame:
         if state:
-            schema = ", ".join(f"`{name}` {kind}" for name, kind in state["columns"].items())
-            folders = self._folders(state, partitions)
-            return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
+            return self._scan(self._folders(state, partitions), state["columns"])
         if self.seed is None:
             raise AirshedError(f"No table has been written to {self.path}.")
         return self.seed if partitions is None else self.seed.where(self._within(partitions))
 
+    def _read_back(self, written: Sequence[_Files], columns: Mapping[str, str]) -> DataFrame:
+        places = ((files.name, f"{PARTITION}={number}") for files in written for number in files.partitions)
+        return self._scan([os.path.join(self.path, *place) for place in places], columns)
+
+    def _scan(self, folders: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+        return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
+
     def _within(self, partitions: Collection[int]) -> Column:
         if isinstance(partitions, range):
             return self.partition.between(partitions.start, partitions.stop - 1)
@@ -127,7 +140,7 @@ class Table:
         if rebalance:
             # This merges small partitions into few files and spreads a large one over many tasks.
             placed = placed.hint("rebalance", PARTITION)
-        placed.sortWithinPartitions(PARTITION, *order).write.partitionBy(PARTITION).parquet(folder)
+        placed.sortWithinPartitions(PARTITION, *(order or self.order)).write.partitionBy(PARTITION).parquet(folder)
         entries = (entry.partition("=") for entry in Folder(self.spark, folder).names())
         partitions = [number for column, _, number in entries if column == PARTITION]
         return _Files(name, partitions, {column: kind for column, kind in rows.dtypes if not column.startswith("_")})
@@ -152,6 +165,17 @@ def _without(state: dict, partitions: Collection[int]) -> dict:
     return state | {"partitions": others}
 
 
+def _split(state: dict, folders: Collection[tuple[str, str]]) -> tuple[dict, dict]:
+    """The state with only the given folders, each named by its write and partition, and the state without them."""
+
+    def side(is_given: bool) -> dict:
+        listed = state["partitions"].items()
+        own = {number: [write for write in at if ((write, number) in folders) == is_given] for number, at in listed}
+        return state | {"partitions": {number: at for number, at in own.items() if at}}
+
+    return side(True), side(False)
+
+
 class Extent(NamedTuple):
     """A batch's rows in one period: their earliest and latest time in epoch microseconds, and their number."""
 
@@ -176,11 +200,12 @@ class WriteCounts(NamedTuple):
 
 @dataclass
 class Write:
-    """A batch that was given to ``table``: its checkpointed rows, and the folder into which they were merged."""
+    """A batch that was given to ``table``: its saved rows, the files that took them in, and if they are all it has."""
 
     table: "KeyedTable"
     rows: DataFrame
-    folder: str | None = None
+    written: Sequence[_Files] = ()
+    is_whole_table: bool = False
 
     @cached_property
     def extents(self) -> list[Extent]:
@@ -194,16 +219,17 @@ class Write:
 
     def counts(self) -> WriteCounts:
         """Counts read from the committed files, so a retried task is never counted twice."""
-        if self.folder is None:
+        if not self.written:
             return WriteCounts()
-        changes = self.rows.sparkSession.read.schema(f"{CHANGE} string").parquet(self.folder)
+        changes = self.table._read_back(self.written, {CHANGE: "string"})
         return WriteCounts(*changes.agg(*change_counts()).select(*WriteCounts._fields).first())
 
 
 class KeyedTable(Table):
     """A table with one row per ``key``, partitioned into periods of whole hours by the column ``time``.
 
-    A key's time never changes, so a write reads and rewrites only the periods that its batch touches.
+    A key's time never changes, so a write looks only at the periods that its batch touches. There it rewrites the
+    folders that hold one of the batch's keys; new keys get a folder of their own. Files are sorted by the key.
     ``period_hours`` applies to a new table; an existing one keeps the length that it was created with.
     """
 
@@ -217,7 +243,7 @@ class KeyedTable(Table):
         seed: DataFrame | None = None,
     ):
         super().__init__(spark, path, seed=seed)
-        self.key, self.time = list(key), time
+        self.key, self.order, self.time = list(key), key, time
         self.period_hours = self.notes().get("period_hours", period_hours)
         self.partition = F.expr(f"floor(unix_seconds({time}) / {3600 * self.period_hours})")
 
@@ -233,10 +259,8 @@ class KeyedTable(Table):
         return [Extent(*row) for row in per_period.collect()]
 
     def near(self, extents: Sequence[Extent], margin: timedelta = timedelta()) -> DataFrame:
-        """The whole periods that lie within ``margin`` of some batches' times."""
-        reach = micros(margin)
-        reached = (self._periods(extent.first - reach, extent.last + reach) for extent in extents)
-        return self.read(set().union(*reached))
+        """The rows within ``margin`` of some batches' times, among others of the same periods."""
+        return self._near(self._journal.latest()[1], extents, margin)
 
     def upsert(
         self, batch: DataFrame, keep_stored_if: str = "false", notes: Mapping[str, object] | None = None
@@ -248,19 +272,30 @@ class KeyedTable(Table):
         if not self.exists():
             return self._create(batch, notes)
         write = Write(self, materialize(batch))
-        touched = {extent.period for extent in write.extents}
-        if not touched:
-            return write
-        version, state = self._journal.latest()
-        merged = merge(self._rows(state, touched), write.rows, self.key, keep_stored_if)
-        steps = [partial(self._write, merged, rebalance=len(touched) > _FEW_PARTITIONS)]
-        if not state:
-            steps.append(partial(self._write, self.seed.where(~self._within(touched))))
-        written = side_by_side(self.spark, *steps)
-        self._commit(written, version, _without(state, touched), notes)
-        write.folder = os.path.join(self.path, written[0].name)
+        if write.extents:
+            write.written = self._merge(write.rows, write, keep_stored_if, notes)
         return write
 
+    def upsert_unsaved(self, batch: DataFrame, keys: DataFrame) -> Write:
+        """``upsert`` without a checkpoint of the batch, which is computed once and then read back from the table.
+
+        ``keys`` is cheap to read and holds the batch's keys, any number of times.
+        """
+        if not self.exists():
+            return self._create(batch)
+        probe = Write(self, keys)
+        written = self._merge(batch, probe) if probe.extents else []
+        rows = self._read_back(written, dict(batch.dtypes) | {CHANGE: "string"})
+        return Write(self, rows.where(f"{CHANGE} != 'untouched'").drop(CHANGE), written)
+
+    def remove(self, keys: DataFrame) -> None:
+        """Take the rows of ``keys`` out of a written table. The note ``removed_at`` then names the new version."""
+        version, state = self._journal.latest()
+        holding, others = _split(state, self._folders_holding(state, Write(self, keys)))
+        if holding["partitions"]:
+            staying = self._rows(holding, None).join(keys, self.key, "left_anti")
+            self._commit([self._write(staying)], version, others, {"removed_at": version + 1})
+
     def insert_new(self, batch: DataFrame) -> Write:
         """Append those rows of a batch whose keys are not stored yet."""
         if not self.exists():
@@ -270,11 +305,47 @@ class KeyedTable(Table):
             self.append(write.rows.join(self.near(write.extents), self.key, "left_anti"))
         return write
 
+    def _merge(
+        self, batch: DataFrame, keys: Write, keep_stored_if: str = "false", notes: Mapping[str, object] | None = None
+    ) -> list[_Files]:
+        """Commit a batch, and return the files that hold its keys."""
+        version, state = self._journal.latest()
+        touched = {extent.period for extent in keys.extents}
+        copies = []
+        if state:
+            holding, state = _split(state, self._folders_holding(state, keys))
+            stored, fresh = self._rows(holding, None), batch.withColumn(CHANGE, F.lit("inserted"))
+            parts = [merge(stored, batch, self.key, keep_stored_if) if holding["partitions"] else fresh]
+            if holding["partitions"] and batch is keys.rows:
+                # Were new keys added to the rewritten folder, each overlapping batch would rewrite all before it.
+                parts = [parts[0].where(f"{CHANGE} != 'inserted'"), fresh.join(stored, self.key, "left_anti")]
+        else:
+            parts = [merge(self._rows(state, touched), batch, self.key, keep_stored_if)]
+            copies = [partial(self._write, self.seed.where(~self._within(touched)))]
+        steps = [partial(self._write, part, rebalance=len(touched) > _FEW_PARTITIONS) for part in parts]
+        written = side_by_side(self.spark, *steps, *copies)
+        self._commit(written, version, state, notes)
+        self._compact()
+        return written[: len(parts)]
+
+    def _folders_holding(self, state: dict, keys: Write) -> set[tuple[str, str]]:
+        """The write and the partition of each folder that holds one of some keys. Only key columns are read."""
+        stored = self._near(state, keys.extents).select(*self.key, F.input_file_name().alias("_file"))
+        holding = stored.join(keys.rows.select(*self.key).distinct(), self.key, "left_semi")
+        named = (F.regexp_extract("_file", f"([^/]+)/{PARTITION}=([^/]+)/[^/]+$", group) for group in (1, 2))
+        return set(map(tuple, holding.select("_file").distinct().select(*named).distinct().collect()))
+
+    def _near(self, state: dict, extents: Sequence[Extent], margin: timedelta = timedelta()) -> DataFrame:
+        spans = [(extent.first - micros(margin), extent.last + micros(margin)) for extent in extents]
+        rows = self._rows(state, set().union(*(self._periods(*span) for span in spans)))
+        bounds = (F.timestamp_micros(F.lit(pick(chain(*spans), default=0))) for pick in (min, max))
+        return rows.where(F.col(self.time).between(*bounds))
+
     def _create(self, batch: DataFrame, notes: Mapping[str, object] | None = None) -> Write:
         """The first batch is the table, so it needs neither a checkpoint nor a merge."""
         written = self._write(batch.withColumn(CHANGE, F.lit("inserted")))
         self._commit([written], 0, {}, notes)
-        return Write(self, self.read(), os.path.join(self.path, written.name))
+        return Write(self, self.read(), [written], is_whole_table=True)
 
     def _periods(self, first: int, last: int) -> range:
         length = self.period_hours * MICROS_PER_HOUR

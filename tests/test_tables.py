@@ -1,14 +1,16 @@
 """Tables and reports: what a write changes, and what survives a stop."""
 
 from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from airshed.columns import KEY
 from airshed.errors import AirshedError, ConcurrentWriteError
-from airshed.jobs.store import SeriesExport
+from airshed.jobs.store import SeriesExport, load_city, run_readings_upsert
 from airshed.session import small_frame
 from airshed.sources.files import Journal
 from airshed.sources.reports import Report
@@ -46,6 +48,43 @@ def test_new_columns_are_added_without_rewriting_other_periods(spark, table):
     assert len(old_files) == 1 and table.between(at(-100), at(-100)).inputFiles() == old_files
 
 
+def test_an_insert_only_batch_rewrites_no_stored_file(spark, table):
+    table.upsert(_batch(spark, [("A", at(0), 3.0)]))
+    stored_files = set(table.read().inputFiles())
+    assert table.upsert(_batch(spark, [("A", at(1), 4.0), ("B", at(0), 5.0)])).counts() == WriteCounts(inserted=2)
+    assert stored_files < set(table.read().inputFiles()) and not table.superseded_folders()
+    assert records(table.between(at(0))) == [("A", at(0), 3.0, 30.0), ("A", at(1), 4.0, None), ("B", at(0), 5.0, None)]
+
+
+def test_overlapping_batches_rewrite_only_the_batch_before(spark, table):
+    for hour in range(4):
+        version, _ = table.written_since(0)
+        write = table.upsert(_batch(spark, [("A", at(hour), 7.0), ("A", at(hour + 1), 8.0)]))
+    assert write.counts() == WriteCounts(inserted=1, updated=1)
+    assert records(table.written_since(version)[1].select("ts", "x")) == [(at(3), 7.0), (at(4), 8.0)]
+    assert table.read().count() == 7
+
+
+def test_an_unsaved_batch_is_read_back_and_keys_can_be_removed(spark, table):
+    for rows in ([("A", at(0), 3.0), ("B", at(0), 4.0)], [("B", at(0), None), ("C", at(0), 5.0)]):
+        batch = _batch(spark, rows)
+        write = table.upsert_unsaved(batch, keys=batch.union(batch))
+        assert records(write.rows) == rows and write.counts() == WriteCounts(inserted=1, updated=1)
+    table.remove(_batch(spark, [("B", at(0), None), ("unknown", at(0), None)]))
+    assert records(table.read()) == [*SEED_ROWS[:2], ("A", at(0), 3.0, 30.0), ("C", at(0), 5.0, None)]
+
+
+def test_one_city_is_loaded_from_sorted_files_by_a_pushed_filter(lake, capsys):
+    run_readings_upsert(lake)
+    for file in lake.store.read().inputFiles():
+        keys = pq.ParquetFile(urlparse(file).path).read(KEY)
+        assert keys == keys.sort_by([(name, "ascending") for name in KEY])
+    recent = load_city(lake, "Alpha", since=at(0))
+    assert records(recent.select(*KEY)) == [("Alpha", at(hour)) for hour in range(3)]
+    recent.explain("formatted")
+    assert "EqualTo(city,Alpha)" in capsys.readouterr().out
+
+
 def test_a_newer_stored_version_is_kept(spark, table):
     for version, value in ((5, 1.0), (3, 2.0)):
         table.upsert(_batch(spark, [("A", at(0), value, version)], "x double, v long"), "stored.v > batch.v")
@@ -148,5 +187,5 @@ def test_an_export_loads_one_city_from_its_own_bucket_and_replaces_the_last(spar
     for city, size in records(store.groupBy("city").count()):
         assert records(export.read(city).select("city", "row_no")) == [(city, number) for number in range(size)]
         assert len(export.read(city).inputFiles()) < len(export.read().inputFiles())
-    export.write(store.where("city = 'Ahead'"))
-    assert export.read().count() == 3
+    export.write(store.where("city = 'Ahead'"), buckets=1_000)
+    assert export.read().count() == SeriesExport(spark, str(tmp_path)).read("Ahead").count() == 3
