@@ -95,6 +95,18 @@ _ARRIVALS = f"arrivals AS MATERIALIZED {nearest_weather(_PARSED_POLLUTION, _PARS
 
 HOURLY_INGEST = f"WITH {_ARRIVALS} SELECT * EXCLUDE (written_at) FROM ({_hourly_run(STORE, 0)})"
 
+CONTINUOUS_INGEST = f"""
+    WITH {_ARRIVALS},
+    days AS (SELECT DISTINCT city, floor(epoch(ts) / 86400)::BIGINT * 86400 AS midnight FROM arrivals),
+    series AS MATERIALIZED (
+        SELECT * REPLACE (midnight || ' ' || city AS city), days.city AS own_city
+        FROM (SELECT {_MEASURED}, true AS arrived FROM arrivals UNION ALL
+              SELECT {_MEASURED}, false FROM {STORE} ANTI JOIN arrivals USING (city, ts))
+        JOIN days USING (city)
+        WHERE epoch(ts) >= midnight - 200 * 3600 AND epoch(ts) < midnight + 86400)
+    SELECT own_city AS city, {listed(FEATURE_ROW[1:])} FROM {_feature_rows("series")}
+    WHERE arrived AND epoch(ts) >= midnight AND {_HAS_CORE_VALUES}"""
+
 _REPLAYED_RUNS = listed(
     f"""run_{early} AS MATERIALIZED ({_hourly_run(f"store_{early + 1}", early)}),
         store_{early} AS MATERIALIZED (

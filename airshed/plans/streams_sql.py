@@ -2,7 +2,7 @@
 
 from airshed.columns import LAGS, POLLUTANTS, ROLLING
 from airshed.plans.common_sql import DAY, INDEX, NEWEST_READINGS, READINGS, each, listed, with_window_features
-from airshed.plans.ingestion_sql import PARSE_POLLUTION_PAYLOADS, UPSERT_READINGS
+from airshed.plans.ingestion_sql import CONTINUOUS_INGEST, PARSE_POLLUTION_PAYLOADS, UPSERT_READINGS
 from airshed.plans.readings_sql import FIRST_READINGS, WEATHER_NEAREST_JOIN
 
 _INDEXED = f"(SELECT city, ts, if(pm2_5 < 0, NULL, pm2_5) AS pm2_5, {INDEX} AS real_aqi FROM {NEWEST_READINGS})"
@@ -23,5 +23,7 @@ STREAM_WEATHER_MATCH = WEATHER_NEAREST_JOIN
 
 STREAM_UPSERT_READINGS = UPSERT_READINGS
 
+STREAM_HOURLY_INGEST = CONTINUOUS_INGEST
+
 STREAM_WINDOW_FEATURES = f"""
     SELECT city, ts, pm2_5, real_aqi, {listed((*LAGS, *ROLLING))} FROM {with_window_features(_INDEXED)}"""

@@ -1,6 +1,7 @@
 """Structured Streaming jobs over the landing folders.
 
 Readings arrive days late and none may be dropped, so there is no watermark behind which operator state
-could be evicted. The jobs therefore keep their state in time-partitioned tables: a micro-batch reads and
-rewrites only the periods that it touches, and every step gives the same table when it is replayed.
+could be evicted. The jobs therefore keep their state in time-partitioned tables: a micro-batch reads only the
+periods that it touches, appends its new keys, and rewrites only the folders that hold a key which it revises.
+Every step gives the same table when it is replayed.
 """

@@ -1,13 +1,18 @@
 """Streaming jobs over the providers' raw answers."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 
-from airshed.jobs.ingest import HISTORY, HOUR, continue_series
+from airshed.columns import KEY
+from airshed.functions.utc import epoch_day_sql
+from airshed.jobs.ingest import HISTORY, IS_COMPLETE, MEASURED, rebuild_days
 from airshed.jobs.intake import Intake, quarantine
-from airshed.session import side_by_side
-from airshed.sources.payloads import POLLUTION_PROVIDER, newest_entries, parse
+from airshed.operators.lookup import Lookup
+from airshed.session import materialize, side_by_side
+from airshed.sources.payloads import POLLUTION_PROVIDER, entry_rows, failed_rows, newest_entries, unpack
 from airshed.sources.schemas import FEATURE_ROW_TYPES, conform
-from airshed.sources.tables import KeyedTable
+from airshed.sources.tables import KeyedTable, Write
 from airshed.streaming.matching import rematch
 from airshed.streaming.runner import StreamJob
 
@@ -15,7 +20,7 @@ _STORED_PAYLOAD_IS_NEWER = "stored.payload_id > batch.payload_id"
 
 
 class PollutionEntries(StreamJob):
-    """Appends the typed entries of pollution answers. A copy of a payload adds nothing, however late it comes."""
+    """Appends the typed entries of pollution answers and quarantines the failures. Copies add nothing, even late."""
 
     name = "pollution_entries"
     feeds = ("pollution_payloads",)
@@ -25,15 +30,20 @@ class PollutionEntries(StreamJob):
         return self.lake.keyed_table(self.name, ("payload_id", "position"))
 
     def apply(self, answers: DataFrame) -> None:
-        self.table.insert_new(parse(answers, POLLUTION_PROVIDER))
+        unpacked = materialize(unpack(answers, POLLUTION_PROVIDER))
+        side_by_side(
+            self.lake.spark,
+            lambda: self.table.insert_new(entry_rows(unpacked, POLLUTION_PROVIDER).distinct()),
+            lambda: quarantine(self.lake, failed_rows(unpacked)),
+        )
 
 
 class ContinuousIngest(StreamJob):
     """The hourly ingest without a clock: whatever lands is matched, given features and upserted into the store.
 
-    Both providers' entries are kept, so a pollution row whose weather lands later is completed then. Each batch
-    cleans and caps over its rows and the 200 stored hours before them, as an hourly run does; values therefore
-    depend on what was known at the time.
+    A row is cleaned, capped and derived over its UTC day and the 200 hours before that day. The job keeps all entries
+    as delivered, and a batch recomputes from them every day of a city whose span holds a changed row. The store is
+    therefore the same however the files are batched or ordered, and a late row repairs the rows after it.
     """
 
     name = "continuous_ingest"
@@ -52,9 +62,32 @@ class ContinuousIngest(StreamJob):
             lambda: weather.upsert(newest_entries(intake.weather), _STORED_PAYLOAD_IS_NEWER),
             lambda: quarantine(self.lake, intake.failed),
         )
-        # An hourly run counts its history from its clock, which is an hour after its first new row.
-        self.table.upsert(continue_series(self.lake, rematch(pollution, weather, *writes), HISTORY - HOUR))
+        changed = self.state("arrivals").upsert(rematch(pollution, weather, *writes).select(*MEASURED))
+        if changed.extents:
+            self._store(materialize(self._rebuilt_around(changed)))
 
     def result(self) -> DataFrame:
         """The stored rows that have features."""
         return conform(self.table.read(), FEATURE_ROW_TYPES).where("hour IS NOT NULL")
+
+    def _rebuilt_around(self, changed: Write) -> DataFrame:
+        """The feature rows of all arrivals on the days that the changed ones bear on."""
+        span = HISTORY + timedelta(days=1)
+        stored, arrivals = (table.near(changed.extents, span) for table in (self.table, changed.table))
+        borne_on = f"explode(sequence({epoch_day_sql()}, {epoch_day_sql(HISTORY)})) AS day"
+        reached = Lookup.of(changed.rows.selectExpr("city", borne_on).distinct(), ["city", "day"])
+        days = reached.attach(arrivals.selectExpr(*KEY, f"{epoch_day_sql()} AS day")).select("city", "day").distinct()
+        return rebuild_days(self.lake, stored, arrivals, days)
+
+    def _store(self, rows: DataFrame) -> None:
+        """Upsert the complete rows. Where a revision has made a row incomplete, bring back what it had displaced."""
+        key, complete, displaced = list(KEY), rows.where(IS_COMPLETE), self.state("displaced")
+        extents = self.table.extents(rows)
+        before = conform(self.table.near(extents), FEATURE_ROW_TYPES).selectExpr("*", "true AS was_stored")
+        displaced.insert_new(complete.select(*key).join(before, key, "left"))
+        self.table.upsert(complete)
+
+        withdrawn = materialize(displaced.near(extents).join(rows.where(f"NOT ({IS_COMPLETE})"), key, "left_semi"))
+        if not withdrawn.isEmpty():
+            self.table.upsert(withdrawn.where("was_stored").drop("was_stored"))
+            self.table.remove(withdrawn.where("was_stored IS NULL"))

@@ -8,6 +8,7 @@ from airshed.features.cleaning import without_invalid
 from airshed.features.feeds import newest_readings
 from airshed.functions.utc import day_start, hour_start, utc_date
 from airshed.operators.dedupe import keep_lowest
+from airshed.operators.lookup import Lookup
 from airshed.sources.tables import KeyedTable, Write
 from airshed.streaming.runner import StreamJob
 from airshed.views.series import mean_index
@@ -18,12 +19,15 @@ STORED_READING_IS_NEWER = "stored.reading_id > batch.reading_id"
 def recompute_buckets(table: KeyedTable, write: Write, bucket: Column, *aggregates: Column) -> DataFrame:
     """Aggregate all of a table's rows in each city and hour or day that a write touched; ``ts`` is that ``bucket``.
 
-    Rows are reduced before they are joined, so a crowded bucket never meets in one task.
+    The rows of other cities and buckets are dropped where they are read.
     """
-    touched = write.rows.select("city", bucket.alias("ts")).distinct()
-    days = table.near([extent.whole_days() for extent in write.extents])
-    buckets = days.groupBy("city", bucket.alias("ts")).agg(*aggregates)
-    return buckets.join(touched, list(KEY), "left_semi")
+    if write.is_whole_table:
+        rows = write.rows
+    else:
+        touched = Lookup.of(write.rows.select("city", bucket.alias("_bucket")).distinct(), ["city", "_bucket"])
+        days = table.near([extent.whole_days() for extent in write.extents])
+        rows = touched.attach(days.withColumn("_bucket", bucket))
+    return rows.groupBy("city", bucket.alias("ts")).agg(*aggregates)
 
 
 class FirstReadings(StreamJob):

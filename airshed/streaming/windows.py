@@ -34,7 +34,8 @@ class WindowFeatures(StreamJob):
         write = series.upsert(values, keep_stored_if=STORED_READING_IS_NEWER)
         touched = day_sizes.upsert(recompute_buckets(series, write, day_start(), F.expr("count(*) AS count"))).rows
 
-        days = Lookup.of(_days_in_reach(day_sizes.read(), touched), ["city", "day"])
+        own_days = Lookup.of(touched.select("city").distinct()).attach(day_sizes.read())
+        days = Lookup.of(_days_in_reach(own_days, touched), ["city", "day"])
         nearby = series.near([extent.whole_days() for extent in series.extents(days.values.selectExpr("day AS ts"))])
         rows = days.attach(nearby.withColumn("day", day_start()))
         features = derive(rows, (*LAGS, *ROLLING), Slices.plan(rows, HotCities.find(nearby)))

@@ -5,9 +5,11 @@ from pathlib import Path
 import pytest
 
 from airshed.columns import KEY
+from airshed.features.future import anchors
+from airshed.jobs.latest import latest_stored_rows
 from airshed.plans import streams_sql
-from airshed.plans.ingestion_sql import HOURLY_INGEST
 from airshed.sources.lake import PERIOD_HOURS_SETTING, Lake
+from airshed.sources.tables import KeyedTable
 from airshed.streaming.matching import WeatherMatch
 from airshed.streaming.payloads import ContinuousIngest, PollutionEntries
 from airshed.streaming.readings import DailyIndex, FirstReadings, HourlyMeans, ReadingsUpsert
@@ -96,10 +98,55 @@ def test_continuous_ingest_completes_an_hour_once_its_weather_lands(spark, make_
         ContinuousIngest(lake).drain()
     written = ContinuousIngest(lake).drain()
     assert records(written.select(*KEY)) == [("Alpha", at(-1)), ("Alpha", CLOCK)]
-    assert_same_rows(written, run_sql(lake.landing, HOURLY_INGEST))
+    assert_same_rows(written, run_sql(lake.landing, streams_sql.STREAM_HOURLY_INGEST))
     assert lake.quarantine.read().count() == 1
 
 
+def test_continuous_ingest_gives_one_store_for_any_batches_in_any_order(spark, make_landing):
+    def answers(hours: range, value: float, number: int) -> tuple[list, list]:
+        ids = {"Alpha": 10 * number, "Never stored": 10 * number + 1}
+        pollution = [pollution_answer(city, hours, value, payload_id=ids[city]) for city in ids]
+        return pollution, [weather_answer(city, hours, payload_id=ids[city]) for city in ids]
+
+    # The second delivery comes late and lies before the first. The last takes the weather from two written rows.
+    deliveries = [answers(range(30, 80), 12, 1), answers(range(-20, 30), 25, 2)]
+    deliveries.append(([], [weather_answer("Alpha", [-5, 79], value=None, payload_id=99)]))
+    lake = Lake(spark, make_landing(pollution_payloads=[], weather_payloads=[]))
+    for delivery in deliveries:
+        for feed, rows in zip(ContinuousIngest.feeds, delivery):
+            land(Path(lake.landing), feed, rows)
+        written = ContinuousIngest(lake).drain()
+        assert_same_rows(latest_stored_rows(lake), anchors(lake.store.read()))
+
+    assert written.count() == 2 * 100 - 2
+    assert_same_rows(written, run_sql(lake.landing, streams_sql.STREAM_HOURLY_INGEST))
+    at_once = Lake(spark, lake.landing)
+    ContinuousIngest(at_once).drain()
+    assert_same_rows(lake.store.read(), at_once.store.read())
+
+
+def test_a_late_reading_recomputes_only_its_own_city_and_day(spark, make_landing, monkeypatch):
+    lake = Lake(spark, make_landing())
+    DailyIndex(lake).drain()
+    state_files = set(DailyIndex(lake).state("indices").read().inputFiles())
+    upsert, writes = KeyedTable.upsert, []
+
+    def recorded(*arguments, **named):
+        writes.append(upsert(*arguments, **named))
+        return writes[-1]
+
+    monkeypatch.setattr(KeyedTable, "upsert", recorded)
+    land(Path(lake.landing), "readings", [{"reading_id": 9_999, "city": "Alpha", "ts": at(-15.5), "pm2_5": 9.0}])
+    assert_same_rows(DailyIndex(lake).drain(), run_sql(lake.landing, EXPECTED[DailyIndex]))
+    assert records(writes[-1].rows.select(*KEY)) == [("Alpha", at(-38))]
+    assert state_files < set(DailyIndex(lake).state("indices").read().inputFiles())
+
+
+def test_the_payload_stream_quarantines_failures(lake):
+    PollutionEntries(lake).drain()
+    assert records(lake.quarantine.read().select("verdict")) == [("http_error",), ("not_json",)]
+
+
 def test_a_running_stream_picks_up_files_as_they_land(spark, make_landing):
     lake = Lake(spark, make_landing(readings=[]))
     job = FirstReadings(lake)
