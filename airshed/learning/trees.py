@@ -6,8 +6,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +25,10 @@ VECTOR = "features"
 TreeEstimator = GBTRegressor | RandomForestRegressor
 TreeModel = GBTRegressionModel | RandomForestRegressionModel
 
+# The number of tasks that a fit may use before its rows would overfill them. It is part of a model's settings.
+FIT_TASKS = 64
 # Every task sends a full set of histograms for every tree level, so partitions should be few and large.
-_MIN_ROWS_PER_TASK, _ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 25_000, 200_000, 1_000_000
+_MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 40_000, 1_000_000
 # While all rows stay in memory, extra passes are cheap, and histograms that fit the processor's cache fill faster.
 _CACHED_HISTOGRAM_MB = 32
 
@@ -39,19 +43,20 @@ def array_sql(inputs: Iterable[str], fill_means: Mapping[str, float] | None = No
     return f"array({', '.join(imputed_sql(name, fill_means or {}) for name in inputs)})"
 
 
-def fit_together(train: DataFrame, values: str, estimators: Sequence[TreeEstimator]) -> PipelineModel:
+def fit_together(
+    train: DataFrame, values: str, estimators: Sequence[TreeEstimator], tasks: int = FIT_TASKS
+) -> PipelineModel:
     """Fit several estimators at once on one copy of the rows. The result adds each one's prediction column.
 
-    Spark ML draws its samples per partition, so the rows are first laid out in a way that depends on their keys
-    alone. That makes a fit repeatable.
+    Spark ML draws its samples per partition, so the rows are first laid out in a way that depends only on their
+    keys, their number and ``tasks``. A fit is therefore the same on any machine and with any number of executors.
     """
     spark = train.sparkSession
     size = train.count()
     if not size:
         raise EmptyStoreError("No stored series is long enough to train on.")
-    cores = spark.sparkContext.defaultParallelism
-    partitions = _partition_count(size, cores, len(estimators))
-    if partitions <= cores:
+    partitions = max(min(size // _MIN_ROWS_PER_TASK, tasks), math.ceil(size / _MAX_ROWS_PER_TASK))
+    if partitions <= tasks:
         estimators = [estimator.copy({estimator.maxMemoryInMB: _CACHED_HISTOGRAM_MB}) for estimator in estimators]
     labels = sorted({estimator.getLabelCol() for estimator in estimators})
     laid_out = train.repartition(partitions, *KEY).sortWithinPartitions(*KEY)
@@ -59,30 +64,17 @@ def fit_together(train: DataFrame, values: str, estimators: Sequence[TreeEstimat
     return PipelineModel(side_by_side(spark, *(partial(estimator.fit, examples) for estimator in estimators)))
 
 
-def fits_at_once(train: DataFrame) -> int:
-    """How many fits on these rows it takes to keep all cores busy."""
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    return max(cores // _partition_count(train.count(), cores, fits=cores), 1)
-
-
-def _partition_count(size: int, cores: int, fits: int) -> int:
-    keeps_cores_busy = min(cores // fits, size // _MIN_ROWS_PER_TASK)
-    keeps_tasks_short = min(math.ceil(size / _ROWS_PER_TASK), cores)
-    fits_in_memory = math.ceil(size / _MAX_ROWS_PER_TASK)
-    return max(keeps_cores_busy, keeps_tasks_short, fits_in_memory, 1)
-
-
-def node_table(spark: SparkSession, model: TreeModel, weights: Sequence[float], first_tree: int = 0) -> DataFrame:
+def node_table(spark: SparkSession, model: TreeModel, weights: Sequence[float]) -> DataFrame:
     """A model's trees as one row per ``tree`` and ``node``, read from the form in which Spark ML saves them.
 
     Node 0 is the root. A row goes to node ``left`` if its input number ``place`` is at most ``threshold``, else to
-    ``right``; at a leaf both are negative. ``cover`` counts the node's training rows, and ``value`` is its prediction
-    times its tree's entry in ``weights``.
+    ``right``; at a leaf both are negative. ``cover`` counts the rows that the tree drew for the node, and ``value`` is
+    its prediction times its tree's entry in ``weights``.
     """
     folder = new_work_folder(spark)
     model.save(folder)
     return spark.read.parquet(os.path.join(folder, "data")).selectExpr(
-        f"treeID + {first_tree} AS tree",
+        "treeID AS tree",
         "nodeData.id AS node",
         "nodeData.leftChild AS left",
         "nodeData.rightChild AS right",
@@ -93,6 +85,23 @@ def node_table(spark: SparkSession, model: TreeModel, weights: Sequence[float],
     )
 
 
+def with_covers_of(vectors: DataFrame, nodes: DataFrame, model: TreeModel) -> DataFrame:
+    """A model's ``node_table`` in which ``cover`` counts the rows of ``vectors`` that reach each node, in one pass."""
+
+    def add_up(tree: pa.Table, reached: pa.Table) -> pa.Table:
+        # Nodes are numbered before their children and from left to right, and leaves in the same order.
+        tree = tree.sort_by("node")
+        left, right, covers = tree["left"].to_numpy(), tree["right"].to_numpy(), np.zeros(len(tree))
+        covers[np.flatnonzero(left < 0)[reached["leaf"].to_numpy().astype(int)]] = reached["count"].to_numpy()
+        for node in np.flatnonzero(left >= 0)[::-1]:
+            covers[node] = covers[left[node]] + covers[right[node]]
+        return tree.set_column(tree.column_names.index("cover"), "cover", pa.array(covers))
+
+    leaves = model.transform(vectors, {model.leafCol: "leaves"}).select(F.posexplode(vector_to_array("leaves")))
+    counts = leaves.toDF("tree", "leaf").groupBy("tree", "leaf").count()
+    return nodes.groupBy("tree").cogroup(counts.groupBy("tree")).applyInArrow(add_up, nodes.schema)
+
+
 @dataclass(frozen=True)
 class TreeForecaster:
     """One tree ensemble per horizon. ``fill_means`` lists the inputs in order, with the values that nulls take."""
@@ -109,7 +118,12 @@ class TreeForecaster:
 
     @classmethod
     def fit(
-        cls, matrix: DataFrame, estimator: type[TreeEstimator], inputs: Sequence[str] = FORECAST_INPUTS, **settings
+        cls,
+        matrix: DataFrame,
+        estimator: type[TreeEstimator],
+        inputs: Sequence[str] = FORECAST_INPUTS,
+        tasks: int = FIT_TASKS,
+        **settings,
     ) -> "TreeForecaster":
         """Fit all horizons on the training rows. Inputs without any training value are left out."""
         means = training_means(matrix, inputs)
@@ -117,7 +131,7 @@ class TreeForecaster:
             estimator(labelCol=target, predictionCol=prediction, **settings)
             for target, prediction in zip(TARGETS, PREDICTIONS)
         ]
-        return cls(fit_together(matrix.where(IS_TRAIN), array_sql(means, means), per_horizon), means)
+        return cls(fit_together(matrix.where(IS_TRAIN), array_sql(means, means), per_horizon, tasks), means)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add one prediction column per horizon."""

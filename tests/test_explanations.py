@@ -1,10 +1,13 @@
 """Explanations of the tree models, on a matrix small enough to enumerate every coalition of inputs."""
 
+import subprocess
+import sys
 from collections.abc import Collection
 from dataclasses import replace
 from itertools import combinations, permutations
 from pathlib import Path
 from statistics import fmean
+from textwrap import dedent
 
 import numpy as np
 import pandas as pd
@@ -86,11 +89,24 @@ def test_contributions_add_up_and_repeat(models, rows):
 def test_the_base_value_is_the_mean_output_over_the_rows_that_the_trees_were_trained_on(models):
     base = dict(records(shapley_values(models, size=1).select("model", "base_value").distinct()))
     train = to_pandas(models.predict(models.matrix.where(IS_TRAIN)))
-    assert base["boosted"] == pytest.approx(train["boosted_pred"].mean())
-    # Each tree of a forest learns from its own draw of the rows, whose mean is its root's prediction.
-    roots = to_pandas(models.nodes().where("model = 'forest' AND node = 0"))
-    assert len(roots) == TREES and base["forest"] == pytest.approx(roots["value"].sum())
-    assert abs(base["forest"] - train["forest_pred"].mean()) < train["real_aqi"].sem()
+    assert base == pytest.approx({model: train[f"{model}_pred"].mean() for model in MODELS}, abs=1e-9)
+    assert to_pandas(models.nodes().where("node = 0"))["cover"].tolist() == [len(train)] * len(MODELS) * TREES
+
+
+def test_a_fit_on_another_number_of_cores_gives_the_same_predictions(spark, models, tmp_path):
+    assert (models.forest.getNumTrees, models.forest.getSeed()) == (TREES, 42)
+    models.matrix.write.parquet(str(tmp_path / "matrix"))
+    cores = 2 if spark.sparkContext.defaultParallelism != 2 else 3
+    script = f"""
+        from airshed.learning.index_models import IndexModels
+        from airshed.session import build_session
+
+        spark = build_session("local[{cores}]", {{"spark.checkpoint.dir": "{tmp_path}/checkpoints"}})
+        models = IndexModels.fit(spark.read.parquet("{tmp_path}/matrix"), {INPUTS}, {TREES})
+        models.predict(models.matrix).write.parquet("{tmp_path}/scored")
+    """
+    subprocess.run([sys.executable, "-c", dedent(script)], cwd=Path(__file__).parents[1], check=True, timeout=600)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "scored")), models.predict(models.matrix))
 
 
 def test_contributions_are_the_shapley_values_by_their_definition(models, rows):
