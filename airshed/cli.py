@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.errors import AirshedError
 from airshed.functions.utc import as_utc
 from airshed.jobs import cycle, dashboard, exploration, inference, ingest, intake, monitoring, store, study, train
+from airshed.jobs.retention import list_superseded
 from airshed.plans.catalogue import QUERIES
 from airshed.session import build_session
 from airshed.settings import BACKFILL_DAYS
@@ -30,18 +32,22 @@ JOBS: dict[str, tuple[Callable, Sequence[str]]] = {
     "catch-up": (ingest.run_catch_up, ()),
     "upsert-readings": (store.run_readings_upsert, ()),
     "import": (store.run_import, ("source", "file_format", "city")),
-    "export": (store.run_export, ("output",)),
+    "export": (store.run_export, ("output", "buckets")),
+    "show-city": (store.load_city, ("city", "since")),
     "train": (train.run_training, ("clock",)),
     "train-cities": (train.run_city_training, ()),
     "register": (train.run_registration, ()),
     "promote": (train.run_promotion, ("clock",)),
     "forecast": (inference.run_inference, ("clock",)),
+    "outlook": (inference.run_outlook, ("clock", "output")),
+    "score": (inference.run_scoring, ("output",)),
     "dashboard": (dashboard.run_dashboard_refresh, ("clock", "output")),
     "monitor": (monitoring.run_monitoring, ("clock", "output")),
     "explore": (exploration.run_exploration, ("output",)),
     "study": (study.run_importance_study, ("output",)),
     "compare-importance": (study.run_importance_comparison, ("output",)),
     "cycle": (cycle.run_daily_cycle, ("clock",)),
+    "superseded": (list_superseded, ("keep_versions",)),
 }
 STREAMS = {
     job.name: job
@@ -63,6 +69,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         raise SystemExit(f"airshed: {error}") from error
     if isinstance(result, DataFrame):
         result.show(truncate=30)
+    elif isinstance(result, list):
+        sys.stdout.writelines(f"{line}\n" for line in result)
 
 
 def _run_job(options: argparse.Namespace) -> object:
@@ -76,8 +84,8 @@ def _run_stream(options: argparse.Namespace) -> None:
 
 def _run_query(options: argparse.Namespace) -> DataFrame | None:
     query = QUERIES[options.name]
-    as_of = {"clock": options.clock} if "clock" in inspect.signature(query).parameters else {}
-    result = query(_session(), options.landing, **as_of)
+    accepted = {"clock", "model_folder"} & set(inspect.signature(query).parameters)
+    result = query(_session(), options.landing, **{name: getattr(options, name) for name in accepted})
     return result.write.parquet(options.output) if options.output else result
 
 
@@ -112,7 +120,11 @@ def _parser() -> argparse.ArgumentParser:
         "output": {"help": "folder for the result"},
         "source": {"required": True, "help": "file or folder of the exported series"},
         "file_format": {"choices": FORMATS, "default": FORMATS[0], "help": "JSON lines, or CSV with a header"},
-        "city": {"help": "the city of rows that name none"},
+        "city": {"help": "the city to show, or that of imported rows which name none"},
+        "since": {"type": _moment, "help": "ISO time of the first row to show"},
+        "buckets": {"type": int, "default": store.EXPORT_BUCKETS, "help": "how many folders to hash the cities into"},
+        "keep_versions": {"type": int, "default": 2, "help": "how many versions of each table must stay readable"},
+        "model_folder": {"help": "new folder in which a forecaster's query saves its model"},
         "clock": {"type": _moment, "default": this_hour, "help": "ISO time to run as of; default: the current hour"},
         "first_clock": {"type": _moment, "required": True, "help": "ISO time of the first missed run"},
         "last_clock": {"type": _moment, "default": this_hour, "help": "ISO time of the last missed run"},
@@ -134,7 +146,8 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job, names) in JOBS.items():
         add(name, _summary(job), _run_job, (*locations, *names))
     add("stream", "Run a streaming job.", _run_stream, (*locations, "every")).add_argument("name", choices=STREAMS)
-    query = add("query", "Run a named query over the landed tables.", _run_query, ("landing", "clock", "output"))
+    query_options = ("landing", "clock", "output", "model_folder")
+    query = add("query", "Run a named query over the landed tables.", _run_query, query_options)
     query.add_argument("name", choices=QUERIES, metavar="name")
     add("queries", "List the named queries.", _list_queries, ())
     return parser

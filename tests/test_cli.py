@@ -1,14 +1,20 @@
 """The command line, and the reports that its jobs publish."""
 
 import inspect
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from airshed.cli import JOBS, main
+from airshed.features.matrices import IS_TEST, training_matrix
 from airshed.jobs.monitoring import run_monitoring
+from airshed.learning.candidates import load_forecaster
 from airshed.plans import forecasting_sql, profiling_sql, registry_sql, serving_sql
 from airshed.plans.catalogue import QUERIES
+from airshed.session import small_frame
 from airshed.sources.lake import Lake
+from airshed.sources.landing import read_store
 from airshed.sources.reports import Report
 from tests.support import CLOCK, assert_same_rows, at, records, run_sql, to_pandas
 
@@ -78,6 +84,26 @@ def test_a_stream_runs_until_nothing_is_left(lake):
     assert not lake.store.read().where("city = 'Newcomer'").isEmpty()
 
 
+def test_superseded_folders_are_listed_and_left_in_place(spark, lake, capsys):
+    table, report = lake.keyed_table("job_state/rows"), Report(spark, lake.path("report"))
+    folders = []
+    for value in range(3):
+        table.upsert(small_frame(spark, [("A", CLOCK, value)], "city string, ts timestamp, x int"))
+        report.publish({"rows": table.read()})
+        folders.append([Path(urlparse(table.read().inputFiles()[0]).path).parent, Path(report.path("rows")).parent])
+    _run(lake, "superseded", "--keep-versions", "2")
+    assert capsys.readouterr().out.splitlines() == sorted(map(str, folders[0]))
+    assert all(folder.exists() for folder in folders[0])
+
+
+def test_a_forecaster_query_saves_its_model_where_it_is_told(spark, odd_data, tmp_path):
+    model, output = str(tmp_path / "model"), str(tmp_path / "result")
+    main(["query", "ridge_forecast", "--landing", odd_data, "--model-folder", model, "--output", output])
+    written = spark.read.parquet(output)
+    test = training_matrix(read_store(spark, odd_data)).where(IS_TEST)
+    assert_same_rows(load_forecaster(spark, model).predict(test).select(*written.columns), written)
+
+
 def test_a_known_failure_ends_with_a_plain_message(spark, make_landing):
     with pytest.raises(SystemExit, match="feature store is empty"):
         _run(Lake(spark, make_landing(feature_store=[])), "forecast")

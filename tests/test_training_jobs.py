@@ -14,19 +14,21 @@ from airshed.columns import FORECAST_INPUTS, HORIZONS, TARGETS
 from airshed.errors import EmptyStoreError, ModelUnavailableError
 from airshed.features.matrices import IS_TEST, training_matrix
 from airshed.jobs.cycle import run_daily_cycle
-from airshed.jobs.inference import run_inference
+from airshed.jobs.inference import run_inference, run_outlook, run_scoring
 from airshed.jobs.train import load_production_model, run_promotion, run_registration, run_training
 from airshed.learning.candidates import BOOSTED_DEPTH, BOOSTED_LEAF, CANDIDATES, FOREST, RIDGE, load_forecaster
 from airshed.learning.forecasting import coming_days
 from airshed.learning.linear import LinearForecaster
 from airshed.learning.metrics import METRIC_KEYS, forecast_errors
 from airshed.learning.registry import production_run_id
+from airshed.learning.trees import FIT_TASKS, TreeForecaster
 from airshed.plans import forecasting, serving
 from airshed.plans.features_sql import TRAINING_MATRIX
 from airshed.session import materialize
 from airshed.settings import MODEL_NAME
 from airshed.sources.lake import Lake
 from airshed.sources.landing import read_store
+from airshed.sources.reports import Report
 from tests.builders import registry_rows, store_rows
 from tests.support import CLOCK, assert_same_rows, records, run_sql, stop_at_commit, to_pandas
 
@@ -147,6 +149,19 @@ def test_a_stopped_cycle_resumes_and_forecasts_with_the_new_model(lake, monkeypa
     assert shown == pytest.approx([row[2] for row in records(expected.where(only))])
 
 
+def test_a_promoted_tree_model_serves_the_outlook_and_scores_the_store(lake):
+    run_training(lake, CLOCK, [SMALL_FOREST])
+    model, store = load_production_model(lake), lake.store.read()
+    assert isinstance(model, TreeForecaster)
+    assert lake.model_runs.read().where("artifact IS NOT NULL").first().params["tasks"] == str(FIT_TASKS)
+    assert_same_rows(run_outlook(lake, CLOCK), coming_days(store, lake.landed("weather_forecasts"), model, CLOCK))
+
+    from_latest = to_pandas(run_scoring(lake).where("horizon = 48"))
+    scores = to_pandas(Report(lake.spark, lake.path("scores")).read("stored_rows"))
+    assert len(scores) == store.count() and scores["predicted_aqi"].nunique() > 1
+    assert from_latest["predicted_aqi"].tolist() == pytest.approx(scores.groupby("city")["pred_48"].last().tolist())
+
+
 @pytest.mark.slow
 def test_every_real_candidate_clearly_beats_guessing_the_mean(spark, medium_data):
     outcome = to_pandas(run_training(Lake(spark, medium_data), CLOCK)).sort_values("version")
