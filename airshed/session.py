@@ -30,6 +30,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
             # Generated classes are compiled once, and not anew for every ingest run and every stream.
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.artifact.isolation.enabled": "false",
+            # With the web page off, nobody reads the long plan texts that Spark would render for every stage.
+            "spark.sql.ui.explainMode": "simple",
+            # Recording the Python line of every column expression costs several calls to the JVM each.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
     )
