@@ -30,7 +30,7 @@ class PollutionEntries(StreamJob):
         return self.lake.keyed_table(self.name, ("payload_id", "position"))
 
     def apply(self, answers: DataFrame) -> None:
-        unpacked = materialize(unpack(answers, POLLUTION_PROVIDER))
+        unpacked = unpack(answers, POLLUTION_PROVIDER)
         side_by_side(
             self.lake.spark,
             lambda: self.table.insert_new(entry_rows(unpacked, POLLUTION_PROVIDER).distinct()),
