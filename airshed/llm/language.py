@@ -4,8 +4,12 @@ The blended-spectrum presence kernel of two texts is the number of character n-g
 that occur in both, normalised to 1 for a text and itself. Following Nyström, a text is described by its kernel values
 against a few *landmark* texts, and one ridge regression per language, against all others, is fitted on those values.
 Scoring a batch of texts is two matrix products: n-grams by landmarks, then landmarks by languages.
+
+Presence says nothing of proportions: one quoted page would count as much as the book around it. A text is therefore cut
+into passages of equal length, and its kernel values are the means of theirs.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
@@ -25,7 +29,7 @@ UNDETERMINED = "und"
 # N-grams are hashed to this many bits, so a text of any length has a spectrum of one size.
 _SPECTRUM_BITS = 16
 _HASH_FACTOR = np.uint32(0x9E3779B1)
-_TEXTS_AT_ONCE = 256
+_TEXTS_AT_ONCE = 64
 _TRAINING_TASKS = 8
 
 
@@ -34,47 +38,47 @@ class LanguageTraining:
     """At most ``per_language`` documents of each language are learned from, and ``landmarks`` texts describe them.
 
     Each document is learned whole, and once more as an excerpt of up to ``excerpt_length`` characters, since a short
-    text has other kernel values than a long one. Allow some dozens of landmarks per language.
+    text has other kernel values than a full passage. Allow some dozens of landmarks per language.
     """
 
     per_language: int = 2_000
     landmarks: int = 256
     max_gram: int = 3
     penalty: float = 0.01
+    passage_length: int = 1_000
     excerpt_length: int = 100
 
 
 @dataclass(frozen=True)
 class StringKernel:
-    """The kernel against fixed landmarks: the hashed ``grams`` that any of them has, and which of them has which."""
+    """The kernel against fixed landmarks: the hashed ``grams`` that any of them has, and theirs as unit vectors."""
 
     max_gram: int
+    passage_length: int
     grams: np.ndarray
-    presence: np.ndarray
+    landmarks: np.ndarray
 
     @classmethod
-    def of(cls, spectra: np.ndarray, max_gram: int) -> "StringKernel":
+    def of(cls, spectra: np.ndarray, max_gram: int, passage_length: int) -> "StringKernel":
         """From the landmarks' spectra, one per row."""
         grams = np.flatnonzero(spectra.any(axis=0))
-        return cls(max_gram, grams, spectra[:, grams].astype(np.float32))
+        return cls(max_gram, passage_length, grams, spectra[:, grams] / np.sqrt(spectra.sum(axis=1, keepdims=True)))
 
     def against_landmarks(self, texts: Sequence[str]) -> np.ndarray:
         """The kernel values, one row per text and one column per landmark."""
-        blocks = [np.empty((0, len(self.presence)))]
+        blocks = [np.empty((0, len(self.landmarks)))]
         for batch in batched(texts, _TEXTS_AT_ONCE):
-            presence, sizes = np.empty((len(batch), len(self.grams)), np.float32), np.empty(len(batch))
-            for row, text in enumerate(batch):
-                present = spectrum(text, self.max_gram)
-                presence[row], sizes[row] = present[self.grams], np.count_nonzero(present)
-            blocks.append(self._normalised(presence, sizes))
+            profiles = np.zeros((len(batch), len(self.grams)))
+            for profile, text in zip(profiles, batch):
+                parts = passages(text, self.passage_length)
+                for present in (spectrum(part, self.max_gram) for part in parts):
+                    profile += present[self.grams] * (np.count_nonzero(present) ** -0.5 / len(parts))
+            blocks.append(profiles @ self.landmarks.T)
         return np.concatenate(blocks)
 
     def among_landmarks(self) -> np.ndarray:
         """The kernel values of the landmarks themselves."""
-        return self._normalised(self.presence, self.presence.sum(axis=1, dtype=np.float64))
-
-    def _normalised(self, presence: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        return presence @ self.presence.T / np.sqrt(np.outer(sizes, self.presence.sum(axis=1)))
+        return self.landmarks @ self.landmarks.T
 
 
 @dataclass(frozen=True)
@@ -106,6 +110,12 @@ class LanguageModel:
         return {"lang_pred": languages, "score": scores}
 
 
+def passages(text: str, length: int) -> list[str]:
+    """The whole text in as few equal parts of at most ``length`` characters as possible."""
+    count = max(math.ceil(len(text) / length), 1)
+    return [text[len(text) * part // count : len(text) * (part + 1) // count] for part in range(count)]
+
+
 def spectrum(text: str, max_gram: int) -> np.ndarray:
     """Which hashed n-grams of 1 to ``max_gram`` characters occur in the text, in lower case and between blanks."""
     points = np.maximum(np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32), ord(" "))
@@ -130,7 +140,7 @@ def fit_language_model(docs: DataFrame, training: LanguageTraining = LanguageTra
     kernel = _choose_landmarks(examples, training)
 
     def normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(kernel.presence), len(kernel.presence) + len(languages)))
+        sums = np.zeros((len(kernel.landmarks), len(kernel.landmarks) + len(languages)))
         for batch in batches:
             values = kernel.against_landmarks(_decoded(batch["text"]))
             targets = np.eye(len(languages))[pc.index_in(batch["label"], pa.array(languages)).to_numpy()]
@@ -139,7 +149,7 @@ def fit_language_model(docs: DataFrame, training: LanguageTraining = LanguageTra
 
     bound_batches(docs.sparkSession)
     partials = examples.select("label", text_bytes().alias("text")).mapInArrow(normal_equations, "sums binary")
-    sums = sum(np.frombuffer(row.sums) for row in partials.collect()).reshape(len(kernel.presence), -1)
+    sums = sum(np.frombuffer(row.sums) for row in partials.collect()).reshape(len(kernel.landmarks), -1)
     gram, moments = np.hsplit(sums, [len(sums)])
 
     # Whitening by the landmarks' own kernel turns the penalty into a plain one, and drops redundant landmarks.
@@ -163,14 +173,12 @@ def _examples(docs: DataFrame, training: LanguageTraining) -> DataFrame:
 
 
 def _choose_landmarks(examples: DataFrame, training: LanguageTraining) -> StringKernel:
-    """The first draws of all languages alike become landmarks. Only their spectra leave the tasks."""
-
-    def spectra(texts: pa.Array) -> dict:
-        return {"bits": [np.packbits(spectrum(text, training.max_gram)).tobytes() for text in _decoded(texts)]}
-
-    chosen = examples.orderBy("draw", "label", "text").limit(training.landmarks)
-    packed = sorted(row.bits for row in with_computed(chosen, text_bytes(), spectra, "bits binary")[["bits"]].collect())
-    return StringKernel.of(np.unpackbits([np.frombuffer(bits, np.uint8) for bits in packed], axis=1), training.max_gram)
+    """The first draws of all languages alike each give the passage in their middle as a landmark."""
+    start = F.greatest((F.length("text") - training.passage_length) / 2, F.lit(1)).cast("int")
+    middles = examples.withColumn("text", F.substr("text", start, F.lit(training.passage_length)))
+    chosen = middles.orderBy("draw", "label", "text").take(training.landmarks)
+    spectra = np.array([spectrum(row.text, training.max_gram) for row in chosen])
+    return StringKernel.of(spectra, training.max_gram, training.passage_length)
 
 
 def _decoded(texts: pa.Array) -> list[str]:

@@ -1,5 +1,7 @@
 """The string kernel against sets of n-grams, and language identification on held-out texts."""
 
+from itertools import permutations
+
 import numpy as np
 import pytest
 
@@ -21,9 +23,11 @@ def test_the_kernel_counts_shared_grams_once():
         return {padded[start : start + n] for n in (1, 2, 3) for start in range(len(padded) - n + 1)}
 
     landmarks, texts = ["banana", "Été"], ["BANANA banana", "été à Nantes", "x"]
-    kernel = StringKernel.of(np.array([spectrum(text, 3) for text in landmarks]), 3)
+    kernel = StringKernel.of(np.array([spectrum(text, 3) for text in landmarks]), 3, passage_length=13)
     expected = [[len(grams(a) & grams(b)) / (len(grams(a)) * len(grams(b))) ** 0.5 for b in landmarks] for a in texts]
     np.testing.assert_allclose(kernel.against_landmarks(texts), expected)
+    halves = ["été à Nantes", "BANANA banana"]
+    np.testing.assert_allclose(kernel.against_landmarks(["".join(halves)])[0], np.mean(expected[:2], axis=0))
 
 
 def test_held_out_texts_of_any_length(spark, model):
@@ -34,6 +38,14 @@ def test_held_out_texts_of_any_length(spark, model):
     assert sum(found[lang, lang] for lang in SYLLABLES) >= 0.97 * len(rows)
 
 
+def test_the_language_of_most_of_a_text_wins_wherever_the_rest_stands(spark, model):
+    rows = []
+    for most, rest in permutations(SYLLABLES, 2):
+        body, quoted = prose(2_000, 4_000, most), prose(2_001, 2_000, rest)
+        rows += [(None, f"{quoted} {body}", most), (None, f"{body} {quoted}", most)]
+    assert all(lang == found for lang, found in bag(model.predict(documents(spark, rows)), "lang", "lang_pred"))
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     late = "1 " * 100_000 + prose(0, 300, "ru")
     rows = model.predict(with_clashes(documents(spark, enumerate([*ODD_TEXTS, late])))).orderBy("doc_id").collect()
