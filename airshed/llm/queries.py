@@ -108,3 +108,17 @@ def tokens_with_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
+
+
+QUERIES = (
+    curriculum_mix,
+    url_verdicts,
+    nearest_vectors,
+    simhash_groups,
+    language_predictions,
+    line_dedup,
+    quality_verdicts,
+    quality_scores,
+    bpe_round_trip,
+    token_histogram,
+)

@@ -12,17 +12,12 @@ import pytest
 
 import corpus_pipeline
 from airshed.llm import queries, queries_sql
+from airshed.llm.__main__ import main
 from airshed.llm.tables import SCHEMAS
 from tests.llm import test_line_dedup, test_neighbours, test_quality_rules, test_simhash
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words_of
 from tests.support import assert_same_rows
 
-QUERIES = (
-    corpus_pipeline.run, queries.url_verdicts, queries.curriculum_mix, queries.nearest_vectors, queries.simhash_groups,
-    queries.language_predictions, queries.line_dedup, queries.quality_verdicts, queries.quality_scores,
-    queries.bpe_round_trip, queries.token_histogram,
-)
-
 
 def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
@@ -35,7 +30,7 @@ def run_together(spark, data_dir: str, chosen) -> dict:
 
 @pytest.fixture(scope="module")
 def results(spark, small_data) -> dict:
-    return run_together(spark, small_data, QUERIES[1:])
+    return run_together(spark, small_data, queries.QUERIES)
 
 
 @pytest.fixture(scope="module")
@@ -109,10 +104,18 @@ def test_models_are_right_on_their_held_out_documents(results, table):
         assert sum(right) >= 0.95 * len(right) > 0
 
 
+def test_the_command_line_writes_a_result_and_lists_the_queries(spark, results, small_data, tmp_path, capsys):
+    main(["quality_verdicts", "--tables", small_data, "--output", str(tmp_path / "result")])
+    assert sorted(spark.read.parquet(str(tmp_path / "result")).collect()) == sorted(results[queries.quality_verdicts])
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    assert "token_histogram" in capsys.readouterr().out
+
+
 def test_empty_tables_give_empty_results(spark, small_data, tmp_path):
     for name in SCHEMAS:
         pq.write_table(pq.read_table(f"{small_data}/{name}.parquet").slice(0, 0), tmp_path / f"{name}.parquet")
-    assert not any(run_together(spark, str(tmp_path), QUERIES).values())
+    assert not any(run_together(spark, str(tmp_path), (corpus_pipeline.run, *queries.QUERIES)).values())
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, library_tokenizer):
