@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.columns import KEY, MEASURES, STORED
+from airshed.errors import AirshedError
 from airshed.features.feeds import newest_readings
 from airshed.operators.dedupe import keep_first
 from airshed.operators.merge import change_counts, merge
@@ -33,6 +34,8 @@ def load_city(lake: Lake, city: str, since: datetime | None = None) -> DataFrame
 
     Both conditions reach the scan, and the store's files are sorted by city, so Parquet skips the other cities.
     """
+    if city is None:
+        raise AirshedError("Name the city to load.")
     rows = lake.store.between(since) if since else lake.store.read()
     return rows.where(F.col("city") == city).orderBy("ts")
 
