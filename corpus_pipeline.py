@@ -5,7 +5,7 @@ but the last return the columns of ``documents``, with ``n_chars`` following the
 The operators' docstrings say what becomes of nulls, empty texts and repeated rows. No rows give no rows.
 """
 
-import os
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +15,9 @@ from airshed.llm.mixing import cycled_schedules, mix
 from airshed.llm.quality_rules import apply_quality_rules
 from airshed.llm.queries import CURRICULUM, tokens_with_digests
 from airshed.llm.simhash import drop_near_duplicates
-from airshed.llm.tables import read_table
+from airshed.llm.stages import run_stages
 from airshed.llm.vocabulary import load_vocabulary
-from airshed.session import new_work_folder
+from airshed.session import build_session, new_work_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -62,16 +62,24 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the table ``documents`` in ``sf_dir``, and return the last one's result.
 
     Each stage is written as Parquet under its name in ``output_dir``, by default a new folder in the session's shared
-    one, and read back for the next. A lost executor therefore costs part of one stage at most.
+    one, and read back for the next. A lost executor therefore costs part of one stage at most, and a stopped run that
+    is given its ``output_dir`` again resumes at the first unfinished stage.
     """
-    folder = output_dir or new_work_folder(spark)
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result, path = stage(spark, docs, sf_dir), os.path.join(folder, name)
-        result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
-    return docs
+    return run_stages(spark, STAGES, sf_dir, output_dir or new_work_folder(spark))
+
+
+def main() -> None:
+    """Run or resume the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Clean, deduplicate, mix and tokenise a corpus.")
+    parser.add_argument("--tables", required=True, help="folder of the corpus tables; it is only read")
+    parser.add_argument("--output", required=True, help="folder for the stages' results, new or of a stopped run")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.output)
 
 
 def _with_text(docs: DataFrame, column: str) -> DataFrame:
     return docs.withColumns({"text": F.col(column), "n_chars": F.length(column).cast("long")}).select(*COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
