@@ -19,18 +19,23 @@ from airshed.operators.numbering import number_all
 from airshed.session import materialize
 from airshed.settings import SEED
 
+# What decides a row's place among its source's.
+_DRAW = ("source", "lot", "size")
+
 
 @dataclass(frozen=True)
 class Mixture:
     """The sources share ``budget`` times all sizes, and none gives more than ``max_epochs`` times its own size.
 
     ``size_column`` names a column of sizes, such as token counts; without it, a size is the number of words.
+    Up to ``max_adjacent_repeats`` repeats of one row are queued side by side, and more are spread over the epoch.
     """
 
     budget: float = 1.5
     max_epochs: int = 2
     size_column: str | None = None
     seed: int = SEED
+    max_adjacent_repeats: int = 1_000
 
     def __post_init__(self):
         if self.budget < 0 or self.max_epochs < 1:
@@ -54,11 +59,15 @@ def plan_mix(docs: DataFrame, schedules: DataFrame, mixture: Mixture = Mixture()
     Null is a source like any other. A source without a schedule, and a document of size 0 such as a null text, get no
     copies. Repeated rows are drawn as separate documents. Reruns agree, whatever the partitioning.
 
-    A source of n documents is summed up in about √n blocks of √n documents, so none has to fit one task.
+    A source of n documents is summed up in about √n blocks of √n documents, so none has to fit one task. Nor do the
+    repeats of one row, such as many copies of a text that all lack an id.
     """
     size = F.greatest(mixture.size_column, F.lit(0)).cast("long") if mixture.size_column else word_count("text")
     rows = pack(docs, source=F.struct("source"), lot=F.xxhash64(F.lit(mixture.seed), "doc_id", "text"), size=size)
-    sizes = materialize(rows.select("source", "lot", "size"))
+    sizes = materialize(rows.select(*_DRAW))
+    frequent = Lookup.of(sizes.groupBy(*_DRAW).count().where(F.col("count") > mixture.max_adjacent_repeats), _DRAW)
+    if not frequent.values.isEmpty():
+        rows, sizes = _with_own_lots(rows, frequent), materialize(_with_own_lots(sizes, frequent))
     sources = _with_targets(materialize(_describe_sources(sizes, schedules)), mixture)
     block_counts = Lookup.of(sources.select("source", "n_blocks"), ["source"])
 
@@ -92,6 +101,16 @@ def mix(docs: DataFrame, schedules: DataFrame, mixture: Mixture = Mixture()) ->
     return unpack(copies, "epoch", "position").drop("positions").orderBy("position", "source", "doc_id")
 
 
+def _with_own_lots(rows: DataFrame, frequent: Lookup) -> DataFrame:
+    """``rows`` with a lot of its own for each of the ``count`` repeats of a ``frequent`` draw."""
+    # Only their partition tells repeats apart, and a retried task finds the same rows in it.
+    counted = frequent.attach(rows.withColumn("origin", F.spark_partition_id()), "left", spread_by="origin")
+    repeats, _ = number_all(counted.where(F.col("count").isNotNull()), *_DRAW, "origin")
+    # Any n consecutive numbers leave every remainder of n once, so the lots do not depend on the partitioning.
+    redrawn = repeats.withColumn("lot", F.xxhash64("lot", F.col("row_no") % F.col("count")))
+    return counted.where(F.col("count").isNull()).select(*rows.columns).union(redrawn.select(*rows.columns))
+
+
 def _size_before(group: list[str], order: list[str]) -> Column:
     running = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum("size").over(running) - F.col("size")

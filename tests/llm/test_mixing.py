@@ -67,6 +67,18 @@ def test_copies_are_due_when_the_schedule_demands_them(spark):
     assert again == [(row.doc_id, row.position) for row in mixed]
 
 
+def test_a_row_that_fills_half_the_table_is_spread_over_the_epoch(spark, either_layout):
+    docs = documents(spark, [*[(None, "same text")] * 300, *((number, f"text {number}") for number in range(300))])
+    schedules, mixture = small_frame(spark, [(None, [1.0])], SCHEDULES), Mixture(max_adjacent_repeats=10)
+    mixed = mix(docs, schedules, mixture).select("doc_id", "position").collect()
+
+    assert [row.position for row in mixed] == pytest.approx((np.arange(900) + 0.5) / 900)
+    assert Counter(row.doc_id for row in mixed[:600]) == Counter([*[None] * 300, *range(300)])
+    per_hundred = np.array([row.doc_id is None for row in mixed]).reshape(-1, 100).sum(axis=1)
+    assert 30 <= per_hundred.min() and per_hundred.max() <= 70
+    assert mix(with_clashes(docs.repartition(7)), schedules, mixture).select("doc_id", "position").collect() == mixed
+
+
 def test_sizes_may_come_from_a_column_and_a_large_budget_stops_at_the_caps(spark):
     docs = documents(spark, [(1, "abc", None, "a"), (2, "abcde", None, "b")])
     schedules = small_frame(spark, [("a", [1.0]), ("b", [7.0])], SCHEDULES)
