@@ -59,6 +59,20 @@ class BoostedTrees:
         terms = (tree.sql({node: f"{value!r}D" for node, value in tree.values.items()}) for tree in self.trees)
         return 1 / (1 + F.exp(-F.expr(" + ".join([f"{self.base!r}D", *terms]))))
 
+    def as_json(self) -> dict:
+        """The base, and each tree's splits and values as pairs with their node."""
+        trees = [{"splits": list(tree.splits.items()), "values": list(tree.values.items())} for tree in self.trees]
+        return {"base": self.base, "trees": trees}
+
+    @classmethod
+    def from_json(cls, saved: dict) -> "BoostedTrees":
+        """The inverse of ``as_json``."""
+        trees = [
+            Tree({node: tuple(split) for node, split in tree["splits"]}, dict(tree["values"]))
+            for tree in saved["trees"]
+        ]
+        return cls(saved["base"], tuple(trees))
+
 
 class _Split(NamedTuple):
     gain: float

@@ -17,12 +17,13 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm.batches import bound_batches, text_bytes, with_computed
 from airshed.llm.examples import sample_per_label
 from airshed.session import materialize
+from airshed.sources.files import Folder
 
 UNDETERMINED = "und"
 
@@ -31,6 +32,7 @@ _SPECTRUM_BITS = 16
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _TEXTS_AT_ONCE = 64
 _TRAINING_TASKS = 8
+_MODEL_FILE = "language_model.json"
 
 
 @dataclass(frozen=True)
@@ -80,6 +82,17 @@ class StringKernel:
         """The kernel values of the landmarks themselves."""
         return self.landmarks @ self.landmarks.T
 
+    def as_json(self) -> dict:
+        """The settings, and each landmark's hashed n-grams."""
+        landmarks = [self.grams[landmark > 0].tolist() for landmark in self.landmarks]
+        return {"max_gram": self.max_gram, "passage_length": self.passage_length, "landmarks": landmarks}
+
+    @classmethod
+    def from_json(cls, saved: dict) -> "StringKernel":
+        """The inverse of ``as_json``."""
+        spectra = np.array([np.bincount(grams, minlength=2**_SPECTRUM_BITS) > 0 for grams in saved["landmarks"]])
+        return cls.of(spectra, saved["max_gram"], saved["passage_length"])
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -98,6 +111,19 @@ class LanguageModel:
         """
         return with_computed(docs, text_bytes(), self._predict_batch, "lang_pred string, score double")
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the model into a folder that holds none yet."""
+        fitted = {"kernel": self.kernel.as_json(), "weights": self.weights.tolist()} if self.languages else {}
+        Folder(spark, folder).create_json(_MODEL_FILE, {"languages": self.languages, **fitted})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "LanguageModel":
+        """Load a saved model."""
+        saved = Folder(spark, folder).read_json(_MODEL_FILE)
+        if not saved["languages"]:
+            return cls()
+        return cls(tuple(saved["languages"]), StringKernel.from_json(saved["kernel"]), np.array(saved["weights"]))
+
     def _predict_batch(self, encoded: pa.Array) -> dict:
         texts = _decoded(encoded)
         languages, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))

@@ -4,13 +4,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm.batches import text_bytes, with_computed
 from airshed.llm.convnet import CHUNK_BYTES, Network, chunks_of, train_network
 from airshed.llm.examples import sample_per_label
 from airshed.settings import SEED
+from airshed.sources.files import Folder
+
+_MODEL_FILE = "quality_model.json"
 
 
 @dataclass(frozen=True)
@@ -69,3 +72,15 @@ def score_quality(docs: DataFrame, network: Network) -> DataFrame:
 
     scored = with_computed(docs, text_bytes(), score, "score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def save_quality_model(spark: SparkSession, network: Network, folder: str) -> None:
+    """Save a model into a folder that holds none yet."""
+    parameters = {name: [array.tolist(), array.dtype.name] for name, array in network._asdict().items()}
+    Folder(spark, folder).create_json(_MODEL_FILE, parameters)
+
+
+def load_quality_model(spark: SparkSession, folder: str) -> Network:
+    """Load a saved model."""
+    parameters = Folder(spark, folder).read_json(_MODEL_FILE)
+    return Network(**{name: np.array(values, kind) for name, (values, kind) in parameters.items()})

@@ -1,8 +1,9 @@
 """Judging URLs by their wording: gradient-boosted trees on lexical features, with DataFrame functions alone."""
 
+import os
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm.boosting import BoostedTrees, Boosting, bins_of, fit_boosted_trees
@@ -12,9 +13,11 @@ from airshed.llm.url_rules import ALLOW, BLOCK, host_of, match_rules, path_of
 from airshed.operators.lookup import Lookup
 from airshed.session import materialize
 from airshed.settings import SEED
+from airshed.sources.files import Folder
 
 # A suffix's share of blocked URLs is smoothed towards the overall share as if by this many more URLs.
 _SMOOTHING = 5
+_MODEL_FILE = "url_model.json"
 
 
 @dataclass(frozen=True)
@@ -72,6 +75,20 @@ class UrlModel:
         """``pages`` with the ``block_probability`` of ``url``. A null URL scores as the empty one."""
         return unpack(self.statistics.featurize(pages), block_probability=self.trees.probability())
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the model into a folder that holds none yet. The statistics grow with the URLs, so they are tables."""
+        for kind, counts in self.statistics.counts.items():
+            counts.values.write.parquet(os.path.join(folder, kind))
+        saved = {"blocked_share": self.statistics.blocked_share, **self.trees.as_json()}
+        Folder(spark, folder).create_json(_MODEL_FILE, saved)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "UrlModel":
+        """Load a saved model."""
+        saved = Folder(spark, folder).read_json(_MODEL_FILE)
+        counts = {kind: Lookup.of(spark.read.parquet(os.path.join(folder, kind)), [kind]) for kind in _suffixes()}
+        return cls(SuffixStatistics(counts, saved["blocked_share"]), BoostedTrees.from_json(saved))
+
 
 def fit_url_model(labelled: DataFrame, max_examples: int = 1_000_000, boosting: Boosting = Boosting()) -> UrlModel:
     """Learn from rows of ``url`` and a boolean ``blocked``. Repeated rows count once, and rows with a null not at all.

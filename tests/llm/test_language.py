@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from airshed.llm.examples import sample_per_label
-from airshed.llm.language import LanguageTraining, StringKernel, fit_language_model, spectrum
+from airshed.llm.language import LanguageModel, LanguageTraining, StringKernel, fit_language_model, spectrum
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, bag, documents, prose, with_clashes
 
 
@@ -62,6 +62,14 @@ def test_without_a_known_language_every_text_is_undetermined(spark):
     assert list(bag(fit_language_model(docs).predict(docs), "lang_pred", "score")) == [("und", 0)]
 
 
+def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
+    docs = documents(spark, enumerate([*ODD_TEXTS, *(prose(3_000, 20, lang) for lang in SYLLABLES)]))
+    for name, original in {"fitted": model, "blank": LanguageModel()}.items():
+        original.save(spark, str(tmp_path / name))
+        loaded = LanguageModel.load(spark, str(tmp_path / name))
+        assert loaded.predict(docs).collect() == original.predict(docs).collect()
+
+
 def test_samples_are_bounded_per_label_and_keep_rare_labels_whole(spark):
     labels = spark.range(5_000).selectExpr("id AS doc_id", "if(id < 7, 'rare', 'common') AS label")
     sample = sorted(sample_per_label(labels, 40).collect())

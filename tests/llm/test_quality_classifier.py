@@ -4,7 +4,13 @@ import numpy as np
 import pytest
 
 from airshed.llm.convnet import CHUNK_BYTES, FILTER_WIDTH, Network, chunks_of
-from airshed.llm.quality_classifier import QualityTraining, fit_quality_model, score_quality
+from airshed.llm.quality_classifier import (
+    QualityTraining,
+    fit_quality_model,
+    load_quality_model,
+    save_quality_model,
+    score_quality,
+)
 from airshed.session import small_frame
 from tests.llm.corpus import ODD_TEXTS, bag, documents, prose, with_clashes
 
@@ -80,6 +86,13 @@ def test_reruns_give_the_same_model(training_tables, network):
     assert all(map(np.array_equal, again, network))
 
 
+def test_a_saved_model_scores_the_same(spark, training_tables, network, tmp_path):
+    docs, _ = training_tables
+    save_quality_model(spark, network, str(tmp_path))
+    loaded = load_quality_model(spark, str(tmp_path))
+    assert score_quality(docs, loaded).collect() == score_quality(docs, network).collect()
+
+
 def test_without_labels_every_text_scores_one_half(spark):
     docs = documents(spark, [(1, prose(1))])
     network = fit_quality_model(docs, small_frame(spark, [], LABELS))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airshed.llm.boosting import Boosting, bins_of, fit_boosted_trees
 from airshed.llm.queries import URL_RULES
-from airshed.llm.url_filter import fit_url_model, judge_urls, lexical_features
+from airshed.llm.url_filter import UrlModel, fit_url_model, judge_urls, lexical_features
 from airshed.llm.url_rules import host_of, match_rules, path_of, rule_table
 from airshed.session import small_frame
 from tests.llm.corpus import bag, with_clashes
@@ -87,3 +87,12 @@ def test_trees_judge_held_out_urls_where_no_rule_does(spark):
     assert sum(row.blocked == (row.verdict == "block") for row in judged) >= 0.97 * 301
     (overruled,) = (row for row in judged if row.rule)
     assert overruled.verdict == "allow" and overruled.block_probability > 0.5
+
+
+def test_a_saved_model_scores_the_same(spark, tmp_path):
+    urls = small_frame(spark, [*labelled_urls(2, 200), (None, None)], "url string, blocked boolean")
+    model = fit_url_model(urls, boosting=Boosting(trees=2))
+    model.save(spark, str(tmp_path))
+    loaded = UrlModel.load(spark, str(tmp_path))
+    assert loaded.trees == model.trees and len(model.trees.trees) == 2
+    assert bag(loaded.score(urls), "url", "block_probability") == bag(model.score(urls), "url", "block_probability")
