@@ -1,5 +1,6 @@
 """The quality rules against their definitions and against cases judged by hand."""
 
+import random
 import re
 from collections import Counter
 
@@ -45,6 +46,15 @@ def test_measures_of_odd_documents(spark):
     assert bag(result, "doc_id", *MEASURES, "base_failed") == expected
 
 
+def test_windows_repeat_only_within_their_own_text(spark):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices(["a ", "a\n", "b ", "é", " \t"], k=draw.randrange(60))) for _ in range(2_000)]
+    rows = list(enumerate([*texts, *["a b c d e"] * 5, *["a a a"] * 5]))
+    result = apply_quality_rules(documents(spark, rows).coalesce(1))
+    expected = Counter((doc_id, *by_brute_force(text)) for doc_id, text in rows)
+    assert bag(result, "doc_id", *MEASURES, "base_failed") == expected
+
+
 def test_each_line_falls_to_its_rule(spark):
     for row in clean_lines(documents(spark, enumerate(FAULTS))).collect():
         fault = FAULTS[row.text]
