@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.llm.frames import fields_once, pack, unpack
+from airshed.llm.frames import ROW, fields_once, pack, unpack
 from airshed.llm.text import word_count
 from airshed.operators.lookup import Lookup
 from airshed.operators.numbering import number_all
@@ -49,7 +49,7 @@ def cycled_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]]) -> D
     return sources.select("source", choices[(F.col("row_no") % len(schedules)).cast("int")].alias("schedule"))
 
 
-def plan_mix(docs: DataFrame, schedules: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
+def plan_mix(docs: DataFrame, schedules: DataFrame, mixture: Mixture = Mixture(), keep_text: bool = True) -> DataFrame:
     """``docs`` with ``size``, ``source_size``, ``target``, ``taken`` and ``positions``, one per copy in the mix.
 
     ``schedules`` has one row per ``source`` with its ``schedule``; a single weight is constant. Sources share the
@@ -60,11 +60,16 @@ def plan_mix(docs: DataFrame, schedules: DataFrame, mixture: Mixture = Mixture()
     copies. Repeated rows are drawn as separate documents. Reruns agree, whatever the partitioning.
 
     A source of n documents is summed up in about √n blocks of √n documents, so none has to fit one task. Nor do the
-    repeats of one row, such as many copies of a text that all lack an id.
+    repeats of one row, such as many copies of a text that all lack an id. Without ``keep_text`` the same plan comes
+    without the column ``text``, and the texts are read only once.
     """
     size = F.greatest(mixture.size_column, F.lit(0)).cast("long") if mixture.size_column else word_count("text")
     rows = pack(docs, source=F.struct("source"), lot=F.xxhash64(F.lit(mixture.seed), "doc_id", "text"), size=size)
-    sizes = materialize(rows.select(*_DRAW))
+    if keep_text:
+        sizes = materialize(rows.select(*_DRAW))
+    else:
+        rows = materialize(rows.withColumn(ROW, F.col(ROW).dropFields("text")))
+        sizes = rows.select(*_DRAW)
     frequent = Lookup.of(sizes.groupBy(*_DRAW).count().where(F.col("count") > mixture.max_adjacent_repeats), _DRAW)
     if not frequent.values.isEmpty():
         rows, sizes = _with_own_lots(rows, frequent), materialize(_with_own_lots(sizes, frequent))

@@ -34,7 +34,7 @@ URL_RULES = (
 def curriculum_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words a mix of 150% of the corpus takes of each document, and when; sorted by first position."""
     docs = read_table(spark, sf_dir, "documents")
-    plan = plan_mix(docs, cycled_schedules(docs, CURRICULUM))
+    plan = plan_mix(docs, cycled_schedules(docs, CURRICULUM), keep_text=False)
     summary = plan.select("doc_id", "size", "source_size", "target", "taken", "positions")
     return summary.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
 

@@ -79,6 +79,13 @@ def test_a_row_that_fills_half_the_table_is_spread_over_the_epoch(spark, either_
     assert mix(with_clashes(docs.repartition(7)), schedules, mixture).select("doc_id", "position").collect() == mixed
 
 
+def test_the_plan_is_the_same_without_the_texts(spark):
+    docs = with_clashes(documents(spark, [*enumerate(ODD_TEXTS), (None, "a b"), (None, "a b")]))
+    schedules = small_frame(spark, [(None, [1.0, 3.0])], SCHEDULES)
+    whole, bare = (plan_mix(docs, schedules, keep_text=keep).orderBy("doc_id", "positions") for keep in (True, False))
+    assert bare.collect() == whole.drop("text").collect()
+
+
 def test_sizes_may_come_from_a_column_and_a_large_budget_stops_at_the_caps(spark):
     docs = documents(spark, [(1, "abc", None, "a"), (2, "abcde", None, "b")])
     schedules = small_frame(spark, [("a", [1.0]), ("b", [7.0])], SCHEDULES)
