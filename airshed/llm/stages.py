@@ -7,9 +7,11 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airshed.errors import AirshedError
+from airshed.llm.frames import pack, unpack
 from airshed.llm.tables import read_table
 from airshed.sources.files import Folder, Journal
 
@@ -45,6 +47,32 @@ def run_stages(spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_di
     return docs
 
 
+def in_stored_order(rows: DataFrame) -> DataFrame:
+    """Rows read from the files of one write, in the order in which they were written. Any others stay as they are.
+
+    Spark reads files by size. Their names do not give the order either: it pads their numbers to five digits only.
+    """
+    if not _is_file_scan(rows):
+        return rows
+    file = F.input_file_name()
+    place = {
+        "part": F.regexp_extract(file, "/part-([0-9]+)[^/]*$", 1).try_cast("long"),
+        "name_length": F.length(file),
+        "file": file,
+        "split": F.input_file_block_start(),
+        "serial": F.monotonically_increasing_id(),
+    }
+    return unpack(pack(rows, **place).orderBy(*place))
+
+
+def _is_file_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` come straight from files, through nothing but projections and filters."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def _write(result: DataFrame, output_dir: str, name: str) -> dict:
     """Write to an unused folder, and return what it takes to read the rows back."""
     is_taken = Folder(result.sparkSession, output_dir).exists(name)
