@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that its predecessor kept, and the folder of the input tables. All stages
 but the last return the columns of ``documents``, with ``n_chars`` following the text. Other input columns are left out.
-The operators' docstrings say what becomes of nulls, empty texts and repeated rows. No rows give no rows.
+Texts of any length are taken whole, any column may be null, and no rows give no rows.
 """
 
 import argparse
@@ -15,7 +15,7 @@ from airshed.llm.mixing import cycled_schedules, mix
 from airshed.llm.quality_rules import apply_quality_rules
 from airshed.llm.queries import CURRICULUM, tokens_with_digests
 from airshed.llm.simhash import drop_near_duplicates
-from airshed.llm.stages import run_stages
+from airshed.llm.stages import in_stored_order, run_stages
 from airshed.llm.vocabulary import load_vocabulary
 from airshed.session import build_session, new_work_folder
 
@@ -23,30 +23,43 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the rules keep, without the lines that fail them."""
+    """The documents that the rules keep, without the lines that fail them.
+
+    Null and empty texts go. The repeats of a row all stay or all go.
+    """
     return _with_text(apply_quality_rules(docs).where("kept"), "clean_text")
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, without the lines that ten documents or more share."""
+    """Every document, without the lines that ten documents or more share.
+
+    A null text comes back empty. The repeats of a row count as one document, and all stay.
+    """
     return _with_text(drop_common_lines(docs.select(*COLUMNS), min_documents=10, min_length=1), "text")
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates."""
+    """The document with the least id of each group of near duplicates.
+
+    Null ids come last, and a repeated row stays once at most. Texts without words, null included, share one group.
+    """
     return drop_near_duplicates(docs.select(*COLUMNS), shingle_words=3, max_distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it, which may be never or twice, in the order of the curriculum."""
+    """Each document as often as the mix takes it, which may be never or twice, in the order of the curriculum.
+
+    Texts without words are never taken. Null is a source like any other, and repeated rows are drawn separately.
+    """
     return mix(docs.select(*COLUMNS), cycled_schedules(docs, CURRICULUM)).select(*COLUMNS)
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, their number, and digests of the ids and of their decoded text, in the stored order."""
-    # Spark reads files by size, not by name, which would undo the curriculum.
-    place = {"file": F.input_file_name(), "split": F.input_file_block_start(), "row": F.monotonically_increasing_id()}
-    return tokens_with_digests(docs.select("doc_id", "text").withColumns(place).orderBy(*place), load_vocabulary())
+    """Each row's token ids, their number, and digests of the ids and of their decoded text, in the stored order.
+
+    A null or empty text has no tokens. Each repeat of a row gets its own result.
+    """
+    return tokens_with_digests(in_stored_order(docs.select("doc_id", "text")), load_vocabulary())
 
 
 STAGES = [
