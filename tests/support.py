@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import uuid
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -99,6 +100,18 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-8) -> None:
     pd.testing.assert_frame_equal(to_pandas(actual), to_pandas(expected), check_dtype=False, rtol=1e-10, atol=tolerance)
 
 
+def spark_jobs(spark: SparkSession, action) -> int:
+    """The number of Spark jobs that calling ``action`` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def records(rows: DataFrame, *order: str) -> list[tuple]:
     """The rows as plain tuples, with times in UTC."""
     return [tuple(row.values()) for row in rows.orderBy(*(order or rows.columns)).toArrow().to_pylist()]
