@@ -63,3 +63,12 @@ def test_a_forecaster_saved_as_a_spark_ml_pipeline_still_serves(spark, matrix, t
     (tmp_path / "fill_means.json").write_text(json.dumps(dict.fromkeys(INPUTS, 0.0)))
     expected = pipeline.transform(_with_vector(matrix)).drop("features")
     assert_same_rows(load_forecaster(spark, str(tmp_path)).predict(matrix), expected)
+
+
+def test_unsampled_boosting_predicts_what_spark_ml_does_from_one_job_per_level(matrix):
+    booster = GBTRegressor(labelCol=TARGETS[1], predictionCol="expected", maxIter=3, maxDepth=5, stepSize=0.05)
+    scored = _with_vector(_fit(BOOSTED_LEAF, matrix, maxIter=3).predict(matrix))
+    both = to_pandas(booster.fit(_with_vector(matrix)).transform(scored).drop("features"))
+    assert both[PREDICTIONS[1]].tolist() == pytest.approx(both["expected"].tolist(), abs=1e-7)
+    one, two = (_jobs_of_fit(BOOSTED_LEAF, matrix, maxIter=trees) for trees in (1, 2))
+    assert two - one == BOOSTED_LEAF.settings["maxDepth"]
