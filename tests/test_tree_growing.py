@@ -72,3 +72,17 @@ def test_unsampled_boosting_predicts_what_spark_ml_does_from_one_job_per_level(m
     assert both[PREDICTIONS[1]].tolist() == pytest.approx(both["expected"].tolist(), abs=1e-7)
     one, two = (_jobs_of_fit(BOOSTED_LEAF, matrix, maxIter=trees) for trees in (1, 2))
     assert two - one == BOOSTED_LEAF.settings["maxDepth"]
+
+
+@pytest.mark.parametrize("branch_rows", [500, 5000])
+def test_deep_trees_finished_from_grouped_rows_equal_those_grown_level_by_level(matrix, monkeypatch, branch_rows):
+    values = "array(first + second)"
+
+    def predictions():
+        (forest,) = fit_together(matrix, values, ["real_aqi"], [growing.Forest(numTrees=3, maxDepth=4)])
+        return with_predictions(matrix, values, {"prediction": forest})
+
+    by_levels = predictions()
+    monkeypatch.setattr(growing, "_SHALLOW_DEPTH", 0)
+    monkeypatch.setattr(growing, "_BRANCH_ROWS", branch_rows)
+    assert_same_rows(predictions(), by_levels, tolerance=0)
