@@ -16,6 +16,7 @@ from airshed.features.matrices import IS_TEST, training_matrix
 from airshed.jobs.cycle import run_daily_cycle
 from airshed.jobs.inference import run_inference, run_outlook, run_scoring
 from airshed.jobs.train import load_production_model, run_promotion, run_registration, run_training
+from airshed.learning import growing
 from airshed.learning.candidates import BOOSTED_DEPTH, BOOSTED_LEAF, CANDIDATES, FOREST, RIDGE, load_forecaster
 from airshed.learning.forecasting import coming_days
 from airshed.learning.linear import LinearForecaster
@@ -149,6 +150,24 @@ def test_a_stopped_cycle_resumes_and_forecasts_with_the_new_model(lake, monkeypa
     assert shown == pytest.approx([row[2] for row in records(expected.where(only))])
 
 
+@pytest.fixture
+def trees_grown_together(monkeypatch) -> list[int]:
+    """For each set of trees that shared their passes over the rows, their number."""
+    counts, grow = [], growing._grow_levels
+
+    def recorded(blocks, saplings, *others):
+        counts.append(len(saplings))
+        grow(blocks, saplings, *others)
+
+    monkeypatch.setattr(growing, "_grow_levels", recorded)
+    return counts
+
+
+def test_the_cycle_grows_a_whole_small_forest_in_shared_passes(lake, trees_grown_together):
+    run_daily_cycle(lake, CLOCK, [SMALL_FOREST])
+    assert trees_grown_together == [SMALL_FOREST.settings["numTrees"] * len(HORIZONS)]
+
+
 def test_a_promoted_tree_model_serves_the_outlook_and_scores_the_store(lake):
     run_training(lake, CLOCK, [SMALL_FOREST])
     model, store = load_production_model(lake), lake.store.read()
