@@ -168,6 +168,11 @@ def test_the_cycle_grows_a_whole_small_forest_in_shared_passes(lake, trees_grown
     assert trees_grown_together == [SMALL_FOREST.settings["numTrees"] * len(HORIZONS)]
 
 
+def test_training_grows_each_round_for_all_horizons_at_once(lake, trees_grown_together):
+    run_training(lake, CLOCK, SMALL_BOOSTED)
+    assert trees_grown_together == [len(HORIZONS)] * sum(each.settings["maxIter"] for each in SMALL_BOOSTED)
+
+
 def test_a_promoted_tree_model_serves_the_outlook_and_scores_the_store(lake):
     run_training(lake, CLOCK, [SMALL_FOREST])
     model, store = load_production_model(lake), lake.store.read()
