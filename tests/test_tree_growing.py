@@ -86,3 +86,8 @@ def test_deep_trees_finished_from_grouped_rows_equal_those_grown_level_by_level(
     monkeypatch.setattr(growing, "_SHALLOW_DEPTH", 0)
     monkeypatch.setattr(growing, "_BRANCH_ROWS", branch_rows)
     assert_same_rows(predictions(), by_levels, tolerance=0)
+
+
+def test_the_trees_of_a_forest_and_its_horizons_share_their_jobs(matrix):
+    stumps, forest = _jobs_of_fit(FOREST, matrix, numTrees=1, maxDepth=1), _jobs_of_fit(FOREST, matrix)
+    assert forest - stumps == FOREST.settings["maxDepth"] - 1
