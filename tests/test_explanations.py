@@ -16,7 +16,7 @@ import pytest
 from airshed.columns import KEY, STUDY_INPUTS
 from airshed.features.matrices import IS_TEST, IS_TRAIN, study_matrix
 from airshed.jobs.study import RANKING_FILE, run_importance_comparison, run_importance_study
-from airshed.learning.explain import permutation_importance
+from airshed.learning.explain import permutation_importance, swapped_outputs
 from airshed.learning.importance import MODELS
 from airshed.learning.index_models import IndexModels
 from airshed.learning.shapley import MAX_EXPLAINED_ROWS, shapley_values
@@ -140,6 +140,15 @@ def test_shuffling_hurts_by_how_much_an_input_matters(models):
     assert_same_rows(permutation_importance(models), importance, tolerance=0)
 
 
+def test_walking_only_the_changed_paths_gives_the_predictions_for_the_swapped_rows(models):
+    pairs = models.packed(models.matrix).selectExpr("*", "transform(own, value -> 1 - value) AS donated")
+    scored = pairs.withColumns({model: swapped_outputs(getattr(models, model)) for model in MODELS})
+    variants = scored.selectExpr("*", f"explode(sequence(-1, {len(INPUTS) - 1})) AS place")
+    swapped = models.predict(variants, "transform(own, (value, i) -> if(i = place, donated[i], value))")
+    gaps = swapped.selectExpr(*(f"max(abs({model}[place + 1] - {model}_pred))" for model in MODELS)).first()
+    assert max(gaps) < 1e-9
+
+
 def test_the_study_matrix_is_filled_among_the_labelled_rows(spark, odd_data, either_layout):
     smoothed = common_sql.rolling("avg", "real_aqi", 23, 0)
     extras = f"{smoothed} AS aqi_24h_avg, aqi_lag_1 AS aqi_lag_1h, aqi_lag_24 AS aqi_lag_24h"
