@@ -91,3 +91,14 @@ def test_deep_trees_finished_from_grouped_rows_equal_those_grown_level_by_level(
 def test_the_trees_of_a_forest_and_its_horizons_share_their_jobs(matrix):
     stumps, forest = _jobs_of_fit(FOREST, matrix, numTrees=1, maxDepth=1), _jobs_of_fit(FOREST, matrix)
     assert forest - stumps == FOREST.settings["maxDepth"] - 1
+
+
+def test_the_node_table_counts_the_rows_on_each_side_without_saving_the_models(matrix, monkeypatch):
+    models = IndexModels.fit(matrix, INPUTS, trees=1)
+    monkeypatch.setattr("pyspark.ml.util.JavaMLWriter.save", None)
+    monkeypatch.setattr("pyspark.sql.DataFrameWriter.parquet", None)
+    rows = to_pandas(matrix)
+    for _, tree in to_pandas(models.nodes()).set_index("node").groupby("model"):
+        root = tree.loc[0]
+        goes_left = rows[INPUTS[int(root["place"])]] <= root["threshold"]
+        assert tree.loc[[root["left"], root["right"]], "cover"].tolist() == [goes_left.sum(), (~goes_left).sum()]
