@@ -25,13 +25,18 @@ def rematch(pollution: KeyedTable, weather: KeyedTable, new_pollution: Write, ne
     """
     extents = [*new_pollution.extents, *new_weather.extents]
     candidates, observed = pollution.near(extents, WEATHER_TOLERANCE), weather.near(extents, 2 * WEATHER_TOLERANCE)
+    slices = shared_slices(candidates, observed)
+    if new_pollution.is_whole_table:
+        return with_nearest_weather(candidates, observed, slices)
     new_rows, new_observations = (
         write.rows.selectExpr("city", "unix_micros(ts) AS _from", "unix_micros(ts) AS _to")
         for write in (new_pollution, new_weather)
     )
     changed = _per_day(new_rows.union(_widened(new_observations)))
-    affected, in_reach = _inside(candidates, changed), _inside(observed, _per_day(_widened(changed.values)))
-    return with_nearest_weather(affected, in_reach, shared_slices(candidates, observed))
+    # Weather out of reach changes no match, so it is left out only where that takes no shuffle of its own.
+    reach = _per_day(_widened(changed.values))
+    in_reach = _inside(observed, reach) if reach.is_small else observed
+    return with_nearest_weather(_inside(candidates, changed), in_reach, slices)
 
 
 def _widened(ranges: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from airshed.columns import KEY
 from airshed.functions.utc import epoch_day_sql
 from airshed.jobs.ingest import HISTORY, IS_COMPLETE, MEASURED, rebuild_days
 from airshed.jobs.intake import Intake, quarantine
+from airshed.operators.city_days import CityDays
 from airshed.operators.lookup import Lookup
 from airshed.session import materialize, side_by_side
 from airshed.sources.payloads import POLLUTION_PROVIDER, entry_rows, failed_rows, newest_entries, unpack
@@ -16,7 +17,7 @@ from airshed.sources.tables import KeyedTable, Write
 from airshed.streaming.matching import rematch
 from airshed.streaming.runner import StreamJob
 
-_STORED_PAYLOAD_IS_NEWER = "stored.payload_id > batch.payload_id"
+_STORED_IS_NEWER = "stored.payload_id > batch.payload_id"
 
 
 class PollutionEntries(StreamJob):
@@ -58,11 +59,12 @@ class ContinuousIngest(StreamJob):
         pollution, weather = self.state("pollution"), self.state("weather")
         *writes, _ = side_by_side(
             self.lake.spark,
-            lambda: pollution.upsert(newest_entries(intake.pollution), _STORED_PAYLOAD_IS_NEWER),
-            lambda: weather.upsert(newest_entries(intake.weather), _STORED_PAYLOAD_IS_NEWER),
+            lambda: pollution.upsert(newest_entries(intake.pollution), _STORED_IS_NEWER, source=intake.pollution),
+            lambda: weather.upsert(newest_entries(intake.weather), _STORED_IS_NEWER, source=intake.weather),
             lambda: quarantine(self.lake, intake.failed),
         )
-        changed = self.state("arrivals").upsert(rematch(pollution, weather, *writes).select(*MEASURED))
+        matched = rematch(pollution, weather, *writes).select(*MEASURED)
+        changed = self.state("arrivals").upsert(matched, source=writes[0].rows)
         if changed.extents:
             self._store(materialize(self._rebuilt_around(changed)))
 
@@ -83,7 +85,10 @@ class ContinuousIngest(StreamJob):
         """Upsert the complete rows. Where a revision has made a row incomplete, bring back what it had displaced."""
         key, complete, displaced = list(KEY), rows.where(IS_COMPLETE), self.state("displaced")
         extents = self.table.extents(rows)
-        before = conform(self.table.near(extents), FEATURE_ROW_TYPES).selectExpr("*", "true AS was_stored")
+        nearby, days = self.table.near(extents), CityDays.of(complete.selectExpr("city", f"{epoch_day_sql()} AS day"))
+        if days.blocks.is_small:
+            nearby = days.bearing(nearby).select(*nearby.columns)
+        before = conform(nearby, FEATURE_ROW_TYPES).selectExpr("*", "true AS was_stored")
         displaced.insert_new(complete.select(*key).join(before, key, "left"))
         self.table.upsert(complete)
 
