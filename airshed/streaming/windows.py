@@ -31,15 +31,20 @@ class WindowFeatures(StreamJob):
         series, day_sizes = self.state("series"), self.state("day_sizes")
         indexed = without_invalid(self.lake.scale.with_index(newest_readings(readings)))
         values = indexed.select(*KEY, "reading_id", "pm2_5", "real_aqi")
-        write = series.upsert(values, keep_stored_if=STORED_READING_IS_NEWER)
+        write = series.upsert(values, keep_stored_if=STORED_READING_IS_NEWER, source=readings)
         touched = day_sizes.upsert(recompute_buckets(series, write, day_start(), F.expr("count(*) AS count"))).rows
 
-        own_days = Lookup.of(touched.select("city").distinct()).attach(day_sizes.read())
-        days = Lookup.of(_days_in_reach(own_days, touched), ["city", "day"])
-        nearby = series.near([extent.whole_days() for extent in series.extents(days.values.selectExpr("day AS ts"))])
-        rows = days.attach(nearby.withColumn("day", day_start()))
+        if write.is_whole_table:
+            nearby, rows = write.rows, write.rows.withColumn("repair", F.lit(True))
+        else:
+            own_days = Lookup.of(touched.select("city").distinct()).attach(day_sizes.read())
+            days = Lookup.of(_days_in_reach(own_days, touched), ["city", "day"])
+            extents = series.extents(days.values.selectExpr("day AS ts"))
+            nearby = series.near([extent.whole_days() for extent in extents])
+            rows = days.attach(nearby.withColumn("day", day_start()))
         features = derive(rows, (*LAGS, *ROLLING), Slices.plan(rows, HotCities.find(nearby)))
-        self.table.upsert(features.where("repair").selectExpr(*KEY, "pm2_5", "real_aqi", *LAGS, *ROLLING))
+        repaired = features.where("repair").selectExpr(*KEY, "pm2_5", "real_aqi", *LAGS, *ROLLING)
+        self.table.upsert(repaired, source=write.rows)
 
 
 def _days_in_reach(day_sizes: DataFrame, touched: DataFrame) -> DataFrame:

@@ -53,3 +53,10 @@ def test_continuous_ingest_writes_merged_rows_where_they_were_merged(lake, writt
     assert_same_rows(ContinuousIngest(lake).drain(), run_sql(lake.landing, streams_sql.STREAM_HOURLY_INGEST))
     (merging,) = (plan for plan in written_plans["feature_store"] if "FullOuter" in plan)
     assert not any("REBALANCE" in plan for plan in (merging, *written_plans["arrivals"]))
+
+
+def test_window_features_are_written_where_they_were_derived(spark, lake, written_plans):
+    with setting(spark, BROADCAST_BYTES_SETTING, "0"):
+        assert_same_rows(WindowFeatures(lake).drain(), run_sql(lake.landing, streams_sql.STREAM_WINDOW_FEATURES))
+    for table in ("series", "window_features"):
+        assert [plan.count("Exchange hash") for plan in written_plans[table]] == [1]
