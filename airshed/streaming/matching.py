@@ -64,9 +64,10 @@ class WeatherMatch(StreamJob):
 
     def apply(self, readings: DataFrame, observations: DataFrame) -> None:
         pollution, weather = self.state("readings"), self.state("observations")
-        writes = side_by_side(
+        stored_is_newer = "stored.obs_id > batch.obs_id"
+        new_pollution, new_weather = side_by_side(
             self.lake.spark,
-            lambda: pollution.upsert(newest_readings(readings), STORED_READING_IS_NEWER),
-            lambda: weather.upsert(newest_observations(observations), "stored.obs_id > batch.obs_id"),
+            lambda: pollution.upsert(newest_readings(readings), STORED_READING_IS_NEWER, source=readings),
+            lambda: weather.upsert(newest_observations(observations), stored_is_newer, source=observations),
         )
-        self.table.upsert(rematch(pollution, weather, *writes))
+        self.table.upsert(rematch(pollution, weather, new_pollution, new_weather), source=new_pollution.rows)

@@ -60,3 +60,10 @@ def test_window_features_are_written_where_they_were_derived(spark, lake, writte
         assert_same_rows(WindowFeatures(lake).drain(), run_sql(lake.landing, streams_sql.STREAM_WINDOW_FEATURES))
     for table in ("series", "window_features"):
         assert [plan.count("Exchange hash") for plan in written_plans[table]] == [1]
+
+
+def test_each_feed_is_shuffled_once_for_its_revisions_and_once_to_be_matched(spark, lake, written_plans):
+    with setting(spark, BROADCAST_BYTES_SETTING, "0"):
+        assert_same_rows(WeatherMatch(lake).drain(), run_sql(lake.landing, streams_sql.STREAM_WEATHER_MATCH))
+    for table in ("readings", "observations", "weather_match"):
+        assert [plan.count("Exchange hash") for plan in written_plans[table]] == [1]
