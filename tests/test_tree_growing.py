@@ -1,6 +1,7 @@
 """Trees are those that Spark ML would grow, from fewer passes over the rows and on any layout of them."""
 
 import json
+from threading import Barrier
 
 import numpy as np
 import pandas as pd
@@ -102,3 +103,17 @@ def test_the_node_table_counts_the_rows_on_each_side_without_saving_the_models(m
         root = tree.loc[0]
         goes_left = rows[INPUTS[int(root["place"])]] <= root["threshold"]
         assert tree.loc[[root["left"], root["right"]], "cover"].tolist() == [goes_left.sum(), (~goes_left).sum()]
+
+
+def test_two_sets_of_a_forest_grow_at_the_same_time_and_give_the_same_forest(matrix, monkeypatch):
+    in_one_set = _fit(FOREST, matrix, numTrees=4, maxDepth=2)
+    both_started, grow = Barrier(2, timeout=60), growing._grow_levels
+
+    def together(*arguments):
+        both_started.wait()
+        grow(*arguments)
+
+    monkeypatch.setattr(growing, "_grow_levels", together)
+    monkeypatch.setattr(growing, "_HISTOGRAM_BYTES", 1)
+    in_sets = _fit(FOREST, matrix, numTrees=4, maxDepth=2)
+    assert_same_rows(in_sets.predict(matrix), in_one_set.predict(matrix), tolerance=0)
