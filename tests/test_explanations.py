@@ -1,5 +1,6 @@
 """Explanations of the tree models, on a matrix small enough to enumerate every coalition of inputs."""
 
+import cProfile
 import subprocess
 import sys
 from collections.abc import Collection
@@ -11,11 +12,13 @@ from textwrap import dedent
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from airshed.columns import KEY, STUDY_INPUTS
 from airshed.features.matrices import IS_TEST, IS_TRAIN, study_matrix
 from airshed.jobs.study import RANKING_FILE, run_importance_comparison, run_importance_study
+from airshed.learning import shapley
 from airshed.learning.explain import permutation_importance, swapped_outputs
 from airshed.learning.importance import MODELS
 from airshed.learning.index_models import IndexModels
@@ -118,6 +121,22 @@ def test_contributions_are_the_shapley_values_by_their_definition(models, rows):
         assert dict(zip(own["feature"], own["contribution"])) == pytest.approx(exact, abs=1e-9)
 
 
+def test_a_tree_is_explained_in_one_step_per_split_and_none_per_leaf(models, rows):
+    tree = models.nodes().where("model = 'forest' AND tree = 0").toArrow().sort_by("node")
+    with cProfile.Profile() as profile:
+        shares = shapley._tree_shares(tree, rows[INPUTS].head(1).to_numpy().T)
+    own = [entry for entry in profile.getstats() if getattr(entry.code, "co_filename", "") == shapley.__file__]
+    assert max(entry.callcount for entry in own) == len(tree) // 2
+    _, exact = _shapley_by_definition(tree.to_pandas(), rows.iloc[0])
+    assert dict(zip(INPUTS, shares[:, 0])) == pytest.approx(exact, abs=1e-9)
+
+
+def test_a_tree_of_one_leaf_credits_no_input():
+    leaf = {"left": [-1], "right": [-1], "place": [-1], "threshold": pa.nulls(1, pa.float64())}
+    shares = shapley._tree_shares(pa.table(leaf | {"cover": [9.0], "value": [5.0]}), np.ones((2, 3)))
+    assert shares.tolist() == [[0, 0, 0]] * 2
+
+
 def test_without_test_rows_there_is_nothing_to_explain(models):
     assert shapley_values(replace(models, matrix=models.matrix.where(IS_TRAIN))).isEmpty()
 
