@@ -5,6 +5,7 @@ test trains the real candidates.
 """
 
 import os
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import timedelta
 
@@ -16,7 +17,7 @@ from airshed.features.matrices import IS_TEST, training_matrix
 from airshed.jobs.cycle import run_daily_cycle
 from airshed.jobs.inference import run_inference, run_outlook, run_scoring
 from airshed.jobs.train import load_production_model, run_promotion, run_registration, run_training
-from airshed.learning import growing
+from airshed.learning import growing, trees
 from airshed.learning.candidates import BOOSTED_DEPTH, BOOSTED_LEAF, CANDIDATES, FOREST, RIDGE, load_forecaster
 from airshed.learning.forecasting import coming_days
 from airshed.learning.linear import LinearForecaster
@@ -173,6 +174,25 @@ def test_training_grows_each_round_for_all_horizons_at_once(lake, trees_grown_to
     assert trees_grown_together == [len(HORIZONS)] * sum(each.settings["maxIter"] for each in SMALL_BOOSTED)
 
 
+def test_training_bins_the_rows_once_and_gets_the_models_of_separate_fits(lake, monkeypatch):
+    copies = []
+
+    @contextmanager
+    def recorded(*arguments):
+        with growing.binned(*arguments) as examples:
+            copies.append(examples)
+            yield examples
+
+    monkeypatch.setattr(trees, "binned", recorded)
+    errors = dict(records(run_training(lake, CLOCK, [SMALL_FOREST, *SMALL_BOOSTED]).select("run_name", "rmse_avg")))
+    assert [copy.blocks.is_cached for copy in copies] == [False]
+
+    matrix = materialize(training_matrix(lake.store.read()))
+    for candidate in (SMALL_FOREST, *SMALL_BOOSTED):
+        alone = forecast_errors(candidate.fit(matrix).predict(matrix.where(IS_TEST))).first()
+        assert errors[candidate.run_name] == pytest.approx(alone.rmse_avg, rel=1e-12)
+
+
 def test_a_promoted_tree_model_serves_the_outlook_and_scores_the_store(lake):
     run_training(lake, CLOCK, [SMALL_FOREST])
     model, store = load_production_model(lake), lake.store.read()
