@@ -1,8 +1,10 @@
 """Explanations of the tree models, on a matrix small enough to enumerate every coalition of inputs."""
 
 import cProfile
+import math
 import subprocess
 import sys
+from collections import Counter
 from collections.abc import Collection
 from dataclasses import replace
 from itertools import combinations, permutations
@@ -14,6 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 
 from airshed.columns import KEY, STUDY_INPUTS
 from airshed.features.matrices import IS_TEST, IS_TRAIN, study_matrix
@@ -131,6 +134,21 @@ def test_a_tree_is_explained_in_one_step_per_split_and_none_per_leaf(models, row
     assert dict(zip(INPUTS, shares[:, 0])) == pytest.approx(exact, abs=1e-9)
 
 
+def test_the_tasks_explain_equally_many_trees(spark, models, monkeypatch, tmp_path):
+    explain = shapley._tree_shares
+
+    def recorded(tree, values):
+        (tmp_path / f"{tree['tree'][0]}.{tree['model'][0]}-{TaskContext.get().partitionId()}").touch()
+        return explain(tree, values)
+
+    monkeypatch.setattr(shapley, "_tree_shares", recorded)
+    monkeypatch.setattr(shapley, "_TASKS_PER_CORE", 1)
+    shapley_values(models, size=1).collect()
+    loads = Counter(path.suffix for path in tmp_path.iterdir())
+    assert loads.total() == len(MODELS) * TREES
+    assert max(loads.values()) == math.ceil(TREES / spark.sparkContext.defaultParallelism)
+
+
 def test_a_tree_of_one_leaf_credits_no_input():
     leaf = {"left": [-1], "right": [-1], "place": [-1], "threshold": pa.nulls(1, pa.float64())}
     shares = shapley._tree_shares(pa.table(leaf | {"cover": [9.0], "value": [5.0]}), np.ones((2, 3)))
